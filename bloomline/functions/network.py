@@ -122,7 +122,12 @@ def with_logits(df: DataFrame, inputs: Sequence[Column], nets: Sequence[Network]
         prev = [F.col(n) for n in new]
     logits = F.when(F.col(f"{tag}null") | (index.isNull() if index is not None else F.lit(False)),
                     F.lit(None).cast("array<double>")).otherwise(F.array(*prev))
-    return df.withColumn(name, logits).drop(*temp)
+    # The logits leave through a one-element explode: a filter on them (or
+    # on anything derived from them) cannot be pushed below a generator, so
+    # the optimizer never substitutes the layer expressions into predicates,
+    # which would multiply their size with every layer.
+    out = df.select("*", F.explode(F.array(logits)).alias(name))
+    return out.drop(*temp)
 
 
 def argmax(logits: Column) -> Column:

@@ -21,7 +21,7 @@ from ..operators.sampling import assign_batches as batches, shard_rows as shards
 from ..schema import DATA_COLUMNS, DEFAULT_MODEL, DEFAULT_VERSION, LABEL_NAMES, MEASUREMENTS, TARGET
 from ..sources import csv as csv_source
 from ..sources import jdbc, parquet
-from ..session import cut_lineage
+from ..session import cut_lineage, path_exists
 from ..tables import read_table
 from .common import processed_rows, weights, workspace
 
@@ -353,8 +353,11 @@ def incremental_processing_job(spark: SparkSession, staging: DataFrame, lake: st
     nothing twice.
     """
     processed = prepare.clean_staging(staging).select(*DATA_COLUMNS)
-    held = parquet.scan_parquet_dir(spark, lake).select(*DATA_COLUMNS)
-    new = cut_lineage(prepare.detect_new_rows(processed, held))
+    if path_exists(spark, lake):
+        held = parquet.scan_parquet_dir(spark, lake).select(*DATA_COLUMNS)
+        new = cut_lineage(prepare.detect_new_rows(processed, held))
+    else:
+        new = processed
     parquet.append_parquet(new, lake)
     return new
 
