@@ -66,20 +66,32 @@ def relu(t: Column) -> Column:
     return F.greatest(t, F.lit(0.0))
 
 
-def _parameter(nets: Sequence[Network], index: Column | None, layer: int, j: int, i: int) -> Column:
-    if index is None:
-        return F.lit(nets[0].weight(layer, j, i))
-    values = F.array(*[F.lit(n.weight(layer, j, i)) for n in nets])
-    return F.element_at(values, (index + 1).cast("int"))
+def _field(layer: int, j: int, i: int) -> str:
+    return f"p{layer}_{j}_{'b' if i < 0 else i}"
 
 
-def _affine(inputs: Sequence[Column], nets: Sequence[Network], index: Column | None,
-            layer: int, j: int) -> Column:
-    acc = None
-    for i, x in enumerate(inputs):
-        term = x * _parameter(nets, index, layer, j, i)
-        acc = term if acc is None else acc + term
-    return acc + _parameter(nets, index, layer, j, -1)
+def sql_double(v: float) -> str:
+    """A SQL literal of type DOUBLE that round-trips ``v`` exactly."""
+    v = float(v)
+    if v != v:
+        return "CAST('NaN' AS DOUBLE)"
+    if v in (float("inf"), float("-inf")):
+        return f"CAST('{'-' if v < 0 else ''}Infinity' AS DOUBLE)"
+    return repr(v) + "D"
+
+
+def parameter_table_sql(nets: Sequence[Network], index_sql: str) -> str:
+    """SQL selecting network ``index`` (0-based) as one struct of parameters.
+
+    The array of all networks' structs is a constant, so selecting a row's
+    network costs one lookup, and each parameter is then a field read:
+    the generated code stays the size of a single network.
+    """
+    positions = sorted(nets[0].params)
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"'{_field(*pos)}', {sql_double(n.weight(*pos))}" for pos in positions) + ")"
+        for n in nets)
+    return f"element_at(array({structs}), CAST({index_sql} AS INT) + 1)"
 
 
 def with_logits(df: DataFrame, inputs: Sequence[Column], nets: Sequence[Network],
@@ -88,11 +100,13 @@ def with_logits(df: DataFrame, inputs: Sequence[Column], nets: Sequence[Network]
     """Add an ``array<double>`` column of logits.
 
     With one network its parameters are literals. With several, ``index``
-    (0-based, per row) selects the network of each row: every parameter
-    becomes a constant array indexed by it, so the generated code has the
-    size of one network however many versions are scored. A NULL input
-    gives NULL logits (never a ReLU-made zero); NaN propagates. One
-    projection per layer keeps expressions linear in the parameter count.
+    (0-based, per row) selects the network of each row: its parameters are
+    looked up once per row as a struct (see ``parameter_table_sql``), so the
+    generated code has the size of one network however many are scored.
+    A NULL input gives NULL logits (never a ReLU-made zero); NaN
+    propagates. One projection per layer keeps expressions linear in the
+    parameter count. Layer expressions are handed to Spark as SQL text,
+    which keeps building the plan cheap.
     """
     if index is None and len(nets) != 1:
         raise ValueError("several networks need a per-row index column")
@@ -107,21 +121,31 @@ def with_logits(df: DataFrame, inputs: Sequence[Column], nets: Sequence[Network]
     cols[f"{tag}null"] = any_null
     if index is not None:
         cols[f"{tag}k"] = index
-        index = F.col(f"{tag}k")
     df = df.withColumns(cols)
     temp = list(cols.keys())
-    prev = [F.col(n) for n in x_names]
-    for layer, (n_out, _) in enumerate(shapes):
+    if index is not None:
+        df = df.withColumn(f"{tag}w", F.expr(parameter_table_sql(nets, f"{tag}k")))
+        temp.append(f"{tag}w")
+
+        def param(layer, j, i):
+            return f"{tag}w.{_field(layer, j, i)}"
+    else:
+        def param(layer, j, i):
+            return sql_double(nets[0].weight(layer, j, i))
+
+    prev = list(x_names)
+    for layer, (n_out, n_in) in enumerate(shapes):
         last = layer == len(shapes) - 1
         new = {}
         for j in range(n_out):
-            expr = _affine(prev, nets, index, layer, j)
-            new[f"{tag}{layer}_{j}"] = expr if last else relu(expr)
+            terms = " + ".join(f"{prev[i]} * {param(layer, j, i)}" for i in range(n_in))
+            affine = f"{terms} + {param(layer, j, -1)}"
+            new[f"{tag}{layer}_{j}"] = F.expr(affine if last else f"greatest({affine}, 0.0D)")
         df = df.withColumns(new)
         temp.extend(new.keys())
-        prev = [F.col(n) for n in new]
-    logits = F.when(F.col(f"{tag}null") | (index.isNull() if index is not None else F.lit(False)),
-                    F.lit(None).cast("array<double>")).otherwise(F.array(*prev))
+        prev = list(new.keys())
+    missing = F.col(f"{tag}null") | (F.col(f"{tag}k").isNull() if index is not None else F.lit(False))
+    logits = F.when(missing, F.lit(None).cast("array<double>")).otherwise(F.array(*[F.col(c) for c in prev]))
     # The logits leave through a one-element explode: a filter on them (or
     # on anything derived from them) cannot be pushed below a generator, so
     # the optimizer never substitutes the layer expressions into predicates,

@@ -110,3 +110,50 @@ def misclassified_rows(spark: SparkSession, root: str, model: str = DEFAULT_MODE
                        version: int = DEFAULT_VERSION) -> DataFrame:
     """Distinct processed rows the version gets wrong, with their copies."""
     return scoring.misclassified(argmax_class(spark, root, model, version))
+
+
+# Reference SQL (DuckDB dialect) for the model-table reports.
+
+SERVING_INTERVALS_SQL = """
+SELECT model, version, action, promoted_at AS valid_from,
+       lead(promoted_at) OVER (PARTITION BY model ORDER BY promoted_at) AS valid_to
+FROM model_promotions
+"""
+
+_SHAPE_SQL = """
+(layer = 0 AND out_idx BETWEEN 0 AND 7 AND in_idx BETWEEN -1 AND 3)
+ OR (layer = 1 AND out_idx BETWEEN 0 AND 7 AND in_idx BETWEEN -1 AND 7)
+ OR (layer = 2 AND out_idx BETWEEN 0 AND 3 AND in_idx BETWEEN -1 AND 7)
+ OR (layer = 3 AND out_idx BETWEEN 0 AND 2 AND in_idx BETWEEN -1 AND 3)
+"""
+
+MODEL_INTEGRITY_CHECK_SQL = f"""
+WITH w AS (SELECT *, coalesce({_SHAPE_SQL}, false) AS ok FROM model_weights),
+pos AS (SELECT model, version, count(*) AS positions,
+               count(*) FILTER (WHERE nv > 1) AS conflicting
+        FROM (SELECT model, version, layer, out_idx, in_idx, count(DISTINCT value) AS nv
+              FROM w WHERE ok GROUP BY ALL) GROUP BY ALL),
+tot AS (SELECT model, version, count(*) AS rows, count(*) FILTER (WHERE NOT ok) AS extra_rows,
+               count(*) FILTER (WHERE isnan(value) OR isinf(value)) AS non_finite
+        FROM w GROUP BY ALL),
+dis AS (SELECT model, version, count(*) AS distinct_rows FROM (SELECT DISTINCT * EXCLUDE (ok) FROM w) GROUP BY ALL),
+st AS (SELECT tot.model, tot.version, coalesce(positions, 0) AS positions, extra_rows,
+              coalesce(conflicting, 0) AS conflicting, rows - distinct_rows AS repeated_rows, non_finite
+       FROM tot JOIN dis USING (model, version) LEFT JOIN pos USING (model, version)),
+cat AS (SELECT DISTINCT model, version FROM model_catalog)
+SELECT coalesce(st.model, cat.model) AS model, coalesce(st.version, cat.version) AS version,
+       st.model IS NOT NULL AS in_weights, cat.model IS NOT NULL AS in_catalog,
+       coalesce(positions, 0)::INTEGER AS positions, coalesce(extra_rows, 0)::BIGINT AS extra_rows,
+       coalesce(conflicting, 0)::INTEGER AS conflicting, coalesce(repeated_rows, 0)::BIGINT AS repeated_rows,
+       coalesce(non_finite, 0)::BIGINT AS non_finite,
+       coalesce(st.model IS NOT NULL AND positions = 163 AND extra_rows = 0 AND conflicting = 0
+                AND non_finite = 0, false) AS loadable
+FROM st FULL OUTER JOIN cat ON st.model = cat.model AND st.version = cat.version
+"""
+
+LOAD_MODEL_SQL = f"""
+WITH chk AS ({MODEL_INTEGRITY_CHECK_SQL})
+SELECT DISTINCT w.model, w.version, w.layer, w.out_idx, w.in_idx, w.value
+FROM model_weights w JOIN chk ON w.model = chk.model AND w.version = chk.version
+WHERE chk.loadable
+"""

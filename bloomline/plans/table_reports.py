@@ -140,3 +140,115 @@ def sink_parquet(spark: SparkSession, root: str, path: str | None = None) -> Dat
     rows = processed_rows(spark, root)
     write_lake(rows, path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) stating what some of the reports return,
+# over the tables registered as views under their own names.
+
+DROP_NULL_ROWS_SQL = """
+SELECT * FROM staging_rows
+WHERE sepal_length_cm IS NOT NULL AND sepal_width_cm IS NOT NULL AND petal_length_cm IS NOT NULL
+  AND petal_width_cm IS NOT NULL AND target IS NOT NULL AND "timestamp" IS NOT NULL
+"""
+
+PROCESSED_ROWS_SQL = """
+SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target FROM staging_rows
+WHERE sepal_length_cm IS NOT NULL AND sepal_width_cm IS NOT NULL AND petal_length_cm IS NOT NULL
+  AND petal_width_cm IS NOT NULL AND target IS NOT NULL
+"""
+
+DATASET_SHAPE_SQL = f"SELECT count(*)::BIGINT AS rows, 4::INTEGER AS features FROM ({PROCESSED_ROWS_SQL})"
+
+CLASS_BALANCE_SQL = f"""
+SELECT target, count(*)::BIGINT AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM ({PROCESSED_ROWS_SQL}) GROUP BY target
+"""
+
+DISTINCT_LABELLED_ROWS_SQL = f"SELECT DISTINCT * FROM ({PROCESSED_ROWS_SQL})"
+
+ATTACH_LABELS_SQL = """
+SELECT coalesce(f.specimen_id, t.specimen_id) AS specimen_id, f.sepal_length_cm, f.sepal_width_cm,
+       f.petal_length_cm, f.petal_width_cm, t.target
+FROM specimen_features f FULL OUTER JOIN specimen_targets t ON f.specimen_id = t.specimen_id
+"""
+
+LABEL_CONFLICTS_SQL = """
+SELECT specimen_id, list_sort(list(DISTINCT target) FILTER (WHERE target BETWEEN 0 AND 2)) AS targets,
+       count(*)::BIGINT AS label_rows
+FROM specimen_targets GROUP BY specimen_id
+HAVING count(DISTINCT target) FILTER (WHERE target BETWEEN 0 AND 2) >= 2
+"""
+
+LABEL_COVERAGE_SQL = """
+WITH f AS (SELECT DISTINCT specimen_id FROM specimen_features),
+     t AS (SELECT DISTINCT specimen_id FROM specimen_targets)
+SELECT (SELECT count(*) FROM f JOIN t USING (specimen_id))::BIGINT AS matched,
+       (SELECT count(*) FROM f ANTI JOIN t USING (specimen_id))::BIGINT AS features_only,
+       (SELECT count(*) FROM t ANTI JOIN f USING (specimen_id))::BIGINT AS labels_only,
+       ((SELECT count(*) FROM specimen_targets)
+        - (SELECT count(*) FROM (SELECT DISTINCT specimen_id, target FROM specimen_targets)))::BIGINT
+         AS repeated_label_rows
+"""
+
+INGEST_RUN_PROFILE_SQL = """
+WITH g AS (
+  SELECT "timestamp", sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target,
+         count(*) AS n,
+         count(*) FILTER (WHERE sepal_length_cm IS NOT NULL AND sepal_width_cm IS NOT NULL
+                          AND petal_length_cm IS NOT NULL AND petal_width_cm IS NOT NULL
+                          AND target IS NOT NULL) AS c,
+         count(*) FILTER (WHERE coalesce(isnan(sepal_length_cm), false) OR coalesce(isnan(sepal_width_cm), false)
+                          OR coalesce(isnan(petal_length_cm), false)
+                          OR coalesce(isnan(petal_width_cm), false)) AS nn
+  FROM staging_rows GROUP BY ALL)
+SELECT "timestamp", sum(n)::BIGINT AS rows, sum(c)::BIGINT AS complete_rows, sum(nn)::BIGINT AS nan_rows,
+       count(*)::BIGINT AS distinct_rows
+FROM g GROUP BY "timestamp"
+"""
+
+STAGING_DUPLICATES_SQL = """
+SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target,
+       count(*)::BIGINT AS copies, count(DISTINCT "timestamp")::BIGINT AS runs,
+       min("timestamp") AS first_run, max("timestamp") AS last_run
+FROM staging_rows GROUP BY ALL HAVING count(*) >= 2
+"""
+
+FIRST_SEEN_ROWS_BY_RUN_SQL = """
+WITH s AS (SELECT * FROM staging_rows WHERE "timestamp" IS NOT NULL),
+     first AS (SELECT min("timestamp") AS "timestamp" FROM s
+               GROUP BY sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target)
+SELECT r."timestamp", r.rows, coalesce(f.new_rows, 0)::BIGINT AS new_rows
+FROM (SELECT "timestamp", count(*)::BIGINT AS rows FROM s GROUP BY 1) r
+LEFT JOIN (SELECT "timestamp", count(*) AS new_rows FROM first GROUP BY 1) f USING ("timestamp")
+"""
+
+DETECT_NEW_ROWS_SQL = f"""
+SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target FROM ({ATTACH_LABELS_SQL})
+EXCEPT ALL
+SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target FROM staging_rows
+"""
+
+CATEGORY_DICTIONARY_SQL = """
+SELECT species, (row_number() OVER (ORDER BY species COLLATE "binary") - 1)::BIGINT AS code
+FROM (SELECT DISTINCT species FROM field_sheets WHERE species IS NOT NULL)
+"""
+
+FIELD_SHEET_REJECTS_SQL = r"""
+WITH t AS (
+  SELECT *,
+    [sepal_length, sepal_width, petal_length, petal_width] AS nums
+  FROM field_sheets),
+m AS (
+  SELECT *,
+    list_bool_or([x IS NULL OR trim(x, ' ') = '' OR trim(x, ' ') IN ('NA','N/A','n/a','NaN','nan','null','NULL','None')
+                  FOR x IN nums]) AS any_missing,
+    list_bool_or([NOT (x IS NULL OR trim(x, ' ') = '' OR trim(x, ' ') IN ('NA','N/A','n/a','NaN','nan','null','NULL','None'))
+                  AND NOT regexp_full_match(trim(x, ' '), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                  FOR x IN nums]) AS any_bad,
+    (species IS NULL OR trim(species, ' ') = ''
+     OR trim(species, ' ') IN ('NA','N/A','n/a','NaN','nan','null','NULL','None')) AS no_species
+  FROM t)
+SELECT sepal_length, sepal_width, petal_length, petal_width, species,
+       CASE WHEN any_bad THEN 'bad_number' WHEN any_missing THEN 'missing_value' ELSE 'missing_species' END AS reason
+FROM m WHERE any_bad OR any_missing OR no_species
+"""
