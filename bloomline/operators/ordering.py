@@ -77,7 +77,8 @@ def exact_partitions(df: DataFrame, n: int) -> DataFrame:
     """Spread rows over ``n`` partitions whose sizes differ by at most one."""
     keys = partition_keys(df.sparkSession, n)
     numbered = arrival_positions(df, "__pos")
-    key = F.element_at(F.array(*[F.lit(k) for k in keys]), (F.pmod(F.col("__pos"), F.lit(n)) + 1).cast("int"))
+    key = F.element_at(F.array(*[F.lit(k).cast("bigint") for k in keys]),
+                       (F.pmod(F.col("__pos"), F.lit(n)) + 1).cast("int"))
     return numbered.repartition(n, key).drop("__pos")
 
 
