@@ -48,6 +48,7 @@ def scan_csv(spark: SparkSession, path: str, numeric: Sequence[str], text: Seque
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write rows as CSV with a header, replacing the folder."""
+    """Write rows as CSV with a header, replacing the folder; spaces are kept as typed."""
     (df.write.mode("overwrite").option("header", "true").option("quote", '"')
-     .option("escape", '"').option("nullValue", "").option("emptyValue", '""').csv(path))
+     .option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
