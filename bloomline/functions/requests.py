@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 ERRORS = ("missing", "invalid_json", "bad_shape", "empty", "wrong_width", "non_numeric")
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+_NUMBER_MATRIX = r"^ARRAY<ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))>>$"
 
 
 def _as_array(v: Column) -> Column:
@@ -32,6 +33,11 @@ def parse_payload(payload: Column) -> Column:
 
 def instance_list(v: Column) -> Column:
     """The instances of a parsed payload as ``array<variant>``, NULL when there is no list."""
+    return _as_array(instance_source(v))
+
+
+def instance_source(v: Column) -> Column:
+    """The VARIANT holding a parsed payload's instance list (before checking it is a list)."""
     first = F.try_variant_get(v, "$[0]", "map<string,variant>")
     envelope = F.coalesce(F.map_contains_key(first, F.lit("body")), F.lit(False))
     body = _as_object(F.element_at(first, F.lit("body")))
@@ -39,16 +45,26 @@ def instance_list(v: Column) -> Column:
     from_body = F.element_at(body, F.lit("instances"))
     data = _as_object(F.element_at(first, F.lit("data")))
     from_data = F.element_at(data, F.lit("instances"))
-    chosen = F.when(envelope, F.when(body_filled, from_body).otherwise(from_data)).otherwise(v)
-    return _as_array(chosen)
+    return F.when(envelope, F.when(body_filled, from_body).otherwise(from_data)).otherwise(v)
+
 
+def parse_error(payload: Column, parsed: Column, instances: Column, width: int = 4,
+                source: Column | None = None) -> Column:
+    """The first error kind that applies to a request, or NULL when it is valid.
 
-def parse_error(payload: Column, parsed: Column, instances: Column, width: int = 4) -> Column:
-    """The first error kind that applies to a request, or NULL when it is valid."""
+    With ``source`` (the instance list as VARIANT) the number check reads
+    the list's merged type once per request; JSON nulls merge into number
+    types, so they are looked for separately.
+    """
     not_array = F.exists(instances, lambda x: _as_array(x).isNull())
     wrong_width = F.exists(instances, lambda x: F.size(_as_array(x)) != width)
-    non_numeric = F.exists(instances, lambda x: F.exists(
-        _as_array(x), lambda e: ~F.coalesce(F.schema_of_variant(e).rlike(_NUMBER_TYPES), F.lit(False))))
+    if source is None:
+        non_numeric = F.exists(instances, lambda x: F.exists(
+            _as_array(x), lambda e: ~F.coalesce(F.schema_of_variant(e).rlike(_NUMBER_TYPES), F.lit(False))))
+    else:
+        numbers = F.coalesce(F.schema_of_variant(source).rlike(_NUMBER_MATRIX), F.lit(False))
+        nulls = F.exists(instances, lambda x: F.exists(_as_array(x), lambda e: F.is_variant_null(e)))
+        non_numeric = ~numbers | nulls
     return (F.when(payload.isNull(), F.lit("missing"))
             .when(parsed.isNull(), F.lit("invalid_json"))
             .when(instances.isNull() | not_array, F.lit("bad_shape"))
@@ -61,3 +77,20 @@ def instance_features(instances: Column) -> Column:
     """``array<array<float>>``: each number read as double, then rounded to float32."""
     return F.transform(instances, lambda x: F.transform(
         _as_array(x), lambda e: F.variant_get(e, "$", "double").cast("float")))
+
+
+def checked_requests(df, payload: str, keep, width: int = 4):
+    """``keep`` columns plus ``error`` and ``__inst`` (instances as array<variant>).
+
+    The parsed payload and the error leave through one-element explodes:
+    filters on ``error`` then stay above them instead of having the
+    parsing expressions substituted into the predicate (which would parse
+    each payload several times).
+    """
+    staged = df.select(*keep, F.col(payload).alias("__payload"),
+                       F.explode(F.array(parse_payload(F.col(payload)))).alias("__v"))
+    staged = staged.withColumn("__src", instance_source(F.col("__v")))
+    staged = staged.withColumn("__inst", F.try_variant_get(F.col("__src"), "$", "array<variant>"))
+    checked = F.struct(parse_error(F.col("__payload"), F.col("__v"), F.col("__inst"), width,
+                                   F.col("__src")).alias("error"), F.col("__inst").alias("__inst"))
+    return staged.select(*keep, F.explode(F.array(checked)).alias("__c")).select(*keep, "__c.error", "__c.__inst")

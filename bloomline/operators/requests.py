@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import utc_day, utc_month
 from ..functions.network import Network, argmax, decode, with_logits
-from ..functions.requests import instance_features, instance_list, parse_error, parse_payload
+from ..functions.requests import (checked_requests, instance_features, instance_list, instance_source,
+                                  parse_error, parse_payload)
 from ..schema import MEASUREMENTS
 from . import models
 
@@ -27,10 +28,7 @@ def parse_requests(requests: DataFrame, payload: str = "payload",
 
     Columns: ``keep``, instance_idx (0-based), features (array<float>), error.
     """
-    staged = requests.select(*keep, F.col(payload).alias("__payload"),
-                             parse_payload(F.col(payload)).alias("__v"))
-    staged = staged.withColumn("__inst", instance_list(F.col("__v")))
-    staged = staged.withColumn("error", parse_error(F.col("__payload"), F.col("__v"), F.col("__inst"), width))
+    staged = checked_requests(requests, payload, list(keep), width)
     items = F.when(
         F.col("error").isNull(),
         F.transform(instance_features(F.col("__inst")),
@@ -99,10 +97,7 @@ def served_versions(requests: DataFrame, promotions: DataFrame) -> DataFrame:
 
 def error_report(requests: DataFrame) -> DataFrame:
     """Requests per (client, error kind) for malformed requests."""
-    staged = requests.select("client_id", F.col("payload").alias("__payload"),
-                             parse_payload(F.col("payload")).alias("__v"))
-    staged = staged.withColumn("__inst", instance_list(F.col("__v")))
-    errors = staged.select("client_id", parse_error(F.col("__payload"), F.col("__v"), F.col("__inst")).alias("error"))
+    errors = checked_requests(requests, "payload", ["client_id"])
     return (errors.where(F.col("error").isNotNull()).groupBy("client_id", "error")
             .agg(F.count(F.lit(1)).cast("bigint").alias("requests")))
 

@@ -17,3 +17,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``minimum`` partitions when it has fewer.
+
+    A small file is read by one or two tasks; CPU-heavy row work (JSON
+    parsing, scoring many versions) then runs on one core. Large inputs
+    already have enough splits and pass through unchanged (no shuffle).
+    """
+    spark = df.sparkSession
+    minimum = minimum or spark.sparkContext.defaultParallelism
+    return df.repartition(minimum) if df.rdd.getNumPartitions() < minimum else df

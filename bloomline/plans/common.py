@@ -8,13 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.prepare import clean_staging
+from ..operators.sizing import spread
 from ..session import ensure_checkpoint_dir
 from ..tables import read_table
 
 
 def processed_rows(spark: SparkSession, root: str) -> DataFrame:
     """The processed rows of the staging table stored under ``root``."""
-    return clean_staging(read_table(spark, root, "staging_rows"))
+    return clean_staging(spread(read_table(spark, root, "staging_rows")))
 
 
 def weights(spark: SparkSession, root: str) -> DataFrame:
