@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.network import Network
 from ..schema import LAYER_SHAPES, MEASUREMENTS, TARGET, col, parameter_positions
+from ..session import cut_lineage
 from .sampling import assign_batches, shard_rows
 
 _GRAD_SCHEMA = "idx int, value double"
@@ -114,19 +115,34 @@ class Adam:
     beta2: float = 0.999
     eps: float = 1e-8
 
-    def run(self, theta: np.ndarray, gradient, steps: int, on_step=None) -> np.ndarray:
-        m = np.zeros_like(theta)
-        s = np.zeros_like(theta)
-        for t in range(1, steps + 1):
-            g = gradient(theta)
-            m = self.beta1 * m + (1 - self.beta1) * g
-            s = self.beta2 * s + (1 - self.beta2) * g * g
-            m_hat = m / (1 - self.beta1 ** t)
-            s_hat = s / (1 - self.beta2 ** t)
-            theta = theta - self.lr * m_hat / (np.sqrt(s_hat) + self.eps)
-            if on_step:
-                on_step(t, theta, g)
-        return theta
+    def start(self, theta: np.ndarray) -> "AdamState":
+        return AdamState(self, theta, np.zeros_like(theta), np.zeros_like(theta), 0)
+
+    def run(self, theta: np.ndarray, gradient, steps: int) -> np.ndarray:
+        state = self.start(theta)
+        for _ in range(steps):
+            state.step(gradient(state.theta))
+        return state.theta
+
+
+@dataclass
+class AdamState:
+    """Parameters and moment estimates between Adam steps."""
+
+    adam: Adam
+    theta: np.ndarray
+    m: np.ndarray
+    s: np.ndarray
+    t: int
+
+    def step(self, g: np.ndarray) -> None:
+        a = self.adam
+        self.t += 1
+        self.m = a.beta1 * self.m + (1 - a.beta1) * g
+        self.s = a.beta2 * self.s + (1 - a.beta2) * g * g
+        m_hat = self.m / (1 - a.beta1 ** self.t)
+        s_hat = self.s / (1 - a.beta2 ** self.t)
+        self.theta = self.theta - a.lr * m_hat / (np.sqrt(s_hat) + a.eps)
 
 
 # ---------------------------------------------------------------- Spark side
@@ -134,44 +150,70 @@ class Adam:
 
 def weighted_examples(training: DataFrame, features: Sequence[str] = MEASUREMENTS,
                       target: str = TARGET) -> DataFrame:
-    """Distinct (float32 features, target) rows with their multiplicity."""
+    """Distinct (float32 features, target) rows with their multiplicity.
+
+    The result is coalesced to at most a few partitions per core: every
+    training step is one task per partition, so this bounds the tasks per
+    step by the cluster size rather than the data size.
+    """
     xs = [col(c).cast("float").cast("double").alias(f"x{i}") for i, c in enumerate(features)]
-    return (training.select(*xs, col(target).cast("int").alias("y"))
-            .groupBy(*[f"x{i}" for i in range(len(features))], "y")
-            .agg(F.count(F.lit(1)).cast("double").alias("w")))
+    examples = (training.select(*xs, col(target).cast("int").alias("y"))
+                .groupBy(*[f"x{i}" for i in range(len(features))], "y")
+                .agg(F.count(F.lit(1)).cast("double").alias("w")))
+    limit = 4 * training.sparkSession.sparkContext.defaultParallelism
+    return examples.coalesce(limit)
 
 
-def gradient_job(examples: DataFrame, theta: np.ndarray, n_features: int = 4,
-                 shapes=LAYER_SHAPES) -> tuple[np.ndarray, float, float]:
-    """Summed gradient, summed loss and total weight over the examples (one Spark job)."""
-    params = theta.copy()
+def gradient_jobs(examples: DataFrame, thetas: Sequence[np.ndarray], n_features: int = 4,
+                  shapes=LAYER_SHAPES) -> list[tuple[np.ndarray, float, float]]:
+    """Summed gradient, loss and weight for several parameter vectors in one Spark job.
+
+    Each task reads its rows once and evaluates every network on them;
+    the per-task sums (a fixed number of values) are added up by a
+    partial-then-final aggregation, so only ``len(thetas) * (P + 2)``
+    numbers reach the driver.
+    """
+    params = [t.copy() for t in thetas]
     names = [f"x{i}" for i in range(n_features)]
-    n_params = len(params)
+    n_params = len(params[0])
+    width = n_params + 2
 
     def partition_gradients(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        layers = unflatten(params, shapes)
-        total = np.zeros(n_params + 2)
+        nets = [unflatten(p, shapes) for p in params]
+        total = np.zeros(width * len(nets))
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             x = np.column_stack([batch.column(n).to_numpy(zero_copy_only=False) for n in names])
             y = batch.column("y").to_numpy(zero_copy_only=False).astype(np.int64)
             w = batch.column("w").to_numpy(zero_copy_only=False)
-            loss, g = loss_and_gradient(layers, x, y, w)
-            total[:n_params] += g
-            total[n_params] += loss
-            total[n_params + 1] += w.sum()
+            for k, layers in enumerate(nets):
+                loss, g = loss_and_gradient(layers, x, y, w)
+                base = k * width
+                total[base:base + n_params] += g
+                total[base + n_params] += loss
+                total[base + n_params + 1] += w.sum()
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(n_params + 2, dtype=np.int32)), pa.array(total)], ["idx", "value"])
+            [pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["idx", "value"])
 
     rows = (examples.select(*names, "y", "w").mapInArrow(partition_gradients, _GRAD_SCHEMA)
             .groupBy("idx").agg(F.sum("value").alias("value")).collect())
-    vec = np.zeros(n_params + 2)
+    vec = np.zeros(width * len(params))
     for r in rows:
         vec[r.idx] = r.value
-    return vec[:n_params], vec[n_params], vec[n_params + 1]
+    out = []
+    for k in range(len(params)):
+        part = vec[k * width:(k + 1) * width]
+        out.append((part[:n_params], part[n_params], part[n_params + 1]))
+    return out
+
+
+def gradient_job(examples: DataFrame, theta: np.ndarray, n_features: int = 4,
+                 shapes=LAYER_SHAPES) -> tuple[np.ndarray, float, float]:
+    """Summed gradient, summed loss and total weight over the examples (one Spark job)."""
+    return gradient_jobs(examples, [theta], n_features, shapes)[0]
 
 
 def batch_gradient(training: DataFrame, net: Network) -> tuple[np.ndarray, float, float]:
@@ -242,52 +284,63 @@ class TrainSettings:
 def train(training: DataFrame, settings: TrainSettings, start: Network | None = None,
           model: str = "candidate", version: int = 1) -> Network:
     """Fit the classifier to the training rows and return the trained network."""
-    from ..session import cut_lineage
+    if settings.batch_size is None:
+        return train_many(training, [settings], start, model, version)[0]
+    centre, scale = _scaling(training, settings)
+    theta = _initial(settings, start, centre, scale)
+    batched = assign_batches(shard_rows(training, settings.shards, settings.seed), settings.shards,
+                             settings.batch_size)
+    xs = [col(c).cast("float").cast("double").alias(f"x{i}") for i, c in enumerate(MEASUREMENTS)]
+    rows = _scaled(batched.select(*xs, col(TARGET).cast("int").alias("y"), F.lit(1.0).alias("w"),
+                                  "batch"), centre, scale)
+    rows = cut_lineage(rows, keep_in_memory=True)
+    try:
+        n_batches = rows.agg(F.max("batch")).collect()[0][0]
+        n_batches = 0 if n_batches is None else n_batches + 1
+        state = Adam(lr=settings.learning_rate).start(theta)
+        for _ in range(settings.epochs):
+            for b in range(n_batches):
+                g, _, n = gradient_job(rows.where(F.col("batch") == b), state.theta)
+                state.step(g / max(n, 1.0))
+    finally:
+        rows.unpersist()
+    return Network.from_matrices(model, version, unstandardise(unflatten(state.theta), centre, scale))
+
+
+def train_many(training: DataFrame, settings: Sequence[TrainSettings], start: Network | None = None,
+               model: str = "candidate", version: int = 1) -> list[Network]:
+    """Train one network per full-batch setting, all in lock step.
+
+    Every step is a single Spark job that evaluates all networks on each
+    task's rows, so k settings cost the jobs of one.
+    """
+    if any(s.batch_size is not None for s in settings):
+        raise ValueError("lock-step training needs full-batch settings")
+    centre, scale = _scaling(training, settings[0])
+    examples = cut_lineage(_scaled(weighted_examples(training), centre, scale), keep_in_memory=True)
+    try:
+        states = [Adam(lr=s.learning_rate).start(_initial(s, start, centre, scale)) for s in settings]
+        for step in range(max(s.steps for s in settings)):
+            active = [k for k, s in enumerate(settings) if step < s.steps]
+            results = gradient_jobs(examples, [states[k].theta for k in active])
+            for k, (g, _, n) in zip(active, results):
+                states[k].step(g / max(n, 1.0))
+    finally:
+        examples.unpersist()
+    return [Network.from_matrices(model, version, unstandardise(unflatten(st.theta), centre, scale))
+            for st in states]
 
+
+def _scaling(training: DataFrame, settings: TrainSettings):
     if settings.standardise_inputs:
-        centre, scale = feature_scaling(training)
-    else:
-        centre, scale = np.zeros(len(MEASUREMENTS)), np.ones(len(MEASUREMENTS))
-    layers = start.matrices() if start is not None else None
-    if layers is None:
-        theta = flatten(init_layers(settings.seed))
-    else:
-        theta = flatten(standardise(layers, centre, scale))
-    adam = Adam(lr=settings.learning_rate)
+        return feature_scaling(training)
+    return np.zeros(len(MEASUREMENTS)), np.ones(len(MEASUREMENTS))
 
-    if settings.batch_size is None:
-        examples = cut_lineage(_scaled(weighted_examples(training), centre, scale))
-        try:
-            def gradient(t):
-                g, _, n = gradient_job(examples, t)
-                return g / max(n, 1.0)
-
-            theta = adam.run(theta, gradient, settings.steps)
-        finally:
-            examples.unpersist()
-    else:
-        batched = assign_batches(shard_rows(training, settings.shards, settings.seed), settings.shards,
-                                 settings.batch_size)
-        xs = [col(c).cast("float").cast("double").alias(f"x{i}") for i, c in enumerate(MEASUREMENTS)]
-        rows = _scaled(batched.select(*xs, col(TARGET).cast("int").alias("y"), F.lit(1.0).alias("w"),
-                                      "batch"), centre, scale)
-        rows = cut_lineage(rows)
-        try:
-            n_batches = rows.agg(F.max("batch")).collect()[0][0]
-            n_batches = 0 if n_batches is None else n_batches + 1
-            schedule = [b for _ in range(settings.epochs) for b in range(n_batches)]
-            state = iter(schedule)
-
-            def gradient(t):
-                b = next(state)
-                g, _, n = gradient_job(rows.where(F.col("batch") == b), t)
-                return g / max(n, 1.0)
-
-            theta = adam.run(theta, gradient, len(schedule))
-        finally:
-            rows.unpersist()
-    final = unstandardise(unflatten(theta), centre, scale)
-    return Network.from_matrices(model, version, final)
+
+def _initial(settings: TrainSettings, start: Network | None, centre, scale) -> np.ndarray:
+    if start is None:
+        return flatten(init_layers(settings.seed))
+    return flatten(standardise(start.matrices(), centre, scale))
 
 
 def _scaled(examples: DataFrame, centre: np.ndarray, scale: np.ndarray) -> DataFrame:
@@ -298,9 +351,7 @@ def _scaled(examples: DataFrame, centre: np.ndarray, scale: np.ndarray) -> DataF
 def adam_from(training: DataFrame, start: Network, steps: int = 30, lr: float = 0.05,
               model: str = "adam-check", version: int = 1) -> Network:
     """Exactly ``steps`` full-batch Adam steps from ``start`` in raw input space."""
-    from ..session import cut_lineage
-
-    examples = cut_lineage(weighted_examples(training))
+    examples = cut_lineage(weighted_examples(training), keep_in_memory=True)
     try:
         def gradient(t):
             g, _, n = gradient_job(examples, t)

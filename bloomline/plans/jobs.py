@@ -169,12 +169,21 @@ def learning_rate_sweep(spark: SparkSession, root: str, rates=(0.001, 0.01, 0.05
     base = settings or tr.TrainSettings()
     training = cut_lineage(prepare.training_rows(processed_rows(spark, root)))
     fit, held = split_heldout(training)
-    out = []
-    for lr in rates:
-        s = tr.TrainSettings(**{**base.__dict__, "learning_rate": float(lr)})
-        net = tr.train(fit, s)
-        out.append((float(lr), heldout_accuracy(held, net)))
-    return spark.createDataFrame(out, "learning_rate double, heldout_accuracy double")
+    trials = [tr.TrainSettings(**{**base.__dict__, "learning_rate": float(lr)}) for lr in rates]
+    if base.batch_size is None:
+        nets = tr.train_many(fit, trials)
+    else:
+        nets = [tr.train(fit, s) for s in trials]
+    scored = scoring.score_versions(held, [tr_renumber(n, k) for k, n in enumerate(nets)], keep=list(DATA_COLUMNS))
+    acc = scoring.accuracy(scored, by=["version"]).select("version", "accuracy")
+    rate_of = spark.createDataFrame([(k, float(lr)) for k, lr in enumerate(rates)], "version bigint, learning_rate double")
+    return rate_of.join(acc, "version", "left").select(
+        "learning_rate", F.col("accuracy").alias("heldout_accuracy"))
+
+
+def tr_renumber(net: Network, k: int) -> Network:
+    """The same parameters under version ``k`` (to score several trials in one pass)."""
+    return Network(net.model, k, net.params, net.shapes)
 
 
 def batch_gradient(spark: SparkSession, root: str, model: str = DEFAULT_MODEL, version: int = 1) -> DataFrame:

@@ -55,10 +55,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder (survives executor loss)."""
+def cut_lineage(df: DataFrame, keep_in_memory: bool = False) -> DataFrame:
+    """Materialise ``df`` in the reliable checkpoint folder (survives executor loss).
+
+    With ``keep_in_memory`` the checkpointed rows are also cached, for data
+    read many times (an iterative loop); a lost executor's blocks are then
+    re-read from the checkpoint files, not recomputed.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    saved = df.checkpoint(eager=True)
+    if keep_in_memory:
+        from pyspark import StorageLevel
+
+        saved = saved.persist(StorageLevel.MEMORY_AND_DISK)
+        saved.count()
+    return saved
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
