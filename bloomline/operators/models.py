@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.network import Network
 from ..schema import LAYER_SHAPES, PARAMETER_COUNT
+from .sizing import broadcast_if_small
 
 KEY = ["model", "version"]
 POSITION = ["layer", "out_idx", "in_idx"]
@@ -204,11 +205,12 @@ def current_versions(promotions: DataFrame) -> DataFrame:
 def served_version(requests: DataFrame, promotions: DataFrame, time_col: str = "received_at") -> DataFrame:
     """Add ``version``: the version of the request's model serving at its time.
 
-    The promotion history is a fixed-size table, broadcast to every task;
-    each request matches at most one half-open interval.
+    The promotion history is small (checked) and broadcast to every task,
+    so the request log is not shuffled; each request matches at most one
+    half-open interval.
     """
     intervals = serving_intervals(promotions).select(
         F.col("model").alias("_m"), F.col("version").alias("version"), "valid_from", "valid_to")
     cond = ((requests["model"] == intervals["_m"]) & (requests[time_col] >= intervals["valid_from"])
             & (intervals["valid_to"].isNull() | (requests[time_col] < intervals["valid_to"])))
-    return requests.join(F.broadcast(intervals), cond, "left").drop("_m", "valid_from", "valid_to")
+    return requests.join(broadcast_if_small(intervals), cond, "left").drop("_m", "valid_from", "valid_to")

@@ -118,9 +118,23 @@ def top_clients_monthly(requests: DataFrame, top: int = 10) -> DataFrame:
     parsed = parse_requests(requests, keep=("client_id", "received_at")).where(F.col("error").isNull())
     counts = parsed.groupBy(utc_month(F.col("received_at")).alias("month"), "client_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("instances"))
-    w = Window.partitionBy("month").orderBy(F.col("instances").desc(), F.col("client_id").cast("binary"))
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
-            .select("month", "rank", "client_id", "instances"))
+    return top_per_group(counts, "month", top, [F.col("instances").desc(), F.col("client_id").cast("binary")],
+                         "client_id").select("month", "rank", "client_id", "instances")
+
+
+def top_per_group(df: DataFrame, group: str, top: int, order, spread_by: str, buckets: int = 64) -> DataFrame:
+    """The first ``top`` rows of each group in ``order``, with a 1-based ``rank``.
+
+    Two rounds: the top rows within (group, hash bucket of ``spread_by``),
+    then the top among those few candidates per group, so no task ever
+    holds all rows of a large group.
+    """
+    bucket = F.pmod(F.hash(F.col(spread_by)), F.lit(buckets))
+    local = Window.partitionBy(group, "__bucket").orderBy(*order)
+    candidates = (df.withColumn("__bucket", bucket).withColumn("__r", F.row_number().over(local))
+                  .where(F.col("__r") <= top).drop("__r", "__bucket"))
+    final = Window.partitionBy(group).orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(final).cast("int")).where(F.col("rank") <= top)
 
 
 def daily_distinct_clients(requests: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -20,6 +20,7 @@ from ..operators import training as tr
 from ..operators.sampling import assign_batches as batches, shard_rows as shards
 from ..schema import DATA_COLUMNS, DEFAULT_MODEL, DEFAULT_VERSION, LABEL_NAMES, MEASUREMENTS, TARGET
 from ..sources import csv as csv_source
+from ..operators.sizing import broadcast_if_small
 from ..sources import jdbc, parquet
 from ..session import cut_lineage, path_exists
 from ..tables import read_table
@@ -352,22 +353,55 @@ def score_table(spark: SparkSession, root: str, model: str = DEFAULT_MODEL,
 # ------------------------------------------------------------ incremental processing and retraining
 
 
-def incremental_processing_job(spark: SparkSession, staging: DataFrame, lake: str) -> DataFrame:
-    """Append to the lake the processed rows of staging data it does not hold yet.
+def incremental_processing_job(spark: SparkSession, staging: DataFrame, lake: str,
+                               ledger: str | None = None) -> DataFrame:
+    """Append to the lake the processed rows of staging data not processed yet.
 
-    The lake's content is the record of what was processed: the new rows
-    are the multiset difference between the processed staging rows and
-    the lake (NULL equals NULL, NaN equals NaN), so a rerun, or a rerun
-    after a crash (Spark commits a write whole or not at all), appends
-    nothing twice.
+    A ledger beside the lake records the ingest runs (timestamps) already
+    processed and the processed rows whose timestamp was NULL. New work is
+    then the staging rows of runs missing from the ledger (an anti-join on
+    the small run table, so the lake itself is not re-read) plus the
+    multiset difference of NULL-stamped rows against the ledger. A lake
+    without a ledger is reconciled once by multiset difference against
+    its content (NULL equals NULL, NaN equals NaN).
+
+    Each append goes to a folder named after the work it holds and is
+    written in overwrite mode, so a rerun after a crash between the append
+    and the ledger update rewrites the same rows instead of adding them
+    twice. Returns the appended rows.
     """
-    processed = prepare.clean_staging(staging).select(*DATA_COLUMNS)
-    if path_exists(spark, lake):
-        held = parquet.scan_parquet_dir(spark, lake).select(*DATA_COLUMNS)
-        new = cut_lineage(prepare.detect_new_rows(processed, held))
+    ledger = ledger or lake.rstrip("/") + "_ledger"
+    runs_path, nulls_path = f"{ledger}/runs", f"{ledger}/null_rows"
+    ts = F.col("timestamp")
+    if path_exists(spark, runs_path):
+        done = spark.read.parquet(runs_path)
+        stamped = staging.where(ts.isNotNull()).join(broadcast_if_small(done), "timestamp", "left_anti")
+        unstamped = prepare.clean_staging(staging.where(ts.isNull())).select(*DATA_COLUMNS)
+        if path_exists(spark, nulls_path):
+            unstamped = prepare.detect_new_rows(unstamped, spark.read.parquet(nulls_path))
+        pending_runs = stamped.select("timestamp").distinct()
+        new = prepare.clean_staging(stamped).select(*DATA_COLUMNS).unionByName(
+            unstamped.select(*DATA_COLUMNS))
+        new_nulls = unstamped
     else:
-        new = processed
-    parquet.append_parquet(new, lake)
+        processed = prepare.clean_staging(staging).select(*DATA_COLUMNS)
+        if path_exists(spark, lake):
+            held = parquet.scan_parquet_dir(spark, lake).select(*DATA_COLUMNS)
+            new = prepare.detect_new_rows(processed, held)
+        else:
+            new = processed
+        pending_runs = staging.where(ts.isNotNull()).select("timestamp").distinct()
+        new_nulls = prepare.clean_staging(staging.where(ts.isNull())).select(*DATA_COLUMNS)
+    new = cut_lineage(new)
+    pending_runs = cut_lineage(pending_runs)
+    new_nulls = cut_lineage(new_nulls)
+    tag = (pending_runs.agg(F.sha2(F.concat_ws(",", F.array_sort(F.collect_list(ts.cast("string")))), 256))
+           .collect()[0][0])
+    n_null = new_nulls.count()
+    batch = f"append-{tag[:16]}-{n_null}"
+    new.write.mode("overwrite").parquet(f"{lake.rstrip('/')}/{batch}")
+    pending_runs.write.mode("append").parquet(runs_path)
+    new_nulls.write.mode("append").parquet(nulls_path)
     return new
 
 

@@ -196,3 +196,15 @@ def test_standardising_folds_back_exactly():
     back = tr.unstandardise(tr.standardise(layers, centre, scale), centre, scale)
     for (w1, b1), (w2, b2) in zip(layers, back):
         assert np.allclose(w1, w2) and np.allclose(b1, b2)
+
+
+def test_top_per_group_matches_single_window(spark):
+    from pyspark.sql import Window
+
+    rows = [(m, f"c{i:03d}", (i * 7919 + m) % 13) for m in range(3) for i in range(200)]
+    df = spark.createDataFrame(rows, "month int, client_id string, instances bigint")
+    order = [F.col("instances").desc(), F.col("client_id").cast("binary")]
+    got = req.top_per_group(df, "month", 10, order, "client_id").select("month", "rank", "client_id")
+    w = Window.partitionBy("month").orderBy(*order)
+    want = df.withColumn("rank", F.row_number().over(w)).where("rank <= 10").select("month", "rank", "client_id")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -158,3 +158,16 @@ def test_score_table_uses_current_version(spark, sf0001):
                                                   models.fetch_network(read_table(spark, sf0001, "model_weights"),
                                                                        "flower-mlp", 6)))
     assert out.count() == scored.count()
+
+
+def test_incremental_ledger_handles_new_runs_and_reruns(spark, sf0001):
+    staging = read_table(spark, sf0001, "staging_rows")
+    lake = os.path.join(fresh("ledger"), "lake")
+    cut = F.lit("2026-07-01 00:00:00").cast("timestamp")
+    first = staging.where(F.col("timestamp") < cut)
+    jobs.incremental_processing_job(spark, first, lake)
+    jobs.incremental_processing_job(spark, staging, lake)
+    assert jobs.incremental_processing_job(spark, staging, lake).count() == 0
+    full = prepare.clean_staging(staging)
+    held = parquet.scan_parquet_dir(spark, lake).select(*full.columns)
+    assert held.exceptAll(full).count() == 0 and full.exceptAll(held).count() == 0
