@@ -128,3 +128,14 @@ def misclassified(scored: DataFrame, columns: Sequence[str] = DATA_COLUMNS,
     wrong = scored.where(F.col("class").isNull() | (F.col("class") != col(target)))
     return wrong.groupBy(*[col(c) for c in columns], "class").agg(
         F.count(F.lit(1)).cast("bigint").alias("copies"))
+
+
+def version_metrics(scored: DataFrame, by: Sequence[str] = ("model", "version"), target: str = TARGET,
+                    n_classes: int = 3) -> DataFrame:
+    """correct, total, accuracy and mean loss per group in one aggregation pass."""
+    usable = col(target).between(0, n_classes - 1) & all_finite(F.col("logits"))
+    return scored.groupBy(*by).agg(
+        F.count_if(F.col("class") == col(target)).cast("bigint").alias("correct"),
+        F.count(F.lit(1)).cast("bigint").alias("total"),
+        F.avg(F.when(usable, cross_entropy(F.col("logits"), col(target)))).alias("loss"),
+    ).withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("total")))

@@ -157,3 +157,28 @@ SELECT DISTINCT w.model, w.version, w.layer, w.out_idx, w.in_idx, w.value
 FROM model_weights w JOIN chk ON w.model = chk.model AND w.version = chk.version
 WHERE chk.loadable
 """
+
+
+def version_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One row per stored or registered version: whether it can be used, how
+    well it scores the processed rows, and its serving history.
+
+    Columns: model, version, loadable, correct, total, accuracy, loss,
+    promotions, first_promoted, last_promoted, serving (in service now).
+    Scoring covers every loadable version in one pass over the rows.
+    """
+    w = weights(spark, root)
+    promotions = read_table(spark, root, "model_promotions")
+    health = models.integrity(w, read_table(spark, root, "model_catalog")).select("model", "version", "loadable")
+    metrics = scoring.version_metrics(_all_versions(spark, root))
+    history = promotions.groupBy("model", "version").agg(
+        F.count(F.lit(1)).cast("bigint").alias("promotions"),
+        F.min("promoted_at").alias("first_promoted"), F.max("promoted_at").alias("last_promoted"))
+    current = models.current_versions(promotions).withColumn("serving", F.lit(True))
+    return (health.join(metrics, ["model", "version"], "left")
+            .join(history, ["model", "version"], "left")
+            .join(current, ["model", "version"], "left")
+            .select("model", "version", "loadable", "correct", "total", "accuracy", "loss",
+                    F.coalesce("promotions", F.lit(0)).cast("bigint").alias("promotions"),
+                    "first_promoted", "last_promoted",
+                    F.coalesce("serving", F.lit(False)).alias("serving")))

@@ -208,3 +208,16 @@ def test_top_per_group_matches_single_window(spark):
     w = Window.partitionBy("month").orderBy(*order)
     want = df.withColumn("rank", F.row_number().over(w)).where("rank <= 10").select("month", "rank", "client_id")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_version_scorecard_agrees_with_reports(spark, sf0001):
+    from bloomline.plans import model_reports as mr
+
+    card = {(r.model, r.version): r for r in mr.version_scorecard(spark, sf0001).collect()}
+    for r in mr.accuracy_by_version(spark, sf0001).collect():
+        assert card[(r.model, r.version)].correct == r.correct
+        assert card[(r.model, r.version)].loadable
+    six = mr.cross_entropy_loss(spark, sf0001).first()
+    assert card[("flower-mlp", 6)].loss == pytest.approx(six.loss, rel=1e-12)
+    assert card[("flower-mlp", 6)].serving and card[("flower-mlp", 6)].promotions == 2
+    assert not card[("flower-mlp", 9)].loadable and card[("flower-mlp", 9)].accuracy is None
