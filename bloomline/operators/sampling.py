@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import col
+from ..session import cut_lineage
 from .ordering import global_positions
 
 
@@ -29,7 +30,8 @@ def shard_rows(rows: DataFrame, shards: int = 2, seed: int = 0, epoch: int = 0)
     keyed = rows.withColumn("__key", F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(str(epoch)), content))) \
         .withColumn("__tie", F.monotonically_increasing_id())
     numbered = global_positions(keyed, [F.col("__key"), F.col("__tie")]).drop("__key", "__tie")
-    numbered = numbered.cache()
+    # Positions are used twice (count and padding): keep one reliable copy.
+    numbered = cut_lineage(numbered, keep_in_memory=True)
     n = numbered.count()
     total = -(-n // shards) * shards
     extra = total - n
