@@ -407,16 +407,24 @@ def incremental_processing_job(spark: SparkSession, staging: DataFrame, lake: st
 
 def retrain_job(spark: SparkSession, root: str, min_accuracy: float = 0.90, max_drop: float = 0.01,
                 model: str = DEFAULT_MODEL, settings: tr.TrainSettings | None = None) -> DataFrame:
+    """The daily chain over the stored tables (see :func:`retrain`)."""
+    return retrain(spark, read_table(spark, root, "specimen_features"), read_table(spark, root, "specimen_targets"),
+                   read_table(spark, root, "staging_rows"), weights(spark, root),
+                   read_table(spark, root, "model_catalog"), read_table(spark, root, "model_promotions"),
+                   workspace(spark, "retrain"), min_accuracy, max_drop, model, settings)
+
+
+def retrain(spark: SparkSession, features: DataFrame, targets: DataFrame, staging: DataFrame,
+            weights_df: DataFrame, catalog: DataFrame, promotions: DataFrame, space: str,
+            min_accuracy: float = 0.90, max_drop: float = 0.01, model: str = DEFAULT_MODEL,
+            settings: tr.TrainSettings | None = None) -> DataFrame:
     """The daily chain; returns one summary row of what each step decided.
 
     detect new rows -> stage them -> process into the lake -> train ->
     store -> validate -> record metrics -> gate -> promote. Ends early
     (promoted false, version NULL) when nothing is new.
     """
-    space = workspace(spark, "retrain")
-    staging = read_table(spark, root, "staging_rows")
-    source = prepare.attach_labels(read_table(spark, root, "specimen_features"),
-                                   read_table(spark, root, "specimen_targets")).select(*DATA_COLUMNS)
+    source = prepare.attach_labels(features, targets).select(*DATA_COLUMNS)
     new = cut_lineage(prepare.detect_new_rows(source, staging))
     n_new = new.count()
     schema = ("new_rows bigint, model string, version bigint, heldout_accuracy double, accuracy double, "
@@ -428,16 +436,14 @@ def retrain_job(spark: SparkSession, root: str, min_accuracy: float = 0.90, max_
     staging.unionByName(stamped).write.mode("overwrite").parquet(staged_path)
     lake = os.path.join(space, "lake")
     incremental_processing_job(spark, spark.read.parquet(staged_path), lake)
-    w = weights(spark, root)
-    catalog = read_table(spark, root, "model_catalog")
+    w = weights_df
     stored, held_acc = training_job(spark, lake, w, catalog, os.path.join(space, "weights"),
                                     os.path.join(space, "catalog"), model, settings)
     version = int(stored.select("version").first()[0])
     all_weights = w.unionByName(stored)
-    processed = spark.read.parquet(lake)
+    processed = parquet.scan_parquet_dir(spark, lake).select(*DATA_COLUMNS)
     metrics = record_model_metrics(spark, processed, all_weights, os.path.join(space, "metrics"), model, version)
     m = metrics.first()
-    promotions = read_table(spark, root, "model_promotions")
     current = models.current_versions(promotions).where(F.col("model") == model)
     acc = version_accuracy(processed, all_weights, current)
     cur = current.join(acc, ["model", "version"], "left").first()

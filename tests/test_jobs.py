@@ -171,3 +171,14 @@ def test_incremental_ledger_handles_new_runs_and_reruns(spark, sf0001):
     full = prepare.clean_staging(staging)
     held = parquet.scan_parquet_dir(spark, lake).select(*full.columns)
     assert held.exceptAll(full).count() == 0 and full.exceptAll(held).count() == 0
+
+
+def test_retrain_ends_early_when_nothing_is_new(spark, sf0001):
+    features = read_table(spark, sf0001, "specimen_features")
+    targets = read_table(spark, sf0001, "specimen_targets")
+    staged = prepare.stamp_ingest_time(prepare.attach_labels(features, targets).select(
+        "sepal_length_cm", "sepal_width_cm", "petal_length_cm", "petal_width_cm", "target"))
+    out = jobs.retrain(spark, features, targets, staged, read_table(spark, sf0001, "model_weights"),
+                       read_table(spark, sf0001, "model_catalog"), read_table(spark, sf0001, "model_promotions"),
+                       fresh("retrain")).first()
+    assert out.new_rows == 0 and out.status == "nothing_new" and not out.promoted
