@@ -186,13 +186,14 @@ def valid_instances_with_version(requests: DataFrame, promotions: DataFrame, wei
     Returns (instances with model and version, networks of those versions).
     """
     served = models.served_version(requests, promotions)
-    parsed = parse_requests(served, keep=tuple(keep) + ("version",)).where(F.col("error").isNull())
     nets = models.fetch_networks(weights, promotions.select("model", "version"))
     usable = {(n.model, n.version) for n in nets}
     cond = F.lit(False)
     for m, v in usable:
         cond = cond | ((F.col("model") == m) & (F.col("version") == v))
-    return parsed.where(cond), nets
+    # Only requests with a usable serving version are parsed at all.
+    parsed = parse_requests(served.where(cond), keep=tuple(keep) + ("version",)).where(F.col("error").isNull())
+    return parsed, nets
 
 
 def prediction_mix_daily(requests: DataFrame, promotions: DataFrame, weights: DataFrame) -> DataFrame:
