@@ -273,7 +273,7 @@ class TrainSettings:
     """
 
     learning_rate: float = 0.05
-    steps: int = 100
+    steps: int = 60
     epochs: int = 100
     batch_size: int | None = None
     shards: int = 2
