@@ -17,36 +17,50 @@ def _p(layer: int, j: int, i: int) -> str:
     return f"w_{layer}_{j}_{'b' if i < 0 else i}"
 
 
-def _scored_sql(version_filter: str) -> str:
+def _network_ctes(rows_sql: str, weights_join: str, version_filter: str, tag: str = "") -> list[str]:
+    """CTEs scoring ``rows_sql`` (columns f0..f3 plus any others) into ``{tag}scored``.
+
+    ``weights_join`` pairs rows with pivoted parameters ``wp`` (one row per
+    loadable version); the forward pass keeps every input column and adds
+    l0..l2 and class.
+    """
     pivot = ", ".join(
         f"max(value) FILTER (WHERE layer = {l} AND out_idx = {j} AND in_idx = {i}) AS {_p(l, j, i)}"
         for l, (n_out, n_in) in enumerate(LAYER_SHAPES) for j in range(n_out) for i in range(-1, n_in))
-    x = ", ".join(f"CAST(CAST({c} AS FLOAT) AS DOUBLE) AS a0_{k}" for k, c in enumerate(
-        ("sepal_length_cm", "sepal_width_cm", "petal_length_cm", "petal_width_cm")))
-    layers = []
+    x = ", ".join(f"CAST(CAST(f{k} AS FLOAT) AS DOUBLE) AS a0_{k}" for k in range(4))
+    ctes = [
+        f"{tag}wts AS (SELECT DISTINCT w.model AS wmodel, w.version AS wversion, w.layer, w.out_idx, w.in_idx, "
+        f"w.value FROM model_weights w JOIN chk ON w.model = chk.model AND w.version = chk.version "
+        f"WHERE chk.loadable AND ({version_filter}))",
+        f"{tag}wp AS (SELECT wmodel, wversion, {pivot} FROM {tag}wts GROUP BY wmodel, wversion)",
+        f"{tag}s0 AS (SELECT p.*, wp.*, {x} FROM ({rows_sql}) p JOIN {tag}wp wp ON {weights_join})",
+    ]
     for l, (n_out, n_in) in enumerate(LAYER_SHAPES):
         outs = []
         for j in range(n_out):
             terms = " + ".join(f"a{l}_{i} * {_p(l, j, i)}" for i in range(n_in))
             expr = f"{terms} + {_p(l, j, -1)}"
-            outs.append(f"{expr} AS z{l}_{j}" if l == len(LAYER_SHAPES) - 1 else f"greatest({expr}, 0.0) AS a{l + 1}_{j}")
-        layers.append(", ".join(outs))
-    ctes = [
-        f"chk AS ({MODEL_INTEGRITY_CHECK_SQL})",
-        "wts AS (SELECT DISTINCT w.model, w.version, w.layer, w.out_idx, w.in_idx, w.value FROM model_weights w "
-        f"JOIN chk ON w.model = chk.model AND w.version = chk.version WHERE chk.loadable AND ({version_filter}))",
-        f"wp AS (SELECT model, version, {pivot} FROM wts GROUP BY model, version)",
-        f"s0 AS (SELECT p.*, wp.*, {x} FROM ({PROCESSED_ROWS_SQL}) p CROSS JOIN wp)",
-    ]
-    for l, body in enumerate(layers):
-        ctes.append(f"s{l + 1} AS (SELECT *, {body} FROM s{l})")
-    last = len(LAYER_SHAPES)
+            last = l == len(LAYER_SHAPES) - 1
+            outs.append(f"{expr} AS z{l}_{j}" if last else f"greatest({expr}, 0.0) AS a{l + 1}_{j}")
+        ctes.append(f"{tag}s{l + 1} AS (SELECT *, {', '.join(outs)} FROM {tag}s{l})")
+    n = len(LAYER_SHAPES)
     ctes.append(
-        f"scored AS (SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target, model, version, "
-        f"z3_0 AS l0, z3_1 AS l1, z3_2 AS l2, "
+        f"{tag}scored AS (SELECT *, z3_0 AS l0, z3_1 AS l1, z3_2 AS l2, "
         f"CASE WHEN z3_0 >= z3_1 AND z3_0 >= z3_2 THEN 0 WHEN z3_1 >= z3_2 THEN 1 ELSE 2 END::BIGINT AS class "
-        f"FROM s{last})")
-    return "WITH " + ",\n".join(ctes)
+        f"FROM {tag}s{n})")
+    return ctes
+
+
+_PROCESSED_FEATURES = ("SELECT *, sepal_length_cm AS f0, sepal_width_cm AS f1, petal_length_cm AS f2, "
+                       f"petal_width_cm AS f3 FROM ({PROCESSED_ROWS_SQL})")
+
+
+def _scored_sql(version_filter: str) -> str:
+    ctes = [f"chk AS ({MODEL_INTEGRITY_CHECK_SQL})"]
+    ctes += _network_ctes(_PROCESSED_FEATURES, "TRUE", version_filter)
+    ctes.append("scored2 AS (SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target, "
+                "wmodel AS model, wversion AS version, l0, l1, l2, class FROM scored)")
+    return "WITH " + ",\n".join(ctes) + "\n"
 
 
 _ONE = "w.model = 'flower-mlp' AND w.version = 6"
@@ -54,25 +68,25 @@ _ALL = "TRUE"
 
 VALIDATION_JOB_SQL = _scored_sql(_ONE) + """
 SELECT 'flower-mlp' AS model, 6::BIGINT AS version, count(*) FILTER (WHERE class = target)::BIGINT AS correct,
-       count(*)::BIGINT AS total, count(*) FILTER (WHERE class = target) / count(*) AS accuracy FROM scored
+       count(*)::BIGINT AS total, count(*) FILTER (WHERE class = target) / count(*) AS accuracy FROM scored2
 """
 
 ACCURACY_SQL = _scored_sql(_ONE) + """
 SELECT target, count(*) FILTER (WHERE class = target)::BIGINT AS correct, count(*)::BIGINT AS total,
-       count(*) FILTER (WHERE class = target) / count(*) AS accuracy FROM scored GROUP BY target
+       count(*) FILTER (WHERE class = target) / count(*) AS accuracy FROM scored2 GROUP BY target
 """
 
 ARGMAX_CLASS_SQL = _scored_sql(_ONE) + """
-SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target, class FROM scored
+SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target, class FROM scored2
 """
 
 DECODE_LABELS_SQL = _scored_sql(_ONE) + """
 SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target,
-       ['setosa', 'versicolor', 'virginica'][class + 1] AS label FROM scored
+       ['setosa', 'versicolor', 'virginica'][class + 1] AS label FROM scored2
 """
 
 CROSS_ENTROPY_LOSS_SQL = _scored_sql(_ONE) + """
-, used AS (SELECT *, greatest(l0, l1, l2) AS m FROM scored
+, used AS (SELECT *, greatest(l0, l1, l2) AS m FROM scored2
            WHERE target BETWEEN 0 AND 2 AND isfinite(l0) AND isfinite(l1) AND isfinite(l2))
 SELECT 'flower-mlp' AS model, 6::BIGINT AS version, count(*)::BIGINT AS rows,
        avg(m + ln(exp(l0 - m) + exp(l1 - m) + exp(l2 - m))
@@ -81,16 +95,16 @@ SELECT 'flower-mlp' AS model, 6::BIGINT AS version, count(*)::BIGINT AS rows,
 
 MISCLASSIFIED_ROWS_SQL = _scored_sql(_ONE) + """
 SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target, class, count(*)::BIGINT AS copies
-FROM scored WHERE class IS NULL OR class <> target GROUP BY ALL
+FROM scored2 WHERE class IS NULL OR class <> target GROUP BY ALL
 """
 
 ACCURACY_BY_VERSION_SQL = _scored_sql(_ALL) + """
 SELECT model, version, count(*) FILTER (WHERE class = target)::BIGINT AS correct, count(*)::BIGINT AS total,
-       count(*) FILTER (WHERE class = target) / count(*) AS accuracy FROM scored GROUP BY model, version
+       count(*) FILTER (WHERE class = target) / count(*) AS accuracy FROM scored2 GROUP BY model, version
 """
 
 CONFUSION_MATRIX_SQL = _scored_sql(_ALL) + """
-SELECT model, version, target, class, count(*)::BIGINT AS rows FROM scored GROUP BY ALL
+SELECT model, version, target, class, count(*)::BIGINT AS rows FROM scored2 GROUP BY ALL
 """
 
 CLASS_METRICS_SQL = _scored_sql(_ALL) + """
@@ -99,7 +113,7 @@ c AS (SELECT s.model, s.version, k.k, k.label,
              count(*) FILTER (WHERE s.class = k.k AND s.target = k.k) AS tp,
              count(*) FILTER (WHERE s.class = k.k) AS pred,
              count(*) FILTER (WHERE s.target = k.k) AS act
-      FROM scored s CROSS JOIN k GROUP BY ALL),
+      FROM scored2 s CROSS JOIN k GROUP BY ALL),
 r AS (SELECT model, version, label,
              CASE WHEN pred = 0 THEN NULL ELSE tp / pred END AS precision,
              CASE WHEN act = 0 THEN NULL ELSE tp / act END AS recall FROM c)
@@ -107,3 +121,83 @@ SELECT model, version, label, precision, recall,
        CASE WHEN precision IS NULL OR recall IS NULL THEN NULL WHEN precision + recall = 0 THEN 0.0
             ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM r
 """
+
+
+# Valid request instances with the version serving their model at received_at.
+def _served_instances_sql() -> tuple[str, str]:
+    from .request_reports import _REQUEST_CHECKS_SQL
+
+    checks = _REQUEST_CHECKS_SQL.strip()[len("WITH "):]
+    return checks, f"""
+, iv AS (SELECT model, version, promoted_at AS valid_from,
+                lead(promoted_at) OVER (PARTITION BY model ORDER BY promoted_at) AS valid_to FROM model_promotions),
+inst AS (
+  SELECT q.request_id, q.received_at, q.model, iv.version, u.x,
+         json_extract(u.x, '$[0]')::DOUBLE AS f0, json_extract(u.x, '$[1]')::DOUBLE AS f1,
+         json_extract(u.x, '$[2]')::DOUBLE AS f2, json_extract(u.x, '$[3]')::DOUBLE AS f3
+  FROM r3 q JOIN r4 e ON q.request_id = e.request_id
+  JOIN iv ON q.model = iv.model AND q.received_at >= iv.valid_from
+         AND (iv.valid_to IS NULL OR q.received_at < iv.valid_to)
+  CROSS JOIN unnest(q.items) AS u(x)
+  WHERE e.error IS NULL)"""
+
+
+def _prediction_mix_sql() -> str:
+    checks, served = _served_instances_sql()
+    net = ",\n".join(_network_ctes("SELECT * FROM inst", "p.model = wp.wmodel AND p.version = wp.wversion", "TRUE"))
+    return f"""WITH {checks}
+{served},
+chk AS ({MODEL_INTEGRITY_CHECK_SQL}),
+{net}
+SELECT CAST(date_trunc('day', received_at AT TIME ZONE 'UTC') AS DATE) AS day, model,
+       ['setosa', 'versicolor', 'virginica'][class + 1] AS label, count(*)::BIGINT AS instances
+FROM scored GROUP BY ALL
+"""
+
+
+PREDICTION_MIX_DAILY_SQL = _prediction_mix_sql()
+
+
+def _agreement_sql(first_rows: str, first_join: str, second_join: str, second_filter: str,
+                   extra: str = "") -> str:
+    checks, served = _served_instances_sql()
+    a = ",\n".join(_network_ctes(first_rows, first_join, "TRUE"))
+    b = ",\n".join(_network_ctes(
+        "SELECT received_at, class AS class_a, f0, f1, f2, f3, second_model, second_version FROM scored",
+        second_join, second_filter, tag="b_"))
+    return f"""WITH {checks}
+{served}{extra},
+chk AS ({MODEL_INTEGRITY_CHECK_SQL}),
+{a},
+{b}
+SELECT CAST(date_trunc('day', received_at AT TIME ZONE 'UTC') AS DATE) AS day, count(*)::BIGINT AS instances,
+       count(*) FILTER (WHERE class_a = class)::BIGINT AS agree,
+       count(*) FILTER (WHERE class_a = class) / count(*) AS agreement
+FROM b_scored GROUP BY 1
+"""
+
+
+SHADOW_COMPARE_SQL = _agreement_sql(
+    "SELECT *, 'flower-mlp' AS second_model, 8 AS second_version FROM inst WHERE model = 'flower-mlp'",
+    "p.model = wp.wmodel AND p.version = wp.wversion",
+    "p.second_model = wp.wmodel AND p.second_version = wp.wversion",
+    "w.model = 'flower-mlp' AND w.version = 8")
+
+CANARY_AGREEMENT_DAILY_SQL = _agreement_sql(
+    "SELECT c.*, c.version_a AS version, 'flower-mlp' AS model_a, 'flower-mlp-canary' AS second_model, "
+    "c.version_b AS second_version FROM canary c",
+    "p.model_a = wp.wmodel AND p.version = wp.wversion",
+    "p.second_model = wp.wmodel AND p.second_version = wp.wversion",
+    "TRUE",
+    extra="""
+, canary AS (
+  SELECT q.request_id, q.received_at, a.version AS version_a, b.version AS version_b,
+         json_extract(u.x, '$[0]')::DOUBLE AS f0, json_extract(u.x, '$[1]')::DOUBLE AS f1,
+         json_extract(u.x, '$[2]')::DOUBLE AS f2, json_extract(u.x, '$[3]')::DOUBLE AS f3
+  FROM r3 q JOIN r4 e ON q.request_id = e.request_id
+  JOIN iv a ON a.model = 'flower-mlp' AND q.received_at >= a.valid_from
+           AND (a.valid_to IS NULL OR q.received_at < a.valid_to)
+  JOIN iv b ON b.model = 'flower-mlp-canary' AND q.received_at >= b.valid_from
+           AND (b.valid_to IS NULL OR q.received_at < b.valid_to)
+  CROSS JOIN unnest(q.items) AS u(x)
+  WHERE e.error IS NULL AND q.model IN ('flower-mlp', 'flower-mlp-canary'))""")
