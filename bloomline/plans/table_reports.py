@@ -252,3 +252,54 @@ SELECT sepal_length, sepal_width, petal_length, petal_width, species,
        CASE WHEN any_bad THEN 'bad_number' WHEN any_missing THEN 'missing_value' ELSE 'missing_species' END AS reason
 FROM m WHERE any_bad OR any_missing OR no_species
 """
+
+STAGING_WITHOUT_TIME_SQL = """
+SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target FROM staging_rows
+"""
+
+STAGING_NAN_AS_NULL_SQL = """
+SELECT CASE WHEN isnan(sepal_length_cm) THEN NULL ELSE sepal_length_cm END AS sepal_length_cm,
+       CASE WHEN isnan(sepal_width_cm) THEN NULL ELSE sepal_width_cm END AS sepal_width_cm,
+       CASE WHEN isnan(petal_length_cm) THEN NULL ELSE petal_length_cm END AS petal_length_cm,
+       CASE WHEN isnan(petal_width_cm) THEN NULL ELSE petal_width_cm END AS petal_width_cm,
+       target, "timestamp"
+FROM staging_rows
+"""
+
+UNION_BY_NAME_SQL = """
+SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target,
+       CAST(NULL AS TIMESTAMPTZ) AS "timestamp" FROM staging_rows
+UNION ALL SELECT * FROM staging_rows
+"""
+
+RENAME_COLUMN_SQL = """
+SELECT sepal_length, sepal_width, petal_length, petal_width, species AS target FROM field_sheets
+"""
+
+ENCODE_CATEGORIES_SQL = """
+WITH d AS (SELECT species, (row_number() OVER (ORDER BY species COLLATE "binary") - 1)::BIGINT AS code
+           FROM (SELECT DISTINCT species FROM field_sheets WHERE species IS NOT NULL))
+SELECT f.sepal_length, f.sepal_width, f.petal_length, f.petal_width, coalesce(d.code, -1)::BIGINT AS species
+FROM field_sheets f LEFT JOIN d ON f.species = d.species
+"""
+
+# Typing of the hand-kept export: numbers by the decimal pattern, missing markers to NULL.
+_TYPED_FIELD_SHEETS_SQL = r"""
+SELECT
+""" + ",\n".join(
+    f"""  CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+       THEN CAST(trim({c}, ' ') AS DOUBLE) END AS {c}""" for c in FIELD_NUMBERS) + """,
+  CASE WHEN species IS NULL OR species = '' OR species IN ('NA','N/A','n/a','NaN','nan','null','NULL','None')
+       THEN NULL ELSE species END AS species
+FROM field_sheets
+"""
+
+SCAN_CSV_SQL = _TYPED_FIELD_SHEETS_SQL
+
+CSV_TO_LAKE_JOB_SQL = f"""
+WITH t AS ({_TYPED_FIELD_SHEETS_SQL}),
+d AS (SELECT species, (row_number() OVER (ORDER BY species COLLATE "binary") - 1)::BIGINT AS code
+      FROM (SELECT DISTINCT species FROM t WHERE species IS NOT NULL))
+SELECT t.sepal_length, t.sepal_width, t.petal_length, t.petal_width, coalesce(d.code, -1)::BIGINT AS target
+FROM t LEFT JOIN d ON t.species = d.species
+"""
