@@ -182,3 +182,20 @@ def version_scorecard(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("promotions", F.lit(0)).cast("bigint").alias("promotions"),
                     "first_promoted", "last_promoted",
                     F.coalesce("serving", F.lit(False)).alias("serving")))
+
+WEIGHT_CHANGE_BY_LAYER_SQL = f"""
+WITH lw AS ({LOAD_MODEL_SQL}),
+v AS (SELECT model, version, lag(version) OVER (PARTITION BY model ORDER BY version) AS previous_version
+      FROM (SELECT DISTINCT model, version FROM lw))
+SELECT v.model, v.version, n.layer, v.previous_version, sqrt(sum((n.value - o.value) ^ 2)) AS l2
+FROM v JOIN lw n ON n.model = v.model AND n.version = v.version
+JOIN lw o ON o.model = v.model AND o.version = v.previous_version
+ AND o.layer = n.layer AND o.out_idx = n.out_idx AND o.in_idx = n.in_idx
+GROUP BY v.model, v.version, n.layer, v.previous_version
+"""
+
+SAVE_MODEL_SQL = """
+SELECT DISTINCT 'saved-copy' AS model, CASE version WHEN 6 THEN 1 ELSE 2 END::BIGINT AS version,
+       layer, out_idx, in_idx, value
+FROM model_weights WHERE model = 'flower-mlp' AND version IN (6, 3)
+"""

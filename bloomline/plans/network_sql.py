@@ -201,3 +201,82 @@ CANARY_AGREEMENT_DAILY_SQL = _agreement_sql(
            AND (b.valid_to IS NULL OR q.received_at < b.valid_to)
   CROSS JOIN unnest(q.items) AS u(x)
   WHERE e.error IS NULL AND q.model IN ('flower-mlp', 'flower-mlp-canary'))""")
+
+
+def _instances_with_index_sql() -> str:
+    """Valid instances (with their 0-based index) and error rows of every request."""
+    from .request_reports import _REQUEST_CHECKS_SQL
+
+    return _REQUEST_CHECKS_SQL.strip()[len("WITH "):] + """
+, inst_all AS (
+  SELECT q.request_id, q.received_at, (u.i - 1)::INTEGER AS instance_idx,
+         json_extract(q.items[u.i], '$[0]')::DOUBLE AS f0, json_extract(q.items[u.i], '$[1]')::DOUBLE AS f1,
+         json_extract(q.items[u.i], '$[2]')::DOUBLE AS f2, json_extract(q.items[u.i], '$[3]')::DOUBLE AS f3
+  FROM r3 q JOIN r4 e ON q.request_id = e.request_id
+  CROSS JOIN generate_series(1, len(q.items)) AS u(i)
+  WHERE e.error IS NULL)"""
+
+
+SCORE_STREAM_SQL = "WITH " + _instances_with_index_sql() + ",\n" + f"chk AS ({MODEL_INTEGRITY_CHECK_SQL}),\n" + \
+    ",\n".join(_network_ctes("SELECT * FROM inst_all", "TRUE", "w.model = 'flower-mlp' AND w.version = 6")) + """
+SELECT request_id, instance_idx, ['setosa', 'versicolor', 'virginica'][class + 1] AS label,
+       CAST(NULL AS VARCHAR) AS error FROM scored
+UNION ALL
+SELECT request_id, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), error FROM r4 WHERE error IS NOT NULL
+"""
+
+PREDICTION_MIX_STREAM_SQL = PREDICTION_MIX_DAILY_SQL.replace(
+    "SELECT CAST(date_trunc('day', received_at AT TIME ZONE 'UTC') AS DATE) AS day, model,",
+    "SELECT date_trunc('hour', received_at) AS window_start, model,")
+
+FEATURE_DRIFT_MONTHLY_SQL = "WITH " + _instances_with_index_sql() + f"""
+, tr AS (SELECT * FROM ({PROCESSED_ROWS_SQL}) WHERE target BETWEEN 0 AND 2
+         AND isfinite(sepal_length_cm) AND isfinite(sepal_width_cm)
+         AND isfinite(petal_length_cm) AND isfinite(petal_width_cm)),
+ref AS (SELECT * FROM (
+  SELECT 'sepal_length_cm' AS feature, avg(sepal_length_cm) AS ref_mean, stddev_pop(sepal_length_cm) AS ref_std FROM tr
+  UNION ALL SELECT 'sepal_width_cm', avg(sepal_width_cm), stddev_pop(sepal_width_cm) FROM tr
+  UNION ALL SELECT 'petal_length_cm', avg(petal_length_cm), stddev_pop(petal_length_cm) FROM tr
+  UNION ALL SELECT 'petal_width_cm', avg(petal_width_cm), stddev_pop(petal_width_cm) FROM tr)),
+served AS (
+  SELECT received_at, 'sepal_length_cm' AS feature, CAST(CAST(f0 AS FLOAT) AS DOUBLE) AS value FROM inst_all
+  UNION ALL SELECT received_at, 'sepal_width_cm', CAST(CAST(f1 AS FLOAT) AS DOUBLE) FROM inst_all
+  UNION ALL SELECT received_at, 'petal_length_cm', CAST(CAST(f2 AS FLOAT) AS DOUBLE) FROM inst_all
+  UNION ALL SELECT received_at, 'petal_width_cm', CAST(CAST(f3 AS FLOAT) AS DOUBLE) FROM inst_all),
+m AS (SELECT CAST(date_trunc('month', received_at AT TIME ZONE 'UTC') AS DATE) AS month, feature,
+             count(*)::BIGINT AS instances, avg(value) AS mean, stddev_pop(value) AS stddev
+      FROM served GROUP BY ALL)
+SELECT month, m.feature, instances, mean, stddev, (mean - ref_mean) / ref_std AS shift,
+       abs((mean - ref_mean) / ref_std) > 0.25 AS drifted
+FROM m JOIN ref ON m.feature = ref.feature
+"""
+
+LOW_MARGIN_PREDICTIONS_SQL = _scored_sql(_ONE) + """
+, t AS (SELECT *, list_sort([l0, l1, l2], 'DESC') AS s FROM scored2
+        WHERE isfinite(l0) AND isfinite(l1) AND isfinite(l2))
+SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target, class, s[1] - s[2] AS margin
+FROM t WHERE s[1] - s[2] < 0.001
+"""
+
+RECORD_MODEL_METRICS_SQL = _scored_sql(_ONE) + """
+, m AS (SELECT *, greatest(l0, l1, l2) AS mx FROM scored2)
+SELECT 'flower-mlp' AS model, 6::BIGINT AS version, count(*) FILTER (WHERE class = target)::BIGINT AS correct,
+       count(*)::BIGINT AS total, count(*) FILTER (WHERE class = target) / count(*) AS accuracy,
+       avg(CASE WHEN target BETWEEN 0 AND 2 AND isfinite(l0) AND isfinite(l1) AND isfinite(l2)
+                THEN mx + ln(exp(l0 - mx) + exp(l1 - mx) + exp(l2 - mx))
+                     - CASE target WHEN 0 THEN l0 WHEN 1 THEN l1 ELSE l2 END END) AS loss
+FROM m
+"""
+
+VALIDATION_GATE_SQL = _scored_sql("w.model = 'flower-mlp'") + """
+, acc AS (SELECT model, version, count(*) FILTER (WHERE class = target) / count(*) AS accuracy
+          FROM scored2 GROUP BY ALL),
+cur AS (SELECT version FROM model_promotions WHERE model = 'flower-mlp' ORDER BY promoted_at DESC LIMIT 1),
+c AS (SELECT (SELECT accuracy FROM acc WHERE version = 8) AS accuracy,
+             (SELECT a.version FROM acc a JOIN cur USING (version)) AS current_version,
+             (SELECT a.accuracy FROM acc a JOIN cur USING (version)) AS current_accuracy)
+SELECT 'flower-mlp' AS model, 8::BIGINT AS version, accuracy, current_version, current_accuracy,
+       CASE WHEN accuracy IS NULL OR accuracy < 0.90 OR coalesce(current_accuracy - accuracy > 0.01, false)
+            THEN 'alert' ELSE 'valid' END AS status
+FROM c
+"""

@@ -303,3 +303,10 @@ d AS (SELECT species, (row_number() OVER (ORDER BY species COLLATE "binary") - 1
 SELECT t.sepal_length, t.sepal_width, t.petal_length, t.petal_width, coalesce(d.code, -1)::BIGINT AS target
 FROM t LEFT JOIN d ON t.species = d.species
 """
+
+INCREMENTAL_PROCESSING_JOB_SQL = """
+SELECT sepal_length_cm, sepal_width_cm, petal_length_cm, petal_width_cm, target FROM staging_rows
+WHERE sepal_length_cm IS NOT NULL AND sepal_width_cm IS NOT NULL AND petal_length_cm IS NOT NULL
+  AND petal_width_cm IS NOT NULL AND target IS NOT NULL
+  AND ("timestamp" IS NULL OR "timestamp" >= TIMESTAMPTZ '2026-07-01 00:00:00+00')
+"""
