@@ -280,3 +280,53 @@ SELECT 'flower-mlp' AS model, 8::BIGINT AS version, accuracy, current_version, c
             THEN 'alert' ELSE 'valid' END AS status
 FROM c
 """
+
+PROMOTE_MODEL_SQL = _scored_sql(_ALL) + """
+, acc AS (SELECT model, version, count(*) FILTER (WHERE class = target) / count(*) AS accuracy
+          FROM scored2 GROUP BY ALL),
+cur AS (SELECT model, version FROM (
+          SELECT *, row_number() OVER (PARTITION BY model ORDER BY promoted_at DESC) AS r FROM model_promotions)
+        WHERE r = 1),
+cur_acc AS (SELECT cur.model, cur.version, acc.accuracy FROM cur LEFT JOIN acc USING (model, version)),
+cand AS (SELECT a.model, a.version, a.accuracy, c.accuracy AS current_accuracy
+         FROM acc a JOIN cur_acc c ON a.model = c.model AND a.version > c.version),
+ok AS (SELECT model, max(version) AS best FROM cand
+       WHERE accuracy >= 0.90 AND NOT coalesce(current_accuracy - accuracy > 0.01, false) GROUP BY model)
+SELECT cur.model, coalesce(ok.best, cur.version)::BIGINT AS version,
+       (ok.best IS NOT NULL AND ok.best <> cur.version) AS promoted
+FROM cur LEFT JOIN ok USING (model)
+"""
+
+FEATURE_PSI_MONTHLY_SQL = FEATURE_DRIFT_MONTHLY_SQL[:FEATURE_DRIFT_MONTHLY_SQL.index("m AS (SELECT CAST(")] + """
+refv AS (SELECT 'sepal_length_cm' AS feature, sepal_length_cm AS value FROM tr
+         UNION ALL SELECT 'sepal_width_cm', sepal_width_cm FROM tr
+         UNION ALL SELECT 'petal_length_cm', petal_length_cm FROM tr
+         UNION ALL SELECT 'petal_width_cm', petal_width_cm FROM tr),
+hist AS (SELECT feature, value, count(*) AS n FROM refv GROUP BY ALL),
+cum AS (SELECT feature, value, sum(n) OVER (PARTITION BY feature ORDER BY value) AS c,
+               sum(n) OVER (PARTITION BY feature) AS total FROM hist),
+edges AS (SELECT feature, list_distinct(list_sort([
+            min(value) FILTER (WHERE c * 10 >= total * 1), min(value) FILTER (WHERE c * 10 >= total * 2),
+            min(value) FILTER (WHERE c * 10 >= total * 3), min(value) FILTER (WHERE c * 10 >= total * 4),
+            min(value) FILTER (WHERE c * 10 >= total * 5), min(value) FILTER (WHERE c * 10 >= total * 6),
+            min(value) FILTER (WHERE c * 10 >= total * 7), min(value) FILTER (WHERE c * 10 >= total * 8),
+            min(value) FILTER (WHERE c * 10 >= total * 9)])) AS e
+          FROM cum GROUP BY feature),
+rb AS (SELECT r.feature, len(list_filter(e, lambda q: q < r.value)) AS bin, count(*) AS ref_n
+       FROM refv r JOIN edges USING (feature) GROUP BY ALL),
+rt AS (SELECT feature, sum(ref_n) AS ref_total FROM rb GROUP BY ALL),
+mb AS (SELECT CAST(date_trunc('month', s.received_at AT TIME ZONE 'UTC') AS DATE) AS month, s.feature,
+              len(list_filter(e, lambda q: q < s.value)) AS bin, count(*) AS n
+       FROM served s JOIN edges USING (feature) GROUP BY ALL),
+mt AS (SELECT month, feature, sum(n) AS instances FROM mb GROUP BY ALL),
+grid AS (SELECT mt.month, mt.feature, mt.instances, b.bin
+         FROM mt JOIN edges USING (feature) CROSS JOIN LATERAL (SELECT unnest(range(0, len(edges.e) + 1)) AS bin) b),
+full_ AS (SELECT g.month, g.feature, g.instances,
+                 greatest(coalesce(mb.n, 0) / g.instances, 0.0001) AS p,
+                 greatest(coalesce(rb.ref_n, 0) / rt.ref_total, 0.0001) AS r
+          FROM grid g LEFT JOIN mb ON mb.month = g.month AND mb.feature = g.feature AND mb.bin = g.bin
+          LEFT JOIN rb ON rb.feature = g.feature AND rb.bin = g.bin
+          JOIN rt ON rt.feature = g.feature)
+SELECT month, feature, any_value(instances)::BIGINT AS instances, sum((p - r) * ln(p / r)) AS psi
+FROM full_ GROUP BY month, feature
+"""
