@@ -34,15 +34,16 @@ FIELD_NUMBERS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
 
 def collection_job(spark: SparkSession, features: DataFrame, targets: DataFrame, url: str,
-                   table: str = STAGING_TABLE, at=None) -> DataFrame:
+                   table: str = STAGING_TABLE, at=None, connections: int = 16) -> DataFrame:
     """Join feature and label frames, stamp one ingest time, replace the staging table.
 
-    Returns the staging table as read back from the database.
+    At most ``connections`` tasks write to the database at once, whatever
+    the cluster size. Returns the staging table as read back.
     """
     labelled = prepare.attach_labels(features, targets).select(*DATA_COLUMNS)
     stamp = at if at is not None else datetime.now(timezone.utc).replace(tzinfo=None)
     staged = prepare.stamp_ingest_time(labelled, stamp)
-    jdbc.sink_jdbc(staged, url, table)
+    jdbc.sink_jdbc(staged, url, table, num_partitions=connections)
     return jdbc.scan_jdbc(spark, url, table)
 
 
@@ -180,14 +181,14 @@ def learning_rate_sweep(spark: SparkSession, root: str, rates=(0.001, 0.01, 0.05
         nets = tr.train_many(fit, trials)
     else:
         nets = [tr.train(fit, s) for s in trials]
-    scored = scoring.score_versions(held, [tr_renumber(n, k) for k, n in enumerate(nets)], keep=list(DATA_COLUMNS))
+    scored = scoring.score_versions(held, [renumbered(n, k) for k, n in enumerate(nets)], keep=list(DATA_COLUMNS))
     acc = scoring.accuracy(scored, by=["version"]).select("version", "accuracy")
     rate_of = spark.createDataFrame([(k, float(lr)) for k, lr in enumerate(rates)], "version bigint, learning_rate double")
     return rate_of.join(acc, "version", "left").select(
         "learning_rate", F.col("accuracy").alias("heldout_accuracy"))
 
 
-def tr_renumber(net: Network, k: int) -> Network:
+def renumbered(net: Network, k: int) -> Network:
     """The same parameters under version ``k`` (to score several trials in one pass)."""
     return Network(net.model, k, net.params, net.shapes)
 

@@ -182,3 +182,34 @@ def test_retrain_ends_early_when_nothing_is_new(spark, sf0001):
                        read_table(spark, sf0001, "model_catalog"), read_table(spark, sf0001, "model_promotions"),
                        fresh("retrain")).first()
     assert out.new_rows == 0 and out.status == "nothing_new" and not out.promoted
+
+
+def test_error_rate_stream_counts_within_allowed_range(spark, sf0001):
+    requests = read_table(spark, sf0001, "inference_requests")
+    source = fresh("errsrc")
+    cuts = requests.selectExpr("percentile(request_id, array(0.33, 0.66)) AS p").first().p
+    bounds = [float("-inf")] + list(cuts) + [float("inf")]
+    for k in range(3):
+        tmp = f"{source}_{k}"
+        part = requests.where((F.col("request_id") > bounds[k]) & (F.col("request_id") <= bounds[k + 1]))
+        part.coalesce(1).write.mode("overwrite").parquet(tmp)
+        for f in os.listdir(tmp):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(tmp, f), os.path.join(source, f"seg{k}.parquet"))
+    out = fresh("errout")
+    streams.error_rate_stream(spark, source, os.path.join(out, "t"), os.path.join(out, "c"),
+                              files_per_trigger=1).awaitTermination()
+    got = {(r.client_id, r.window_start): (r.requests, r.errors)
+           for r in streams.read_upserted(spark, os.path.join(out, "t"), ["client_id", "window_start"]).collect()}
+    flagged = req.checked_requests(requests, "payload", ["request_id", "client_id", "received_at"])
+    late = req.lateness(requests.select("request_id", "received_at")).select("request_id", "lateness_us")
+    rows = flagged.join(late, "request_id").withColumn(
+        "w", F.date_trunc("hour", "received_at")).withColumn("on_time", F.col("lateness_us") <= 3_600_000_000)
+    bounds_df = rows.groupBy("client_id", "w").agg(
+        F.count_if("on_time").alias("lo_req"), F.count("*").alias("hi_req"),
+        F.count_if(F.col("on_time") & F.col("error").isNotNull()).alias("lo_err"),
+        F.count_if(F.col("error").isNotNull()).alias("hi_err"))
+    for r in bounds_df.collect():
+        req_n, err_n = got.get((r.client_id, r.w), (0, 0))
+        assert r.lo_req <= req_n <= r.hi_req
+        assert r.lo_err <= err_n <= r.hi_err
