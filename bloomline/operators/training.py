@@ -198,8 +198,12 @@ def gradient_jobs(examples: DataFrame, thetas: Sequence[np.ndarray], n_features:
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["idx", "value"])
 
+    # Each task emits a few hundred rows; a handful of reducers (one per
+    # 256 tasks) is enough to add them, and fewer reduce tasks cut the
+    # latency of every step.
+    reducers = max(1, examples.rdd.getNumPartitions() // 256)
     rows = (examples.select(*names, "y", "w").mapInArrow(partition_gradients, _GRAD_SCHEMA)
-            .groupBy("idx").agg(F.sum("value").alias("value")).collect())
+            .repartition(reducers, "idx").groupBy("idx").agg(F.sum("value").alias("value")).collect())
     vec = np.zeros(width * len(params))
     for r in rows:
         vec[r.idx] = r.value
