@@ -112,7 +112,7 @@ def misclassified_rows(spark: SparkSession, root: str, model: str = DEFAULT_MODE
     return scoring.misclassified(argmax_class(spark, root, model, version))
 
 
-# Reference SQL (DuckDB dialect) for the model-table reports.
+# Expected-result SQL (DuckDB dialect) for the model-table reports.
 
 SERVING_INTERVALS_SQL = """
 SELECT model, version, action, promoted_at AS valid_from,

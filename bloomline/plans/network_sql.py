@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for scoring the processed rows with stored versions.
+"""Expected-result SQL (DuckDB dialect) for scoring the processed rows with stored versions.
 
 The SQL is written out once from the network shape: loadable versions
 are found from the weights table, their parameters pivoted to one row

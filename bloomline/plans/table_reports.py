@@ -142,7 +142,7 @@ def sink_parquet(spark: SparkSession, root: str, path: str | None = None) -> Dat
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB dialect) stating what some of the reports return,
+# Expected-result SQL (DuckDB dialect) stating what some of the reports return,
 # over the tables registered as views under their own names.
 
 DROP_NULL_ROWS_SQL = """
