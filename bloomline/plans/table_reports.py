@@ -310,3 +310,12 @@ WHERE sepal_length_cm IS NOT NULL AND sepal_width_cm IS NOT NULL AND petal_lengt
   AND petal_width_cm IS NOT NULL AND target IS NOT NULL
   AND ("timestamp" IS NULL OR "timestamp" >= TIMESTAMPTZ '2026-07-01 00:00:00+00')
 """
+
+FEATURE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*)::BIGINT AS rows, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS nulls,
+       {f"count(*) FILTER (WHERE isnan({c}))::BIGINT" if c != "target" else "0::BIGINT"} AS nans,
+       min({v}) AS min, max({v}) AS max, avg({v}) AS mean, stddev_samp({v}) AS stddev
+FROM staging_rows"""
+    for c, v in [(m, f"CASE WHEN NOT isnan({m}) THEN {m} END") for m in
+                 ("sepal_length_cm", "sepal_width_cm", "petal_length_cm", "petal_width_cm")]
+    + [("target", "CAST(target AS DOUBLE)")])
