@@ -213,3 +213,12 @@ def test_error_rate_stream_counts_within_allowed_range(spark, sf0001):
         req_n, err_n = got.get((r.client_id, r.w), (0, 0))
         assert r.lo_req <= req_n <= r.hi_req
         assert r.lo_err <= err_n <= r.hi_err
+
+
+def test_command_line_writes_a_report(spark, sf0001):
+    from bloomline.__main__ import main
+
+    out = os.path.join(fresh("cli"), "class_balance")
+    assert main(["report", "class_balance", "--tables", sf0001, "--out", out]) == 0
+    shares = [r.share for r in spark.read.parquet(out).collect()]
+    assert abs(sum(shares) - 1.0) < 1e-9
