@@ -97,7 +97,7 @@ def loadable_weights(weights: DataFrame, shapes=LAYER_SHAPES) -> DataFrame:
     """One row per position of every loadable version (exact repeats collapse)."""
     ok = loadable_versions(weights, shapes)
     return (weights.select(*KEY, *POSITION, "value").dropDuplicates()
-            .join(F.broadcast(ok), KEY, "left_semi"))
+            .join(broadcast_if_small(ok), KEY, "left_semi"))
 
 
 def _defects(row) -> str:
@@ -135,7 +135,7 @@ def fetch_networks(weights: DataFrame, versions: DataFrame | None = None) -> lis
     """
     good = loadable_weights(weights)
     if versions is not None:
-        good = good.join(F.broadcast(versions.select(*KEY).distinct()), KEY, "left_semi")
+        good = good.join(broadcast_if_small(versions.select(*KEY).distinct()), KEY, "left_semi")
     limit = MAX_FETCHED_VERSIONS * PARAMETER_COUNT
     rows = good.limit(limit + 1).collect()
     if len(rows) > limit:
