@@ -66,6 +66,9 @@ def processing_job(spark: SparkSession, url: str, table: str, lake: str, partiti
                    bounds: tuple | None = None, types: dict | None = None) -> DataFrame:
     """Staging table to clean lake Parquet in ``partitions`` even parts; returns the lake.
 
+    The default of 4 parts suits small tables; for large ones choose about
+    one part per gigabyte of output so every write task stays small.
+
     ``bounds`` = (column, lower, upper, parts) reads the table in parallel.
     ``types`` casts columns a database keeps in another type, e.g. doubles
     stored as text where the database cannot hold NaN; text that is not a
