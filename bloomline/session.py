@@ -41,9 +41,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     private temporary folder (tests and single-machine runs).
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
