@@ -221,3 +221,18 @@ def test_version_scorecard_agrees_with_reports(spark, sf0001):
     assert card[("flower-mlp", 6)].loss == pytest.approx(six.loss, rel=1e-12)
     assert card[("flower-mlp", 6)].serving and card[("flower-mlp", 6)].promotions == 2
     assert not card[("flower-mlp", 9)].loadable and card[("flower-mlp", 9)].accuracy is None
+
+
+def test_minibatch_schedule_runs_and_learns(spark):
+    # Made-up, well separated classes: the class is the index of the largest of the first three values.
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(150, 4))
+    y = x[:, :3].argmax(axis=1)
+    df = spark.createDataFrame([tuple(map(float, r)) + (int(t),) for r, t in zip(x, y)],
+                               "sepal_length_cm double, sepal_width_cm double, petal_length_cm double, "
+                               "petal_width_cm double, target bigint")
+    settings = tr.TrainSettings(learning_rate=0.05, batch_size=64, shards=2, epochs=15)
+    net = tr.train(df, settings)
+    assert all(math.isfinite(v) for v in net.params.values())
+    acc = scoring.accuracy(scoring.score(df, net)).first().accuracy
+    assert acc >= 0.8
