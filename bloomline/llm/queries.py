@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .near_duplicates import near_duplicates
 from .repeats import remove_repeats
 
 
@@ -13,3 +14,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document how many words repeat an earlier document, and a digest of what is kept."""
     out = remove_repeats(read_table(spark, root, "documents"))
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's near-duplicate group on five-word shingles at a Jaccard similarity of 0.8."""
+    return near_duplicates(read_table(spark, root, "documents"))
