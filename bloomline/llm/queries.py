@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .language_model import score_texts
 from .near_duplicates import near_duplicates
 from .repeats import remove_repeats
 
@@ -19,3 +20,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's near-duplicate group on five-word shingles at a Jaccard similarity of 0.8."""
     return near_duplicates(read_table(spark, root, "documents"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document under a model of the documents outside one fold."""
+    return score_texts(read_table(spark, root, "documents"))
