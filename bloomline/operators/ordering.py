@@ -5,6 +5,9 @@ rows are range-partitioned on the ordering key and sorted inside each
 partition; ``monotonically_increasing_id`` then carries the partition id
 (high bits) and the row's place in it (low 33 bits). Per-partition counts
 are one row per partition, so their running sum is tiny and broadcast.
+
+Range boundaries are sampled anew each time a plan runs, so the ranged rows
+are checkpointed once; counts and positions both read that copy.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -26,7 +31,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "pos",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
     mid = F.monotonically_increasing_id()
     tagged = ranged.withColumn("__mid", mid).withColumns({
         "__part": F.shiftright(F.col("__mid"), 33),
@@ -92,7 +97,7 @@ def running_total(df: DataFrame, order: Sequence[Column], weight: str, name: str
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = df.repartitionByRange(n, *order).withColumn("__block", F.spark_partition_id())
+    blocks = cut_lineage(df.repartitionByRange(n, *order).withColumn("__block", F.spark_partition_id()))
     sums = blocks.groupBy("__block").agg(F.sum(weight).alias("__bsum"))
     wb = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = sums.select("__block", F.coalesce(F.sum("__bsum").over(wb), F.lit(0)).alias("__before"))
