@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ..tables import read_table
 from .language_model import score_texts
+from .mixing import mix_copies
 from .near_duplicates import near_duplicates
 from .repeats import remove_repeats
+from .sharding import assign_shards
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -25,3 +27,14 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """log10 probability of every document under a model of the documents outside one fold."""
     return score_texts(read_table(spark, root, "documents"))
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 24 shards of near-equal bytes, equal texts together."""
+    return assign_shards(read_table(spark, root, "documents"), 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of the sources takes at weights 3, 1, 2."""
+    return mix_copies(read_table(spark, root, "documents")).drop("row_key")
