@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .fertility import fertility_rules
 from .language_model import score_texts
+from .leaks import benchmark_leaks
 from .mixing import mix_copies
 from .near_duplicates import near_duplicates
+from .packing import pack_documents
 from .repeats import remove_repeats
 from .sharding import assign_shards
 
@@ -38,3 +41,20 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of the sources takes at weights 3, 1, 2."""
     return mix_copies(read_table(spark, root, "documents")).drop("row_key")
+
+
+def tokeniser_fertility(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts, repetition and tokeniser measures of every document, and whether it is kept."""
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    out = fertility_rules(read_table(spark, root, "documents"))
+    return out.select(*first, *[c for c in out.columns if c not in first])
+
+
+def leaked_items(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents, with the number of word edits."""
+    return benchmark_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as token ids in training sequences of 2048."""
+    return pack_documents(read_table(spark, root, "documents"))

@@ -60,18 +60,22 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit fingerprint of each word."""
-        out = np.empty(len(self.starts), U64)
+        return self.span_hashes(self.starts, self.ends)
+
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit fingerprint of the bytes of each span; ends ascend."""
+        out = np.empty(len(starts), U64)
         i, power, back = 0, _powers(_STEP, _SEGMENT), _powers(pow(_STEP, -1, 1 << 64), _SEGMENT)
         while i < len(out):  # whole words, about one segment of bytes at a time
-            a = self.starts[i]
-            j = max(i + 1, int(np.searchsorted(self.ends, a + _SEGMENT, "right")))
-            size = int(self.ends[j - 1] - a)
+            a = starts[i]
+            j = max(i + 1, int(np.searchsorted(ends, a + _SEGMENT, "right")))
+            size = int(ends[j - 1] - a)
             if size > len(power):
                 power, back = _powers(_STEP, size), _powers(pow(_STEP, -1, 1 << 64), size)
             total = np.zeros(size + 1, U64)
             np.cumsum(_BYTE[self.raw[a : a + size]] * power[:size], out=total[1:])
-            s = self.starts[i:j] - a
-            out[i:j] = (total[self.ends[i:j] - a] - total[s]) * back[s]
+            s = starts[i:j] - a
+            out[i:j] = (total[ends[i:j] - a] - total[s]) * back[s]
             i = j
         return mix(out)
 
@@ -85,8 +89,8 @@ class Words:
 def chain(h: np.ndarray, n: int) -> np.ndarray:
     """Fingerprint of the ``n`` values from each place on (the last n-1 places are not full runs)."""
     out = h.copy()
-    for k in range(1, n):
-        out[: len(h) - k] = out[: len(h) - k] * U64(_STEP) + h[k:]
+    for k in range(1, min(n, len(h))):
+        out[:-k] = out[:-k] * U64(_STEP) + h[k:]
     return mix(out + U64(n))
 
 
