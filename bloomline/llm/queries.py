@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .cotraining import quality_scores
 from .fertility import fertility_rules
 from .language_model import score_texts
 from .leaks import benchmark_leaks
@@ -58,3 +59,9 @@ def leaked_items(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as token ids in training sequences of 2048."""
     return pack_documents(read_table(spark, root, "documents"))
+
+
+def quality_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each document is clean and of good quality, learned from the labelled ones."""
+    good = F.expr("quality = 1 AND toxic = 0").alias("good")
+    return quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels").select("doc_id", good))
