@@ -66,11 +66,16 @@ class EliasFano:
         x = x.astype(U64)
         high, low = (x >> U64(self.width)).astype(np.int64), x & self.mask
         at = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) + 1 - high, 0)
-        end, out = self._zero(high) - high, np.full(len(x), -1)
-        open_ = np.flatnonzero(at < end)
-        while len(open_):  # the few values that share the high bits
-            same = self._low(at[open_]) == low[open_]
-            out[open_[same]] = at[open_[same]]
-            at[open_] += 1
-            open_ = open_[~same & (at[open_] < end[open_])]
+        end = self._zero(high) - high
+        last, open_ = end.copy(), np.flatnonzero(at < end)
+        while len(open_):  # halve the run of values that share the high bits
+            middle = (at[open_] + end[open_]) >> 1
+            under = self._low(middle) < low[open_]
+            at[open_] = np.where(under, middle + 1, at[open_])
+            end[open_] = np.where(under, end[open_], middle)
+            open_ = open_[at[open_] < end[open_]]
+        here = np.flatnonzero(at < last)
+        out = np.full(len(x), -1)
+        here = here[self._low(at[here]) == low[here]]
+        out[here] = at[here]
         return out
