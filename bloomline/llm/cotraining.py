@@ -52,7 +52,7 @@ def page_features(words: Words, columns: list) -> np.ndarray:
     return np.concatenate([dense, np.sqrt(np.abs(dense)), groups], axis=1)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.3) -> np.ndarray:
     """Ridge logistic regression by Newton steps; the last coefficient is the intercept."""
     x = np.concatenate([x, np.ones((len(x), 1), x.dtype)], axis=1)
     penalty = np.full(x.shape[1], ridge)
@@ -97,8 +97,9 @@ def _presence(n: int, doc: np.ndarray, code: np.ndarray, words: np.ndarray) -> n
     return out
 
 
-def _telling_words(n: int, doc: np.ndarray, code: np.ndarray, good: np.ndarray, labelled: np.ndarray) -> np.ndarray:
-    """The words whose share of good documents differs most surely from the average."""
+def _telling_words(n: int, doc: np.ndarray, code: np.ndarray, good: np.ndarray,
+                   labelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words whose share of good documents differs most surely from the average, and by what log ratio."""
     own = labelled[doc]
     word, place = np.unique(code[own], return_inverse=True)
     count = np.bincount(place, minlength=len(word))
@@ -106,7 +107,10 @@ def _telling_words(n: int, doc: np.ndarray, code: np.ndarray, good: np.ndarray,
     rate = good[labelled].mean() if labelled.any() else 0.5
     sure = np.abs(hits - rate * count) / np.sqrt(np.maximum(count * rate * (1 - rate), 1e-9) + 1)
     best = np.argsort(-np.where(count >= 3, sure, 0), kind="stable")[:MOST_WORDS]
-    return np.sort(word[best[(count[best] >= 3) & (sure[best] > 2.5)]])
+    best = np.sort(best[(count[best] >= 3) & (sure[best] > 2.5)])
+    right = good[labelled].sum()
+    ratio = np.log((hits[best] + 1) / (right + 2)) - np.log((count[best] - hits[best] + 1) / (labelled.sum() - right + 2))
+    return word[best], np.abs(ratio)
 
 
 def co_train(doc: np.ndarray, code: np.ndarray, pages: np.ndarray, label: np.ndarray, rounds: int = 3,
@@ -117,9 +121,9 @@ def co_train(doc: np.ndarray, code: np.ndarray, pages: np.ndarray, label: np.nda
     held[known[::5]] = len(known) >= 50
     labelled = (label >= 0) & ~held
     good = np.maximum(label, 0).astype(float)
-    words = _telling_words(n, doc, code, good, labelled)
+    words, ratio = _telling_words(n, doc, code, good, labelled)  # telling words may weigh more
     mean, spread = (pages.mean(axis=0), pages.std(axis=0) + 1e-3) if n else (np.zeros(pages.shape[1]), np.ones(pages.shape[1]))
-    views = [_presence(n, doc, code, words), (pages - mean) / spread]
+    views = [_presence(n, doc, code, words) * ratio, (pages - mean) / spread]
     target, weight = [good.copy(), good.copy()], [labelled.astype(float), labelled.astype(float)]
     free = np.flatnonzero(label < 0)
     for turn in range(rounds + 1):
@@ -133,7 +137,7 @@ def co_train(doc: np.ndarray, code: np.ndarray, pages: np.ndarray, label: np.nda
                 target[other][pick], weight[other][pick] = logit[own][pick] > 0, 0.2
     check = held if held.any() else labelled
     mixed = fit_logistic(np.stack([x[check] for x in logit], axis=1), good[check], np.ones(check.sum()), 0.1)
-    return CoTrained(words, beta[0], mean, spread, beta[1], mixed)
+    return CoTrained(words, beta[0] * np.append(ratio, 1.0), mean, spread, beta[1], mixed)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...] = ("source", "lang"), doc_id: str = "doc_id",
@@ -149,7 +153,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...]
 
     def views(block):
         words = Words(block.column(1), lower=True)
-        return words.n_docs, *word_codes(words), page_features(words, block.columns[2 : 2 + len(metadata)])
+        return words.n_docs, *word_codes(Words(block.column(1), bare=True)), page_features(words, block.columns[2 : 2 + len(metadata)])
 
     def gather(batches):
         for batch in batches:

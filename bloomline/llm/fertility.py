@@ -86,7 +86,7 @@ def fertility_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     maximum), base_failed and kept. base_failed: fewer than 20 words, or over
     30 percent of them in repeated 8-word runs. kept: not base_failed and
     every measure within ``fence`` interquartile ranges of its language's
-    quartiles. Null or empty texts have no measures and fail; documents
+    quartiles, a range that widens for short texts. Null or empty texts have no measures and fail; documents
     without a language form one group.
     """
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -109,7 +109,8 @@ def fertility_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     fits = F.lit(True)
     for m in MEASURES:
         low, high = F.col(f"__{m}")[0], F.col(f"__{m}")[1]
-        room = fence * F.greatest(high - low, F.lit(0.01))
+        # averages over few words vary more
+        room = fence * F.greatest(high - low, F.lit(0.01)) * (1 + 5 / F.sqrt(F.greatest("n_words", F.lit(1))))
         fits = fits & F.col(m).between(low - room, high + room)
     return (found.join(bands, F.col("language").eqNullSafe(F.col("__language")), "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))

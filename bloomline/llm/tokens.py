@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
 from .words import Words
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_PIECES = 400_000  # a worker forgets its pieces beyond this many
+MOST_PIECES = 1_000_000  # a worker forgets its pieces beyond this many
 _loaded: dict[tuple[str, int], PieceTokens] = {}
 
 
@@ -45,9 +46,9 @@ class PieceTokens:
             for i in new:
                 self.slots[int(code[i])] = len(self.slots)
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, np.fromiter((x for f in found for x in f), np.int32, sizes.sum())])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())])
             self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(sizes)])
-        slot = np.fromiter((self.slots[c] for c in code.tolist()), np.int64, len(code))[place]
+        slot = np.fromiter(map(self.slots.__getitem__, code.tolist()), np.int64, len(code))[place]
         begin, size = self.start[slot], self.start[slot + 1] - self.start[slot]
         offset = np.cumsum(size) - size
         return self.ids[np.repeat(begin - offset, size) + np.arange(size.sum())], size

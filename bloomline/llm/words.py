@@ -11,6 +11,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_BARE = _LOWER.copy()  # also without punctuation and symbols
+_BARE[list(b".,;:!?'\"()#*$%&|<>")] = 0x20
 _SEGMENT = 1 << 20
 _STEP = 0x9E3779B97F4A7C15 | 1
 
@@ -34,11 +36,12 @@ def _powers(base: int, n: int) -> np.ndarray:
 class Words:
     """The words ``[^\\x20\\x09-\\x0D]+`` of every text (null counts as empty).
 
+    ``lower`` folds A-Z; ``bare`` does too and takes punctuation and symbols for space.
     ``starts``/``ends`` are byte positions in ``raw``; document d has the
     words ``bounds[d]:bounds[d + 1]``; ``doc`` names each word's document.
     """
 
-    def __init__(self, texts, lower: bool = False):
+    def __init__(self, texts, lower: bool = False, bare: bool = False):
         if isinstance(texts, pa.ChunkedArray):
             texts = texts.combine_chunks()
         kind = pa.large_binary()
@@ -48,7 +51,7 @@ class Words:
         offsets = np.frombuffer(texts.buffers()[1], np.int64, self.n_docs + 1, texts.offset * 8) if self.n_docs \
             else np.zeros(1, np.int64)
         raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: offsets[-1]]
-        self.offsets, self.raw = offsets, _LOWER[raw] if lower else raw
+        self.offsets, self.raw = offsets, _BARE[raw] if bare else _LOWER[raw] if lower else raw
         inside = ~_SPACE[self.raw]
         edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         if len(inside) and inside[0]:
