@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..schema import MISSING_MARKERS
 
 # Optional sign, digits, optional point with digits, optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def trimmed(text: Column) -> Column:
@@ -30,7 +30,7 @@ def is_bad_number(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """Double value of a decimal text; NULL when missing or malformed."""
     t = trimmed(text)
-    return F.when(t.rlike(DECIMAL_TEXT), t.cast("double")).otherwise(F.lit(None).cast("double"))
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double")).otherwise(F.lit(None).cast("double"))
 
 
 def missing_to_null(text: Column) -> Column:

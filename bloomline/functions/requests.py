@@ -27,8 +27,13 @@ def _as_object(v: Column) -> Column:
 
 
 def parse_payload(payload: Column) -> Column:
-    """The payload as VARIANT; NULL for NULL or malformed JSON."""
-    return F.try_parse_json(payload)
+    """The payload as VARIANT; NULL for NULL, malformed JSON or text after the JSON value.
+
+    The parser stops after the first value, so the payload is read as the
+    only element of a list.
+    """
+    wrapped = _as_array(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))))
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
 
 
 def instance_list(v: Column) -> Column:

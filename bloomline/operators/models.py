@@ -21,8 +21,6 @@ from .sizing import broadcast_if_small
 KEY = ["model", "version"]
 POSITION = ["layer", "out_idx", "in_idx"]
 
-# Upper bound on the number of parameter rows fetched to build expressions.
-MAX_FETCHED_VERSIONS = 512
 
 
 def in_shape(shapes=LAYER_SHAPES) -> Column:
@@ -130,18 +128,13 @@ def fetch_network(weights: DataFrame, model: str, version: int) -> Network:
 def fetch_networks(weights: DataFrame, versions: DataFrame | None = None) -> list[Network]:
     """Parameters of every loadable version (optionally only those in ``versions``).
 
-    The number of versions is bounded by MAX_FETCHED_VERSIONS; the rows
-    fetched are at most that many times the parameter count.
+    A version is a few hundred numbers whatever the data size.
     """
     good = loadable_weights(weights)
     if versions is not None:
         good = good.join(broadcast_if_small(versions.select(*KEY).distinct()), KEY, "left_semi")
-    limit = MAX_FETCHED_VERSIONS * PARAMETER_COUNT
-    rows = good.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {MAX_FETCHED_VERSIONS} model versions requested at once")
     grouped: dict = {}
-    for r in rows:
+    for r in good.toLocalIterator():
         grouped.setdefault((r.model, int(r.version)), {})[(r.layer, r.out_idx, r.in_idx)] = r.value
     return [Network(m, v, p) for (m, v), p in sorted(grouped.items())]
 
@@ -165,8 +158,8 @@ def save_weights(weights: DataFrame, path: str) -> None:
 
 def read_weights(spark, path: str) -> DataFrame:
     """Read a weights store written by :func:`save_weights`."""
-    return spark.read.parquet(path).select(
-        "model", F.col("version").cast("bigint").alias("version"), *POSITION, "value")
+    schema = "model string, version bigint, layer int, out_idx int, in_idx int, value double"
+    return spark.read.schema(schema).parquet(path).select("model", "version", *POSITION, "value")
 
 
 def layer_change(weights: DataFrame) -> DataFrame:

@@ -173,7 +173,16 @@ def distinct_rows_estimate(df: DataFrame, columns: Sequence[str] = DATA_COLUMNS,
 
 def stratified_sample(processed: DataFrame, fractions: dict | None = None, seed: int = 0,
                       target: str = TARGET) -> DataFrame:
-    """Keep each row independently with its class's probability (reproducible by seed)."""
+    """Keep each row independently with its class's probability.
+
+    The draw is a hash of the seed, the row's values and its number among
+    equal rows, so it does not depend on how the rows are partitioned.
+    """
     fractions = fractions or {0: 0.01, 1: 0.01, 2: 0.01}
     rows = processed.where(col(target).isin(*fractions.keys()))
-    return rows.sampleBy(target, {int(k): float(v) for k, v in fractions.items()}, seed)
+    names = [f"`{c}`" for c in rows.columns]
+    copies = (rows.groupBy(*names).agg(F.count(F.lit(1)).alias("__n"))
+              .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n")))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *names, "__copy"), F.lit(1 << 40)) / float(1 << 40)
+    chance = F.coalesce(*[F.when(col(target) == int(k), F.lit(float(v))) for k, v in fractions.items()])
+    return copies.where(draw < chance).select(*names)

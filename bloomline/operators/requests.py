@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from ..functions.calendar import utc_day, utc_month
 from ..functions.network import Network, argmax, decode, with_logits
 from ..functions.requests import (checked_requests, instance_features, instance_list, instance_source,
@@ -156,7 +157,7 @@ def lateness(requests: DataFrame, order: str = "request_id", time_col: str = "re
     spark = requests.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     t = F.unix_micros(F.col(time_col))
-    blocks = requests.repartitionByRange(n, order).withColumn("__block", F.spark_partition_id())
+    blocks = cut_lineage(requests.repartitionByRange(n, order).withColumn("__block", F.spark_partition_id()))
     block_max = blocks.groupBy("__block").agg(F.max(t).alias("__bmax"))
     wb = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("__block", F.max("__bmax").over(wb).alias("__before"))

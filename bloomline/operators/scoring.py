@@ -10,6 +10,7 @@ Metrics are partial-then-final aggregations over the scored rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ def add_logits(df: DataFrame, net: Network, inputs: Sequence[str] = MEASUREMENTS
     return with_logits(df, [col(c) for c in inputs], [net], name)
 
 
+# Networks whose parameters go into one plan together.
+VERSIONS_PER_PASS = 256
+
+
 def add_class(df: DataFrame, logits: str = "logits", name: str = "class") -> DataFrame:
     """Append the index of the largest logit."""
     return df.withColumn(name, argmax(F.col(logits)))
@@ -48,7 +53,12 @@ def score_versions(df: DataFrame, nets: Sequence[Network], inputs: Sequence[str]
     Rows are paired with the versions by an ``explode`` of a constant array
     (its length is the number of versions, bounded by the weights table);
     one network expression indexed by the version then scores every pair.
+    More than ``VERSIONS_PER_PASS`` networks take several passes.
     """
+    if len(nets) > VERSIONS_PER_PASS:
+        parts = [score_versions(df, nets[i : i + VERSIONS_PER_PASS], inputs, keep)
+                 for i in range(0, len(nets), VERSIONS_PER_PASS)]
+        return reduce(DataFrame.unionAll, parts)
     keep = list(df.columns) if keep is None else list(keep)
     carry = keep + [c for c in inputs if c not in keep]
     if not nets:

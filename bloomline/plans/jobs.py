@@ -20,7 +20,6 @@ from ..operators import training as tr
 from ..operators.sampling import assign_batches as batches, shard_rows as shards
 from ..schema import DATA_COLUMNS, DEFAULT_MODEL, DEFAULT_VERSION, LABEL_NAMES, MEASUREMENTS, TARGET
 from ..sources import csv as csv_source
-from ..operators.sizing import broadcast_if_small
 from ..sources import jdbc, parquet
 from ..session import cut_lineage, path_exists
 from ..tables import read_table
@@ -38,13 +37,15 @@ def collection_job(spark: SparkSession, features: DataFrame, targets: DataFrame,
     """Join feature and label frames, stamp one ingest time, replace the staging table.
 
     At most ``connections`` tasks write to the database at once, whatever
-    the cluster size. Returns the staging table as read back.
+    the cluster size. Measurements are stored as their exact text (empty for NULL), since
+    many databases cannot hold NaN, and cast back in the returned staging table.
     """
     labelled = prepare.attach_labels(features, targets).select(*DATA_COLUMNS)
-    stamp = at if at is not None else datetime.now(timezone.utc).replace(tzinfo=None)
-    staged = prepare.stamp_ingest_time(labelled, stamp)
-    jdbc.sink_jdbc(staged, url, table, num_partitions=connections)
-    return jdbc.scan_jdbc(spark, url, table)
+    staged = prepare.stamp_ingest_time(labelled, at if at is not None else datetime.now(timezone.utc))
+    as_text = staged.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in MEASUREMENTS})
+    jdbc.sink_jdbc(as_text, url, table, num_partitions=connections,
+                   createTableColumnTypes=", ".join(f"{c} VARCHAR(40)" for c in MEASUREMENTS))
+    return jdbc.scan_jdbc(spark, url, table).withColumns({c: F.col(c).try_cast("double") for c in MEASUREMENTS})
 
 
 def collect_from_tables(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
@@ -109,14 +110,14 @@ def save_model(net_rows: DataFrame, store: str) -> DataFrame:
 
 def register_version(spark: SparkSession, catalog: str, model: str, version: int,
                      settings: tr.TrainSettings, labels=LABEL_NAMES,
-                     features=MEASUREMENTS) -> DataFrame:
-    """Add a (model, version) entry with feature names, labels and settings to a catalog store."""
+                     features=MEASUREMENTS, heldout_accuracy: float | None = None) -> DataFrame:
+    """Add a (model, version) entry with feature names, labels, settings and held-out accuracy to a catalog store."""
     row = spark.createDataFrame(
-        [(model, int(version), list(features), list(labels), datetime.now(timezone.utc).replace(tzinfo=None),
+        [(model, int(version), list(features), list(labels), datetime.now(timezone.utc),
           float(settings.learning_rate), int(settings.steps if settings.batch_size is None else settings.epochs),
-          int(settings.batch_size or 0))],
+          int(settings.batch_size or 0), heldout_accuracy)],
         "model string, version bigint, feature_names array<string>, labels array<string>, "
-        "created_at timestamp, learning_rate double, epochs int, batch_size int")
+        "created_at timestamp, learning_rate double, epochs int, batch_size int, heldout_accuracy double")
     (row.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("model", "version").parquet(catalog))
     return spark.read.parquet(catalog)
@@ -223,11 +224,13 @@ def training_job(spark: SparkSession, lake: str, weights_df: DataFrame, catalog:
     lake_rows = parquet.scan_parquet_dir(spark, lake).select(*DATA_COLUMNS)
     training = prepare.training_rows(lake_rows)
     fit, held = split_heldout(training)
+    if path_exists(spark, store):
+        weights_df = weights_df.select("model", "version").unionByName(models.read_weights(spark, store).select("model", "version"))
     version = next_version(weights_df, catalog, model)
     net = tr.train(fit, settings, model=model, version=version)
     stored = save_model(models.network_rows(spark, net), store)
-    register_version(spark, catalog_store, model, version, settings)
     accuracy = heldout_accuracy(held, net)
+    register_version(spark, catalog_store, model, version, settings, heldout_accuracy=accuracy)
     return stored.where((F.col("model") == model) & (F.col("version") == version)), accuracy
 
 
@@ -263,7 +266,7 @@ def record_model_metrics(spark: SparkSession, processed: DataFrame, weights_df:
              F.try_divide(F.col("correct").cast("double"), F.col("total")).alias("accuracy"), "loss")
     (out.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("model", "version").parquet(metrics_store))
-    stored = spark.read.parquet(metrics_store)
+    stored = spark.read.schema(out.schema).parquet(metrics_store)
     return stored.where((F.col("model") == model) & (F.col("version") == version)).select(
         "model", F.col("version").cast("bigint"), "correct", "total", "accuracy", "loss")
 
@@ -306,20 +309,23 @@ def validation_gate(spark: SparkSession, root: str, model: str = DEFAULT_MODEL,
         F.col("accuracy").alias("current_accuracy"))
     cand = spark.createDataFrame([(model, int(version))], "model string, version bigint").join(
         acc, ["model", "version"], "left")
-    result = gate(cand, cur, min_accuracy, max_drop)
+    result = cut_lineage(gate(cand, cur, min_accuracy, max_drop))
     path = gate_store or os.path.join(workspace(spark, "gate"), "validation_gate")
     result.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return result
 
 
 def promote_model(spark: SparkSession, root: str, min_accuracy: float = 0.90, max_drop: float = 0.01,
                   promotions_store: str | None = None) -> DataFrame:
     """Per model: the highest valid candidate above the current version, else the current one.
 
-    A promotion row is appended for every promoted model.
+    A promotion row is appended for every promoted model. With a
+    ``promotions_store`` the history is kept there: the first run copies the
+    stored one, later runs read and extend it.
     """
     w = weights(spark, root)
-    promotions = read_table(spark, root, "model_promotions")
+    path = promotions_store or os.path.join(workspace(spark, "promotions"), "model_promotions")
+    promotions = _kept(read_table(spark, root, "model_promotions"), path)
     processed = processed_rows(spark, root)
     current = models.current_versions(promotions)
     loadable = models.loadable_versions(w)
@@ -331,11 +337,9 @@ def promote_model(spark: SparkSession, root: str, min_accuracy: float = 0.90, ma
         F.col("accuracy").alias("current_accuracy"))
     gated = gate(cands.join(acc, ["model", "version"], "left"), cur, min_accuracy, max_drop)
     best = gated.where(F.col("status") == "valid").groupBy("model").agg(F.max("version").alias("best"))
-    out = (current.join(best, "model", "left")
-           .select("model", F.coalesce("best", "version").alias("version"),
-                   (F.col("best").isNotNull() & (F.col("best") != F.col("version"))).alias("promoted")))
-    path = promotions_store or os.path.join(workspace(spark, "promotions"), "model_promotions")
-    promotions.write.mode("overwrite").parquet(path)
+    out = cut_lineage(current.join(best, "model", "left")
+                      .select("model", F.coalesce("best", "version").alias("version"),
+                              (F.col("best").isNotNull() & (F.col("best") != F.col("version"))).alias("promoted")))
     new_rows = out.where("promoted").select("model", "version", F.current_timestamp().alias("promoted_at"),
                                             F.lit("promote").alias("action"))
     new_rows.select(*promotions.columns).write.mode("append").parquet(path)
@@ -362,55 +366,20 @@ def score_table(spark: SparkSession, root: str, model: str = DEFAULT_MODEL,
 # ------------------------------------------------------------ incremental processing and retraining
 
 
-def incremental_processing_job(spark: SparkSession, staging: DataFrame, lake: str,
-                               ledger: str | None = None) -> DataFrame:
-    """Append to the lake the processed rows of staging data not processed yet.
-
-    A ledger beside the lake records the ingest runs (timestamps) already
-    processed and the processed rows whose timestamp was NULL. New work is
-    then the staging rows of runs missing from the ledger (an anti-join on
-    the small run table, so the lake itself is not re-read) plus the
-    multiset difference of NULL-stamped rows against the ledger. A lake
-    without a ledger is reconciled once by multiset difference against
-    its content (NULL equals NULL, NaN equals NaN).
+def incremental_processing_job(spark: SparkSession, staging: DataFrame, lake: str) -> DataFrame:
+    """Append to the lake the processed rows of staging data that it does not hold yet.
 
-    Each append goes to a folder named after the work it holds and is
-    written in overwrite mode, so a rerun after a crash between the append
-    and the ledger update rewrites the same rows instead of adding them
-    twice. Returns the appended rows.
+    New rows are the multiset difference between all processed staging rows
+    and the lake (NULL equals NULL, NaN equals NaN), so late rows of a known
+    run are found, a rerun adds nothing, and a run stopped at any point is
+    completed by the next. Equal rows are counted before they are shuffled.
+    Returns the appended rows.
     """
-    ledger = ledger or lake.rstrip("/") + "_ledger"
-    runs_path, nulls_path = f"{ledger}/runs", f"{ledger}/null_rows"
-    ts = F.col("timestamp")
-    if path_exists(spark, runs_path):
-        done = spark.read.parquet(runs_path)
-        stamped = staging.where(ts.isNotNull()).join(broadcast_if_small(done), "timestamp", "left_anti")
-        unstamped = prepare.clean_staging(staging.where(ts.isNull())).select(*DATA_COLUMNS)
-        if path_exists(spark, nulls_path):
-            unstamped = prepare.detect_new_rows(unstamped, spark.read.parquet(nulls_path))
-        pending_runs = stamped.select("timestamp").distinct()
-        new = prepare.clean_staging(stamped).select(*DATA_COLUMNS).unionByName(
-            unstamped.select(*DATA_COLUMNS))
-        new_nulls = unstamped
-    else:
-        processed = prepare.clean_staging(staging).select(*DATA_COLUMNS)
-        if path_exists(spark, lake):
-            held = parquet.scan_parquet_dir(spark, lake).select(*DATA_COLUMNS)
-            new = prepare.detect_new_rows(processed, held)
-        else:
-            new = processed
-        pending_runs = staging.where(ts.isNotNull()).select("timestamp").distinct()
-        new_nulls = prepare.clean_staging(staging.where(ts.isNull())).select(*DATA_COLUMNS)
+    new = prepare.clean_staging(staging).select(*DATA_COLUMNS)
+    if path_exists(spark, lake):
+        new = prepare.detect_new_rows(new, parquet.scan_parquet_dir(spark, lake))
     new = cut_lineage(new)
-    pending_runs = cut_lineage(pending_runs)
-    new_nulls = cut_lineage(new_nulls)
-    tag = (pending_runs.agg(F.sha2(F.concat_ws(",", F.array_sort(F.collect_list(ts.cast("string")))), 256))
-           .collect()[0][0])
-    n_null = new_nulls.count()
-    batch = f"append-{tag[:16]}-{n_null}"
-    new.write.mode("overwrite").parquet(f"{lake.rstrip('/')}/{batch}")
-    pending_runs.write.mode("append").parquet(runs_path)
-    new_nulls.write.mode("append").parquet(nulls_path)
+    new.write.mode("append").parquet(lake)
     return new
 
 
@@ -423,6 +392,14 @@ def retrain_job(spark: SparkSession, root: str, min_accuracy: float = 0.90, max_
                    workspace(spark, "retrain"), min_accuracy, max_drop, model, settings)
 
 
+def _kept(first: DataFrame, path: str, partitions: tuple[str, ...] = ()) -> DataFrame:
+    """The table kept at ``path``, started from ``first`` when there is none yet."""
+    spark = first.sparkSession
+    if not path_exists(spark, path):
+        first.write.partitionBy(*partitions).parquet(path)
+    return spark.read.schema(first.schema).parquet(path).select(*first.columns)
+
+
 def retrain(spark: SparkSession, features: DataFrame, targets: DataFrame, staging: DataFrame,
             weights_df: DataFrame, catalog: DataFrame, promotions: DataFrame, space: str,
             min_accuracy: float = 0.90, max_drop: float = 0.01, model: str = DEFAULT_MODEL,
@@ -432,7 +409,17 @@ def retrain(spark: SparkSession, features: DataFrame, targets: DataFrame, stagin
     detect new rows -> stage them -> process into the lake -> train ->
     store -> validate -> record metrics -> gate -> promote. Ends early
     (promoted false, version NULL) when nothing is new.
+
+    The tables staging, lake, weights, catalog, metrics and promotions are
+    kept in the folder ``space``. The first run starts them from the given
+    frames; give the same folder each day, and every run reads and appends to
+    what the one before it left.
     """
+    place = lambda name: os.path.join(space, name)
+    staging = _kept(staging, place("staging"))
+    weights_df = _kept(weights_df, place("weights"), ("model", "version"))
+    catalog = _kept(catalog, place("catalog"), ("model", "version"))
+    promotions = _kept(promotions, place("promotions"))
     source = prepare.attach_labels(features, targets).select(*DATA_COLUMNS)
     new = cut_lineage(prepare.detect_new_rows(source, staging))
     n_new = new.count()
@@ -440,19 +427,14 @@ def retrain(spark: SparkSession, features: DataFrame, targets: DataFrame, stagin
               "current_version bigint, current_accuracy double, status string, promoted boolean")
     if n_new == 0:
         return spark.createDataFrame([(0, model, None, None, None, None, None, "nothing_new", False)], schema)
-    stamped = prepare.stamp_ingest_time(new)
-    staged_path = os.path.join(space, "staging")
-    staging.unionByName(stamped).write.mode("overwrite").parquet(staged_path)
-    lake = os.path.join(space, "lake")
-    incremental_processing_job(spark, spark.read.parquet(staged_path), lake)
-    w = weights_df
-    stored, held_acc = training_job(spark, lake, w, catalog, os.path.join(space, "weights"),
-                                    os.path.join(space, "catalog"), model, settings)
+    prepare.stamp_ingest_time(new).select(*staging.columns).write.mode("append").parquet(place("staging"))
+    lake = place("lake")
+    incremental_processing_job(spark, spark.read.parquet(place("staging")), lake)
+    stored, held_acc = training_job(spark, lake, weights_df, catalog, place("weights"), place("catalog"), model, settings)
     version = int(stored.select("version").first()[0])
-    all_weights = w.unionByName(stored)
+    all_weights = models.read_weights(spark, place("weights"))
     processed = parquet.scan_parquet_dir(spark, lake).select(*DATA_COLUMNS)
-    metrics = record_model_metrics(spark, processed, all_weights, os.path.join(space, "metrics"), model, version)
-    m = metrics.first()
+    m = record_model_metrics(spark, processed, all_weights, place("metrics"), model, version).first()
     current = models.current_versions(promotions).where(F.col("model") == model)
     acc = version_accuracy(processed, all_weights, current)
     cur = current.join(acc, ["model", "version"], "left").first()
@@ -464,10 +446,8 @@ def retrain(spark: SparkSession, features: DataFrame, targets: DataFrame, stagin
         status = "alert"
     promoted = status == "valid"
     if promoted:
-        path = os.path.join(space, "promotions")
-        promotions.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(model, version, "promote")], "model string, version bigint, action string") \
-            .select("model", "version", F.current_timestamp().alias("promoted_at"), "action") \
-            .select(*promotions.columns).write.mode("append").parquet(path)
+        (spark.createDataFrame([(model, version, "promote")], "model string, version bigint, action string")
+         .withColumn("promoted_at", F.current_timestamp()).select(*promotions.columns)
+         .write.mode("append").parquet(place("promotions")))
     return spark.createDataFrame(
         [(n_new, model, version, held_acc, m["accuracy"], cur_version, cur_acc, status, promoted)], schema)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import models, scoring
-from ..schema import DATA_COLUMNS, DEFAULT_MODEL, DEFAULT_VERSION
+from ..operators.sizing import spread
+from ..schema import DATA_COLUMNS, DEFAULT_MODEL, DEFAULT_VERSION, LABEL_NAMES
 from ..tables import read_table
 from .common import processed_rows, weights
 
@@ -80,12 +81,14 @@ def validation_job(spark: SparkSession, root: str, model: str = DEFAULT_MODEL,
 
 def _all_versions(spark: SparkSession, root: str) -> DataFrame:
     nets = models.fetch_networks(weights(spark, root))
-    return scoring.score_versions(processed_rows(spark, root), nets, keep=list(DATA_COLUMNS))
+    return scoring.score_versions(spread(processed_rows(spark, root)), nets, keep=list(DATA_COLUMNS))
 
 
 def accuracy_by_version(spark: SparkSession, root: str) -> DataFrame:
-    """Accuracy of every loadable version, in one pass over the rows."""
-    return scoring.accuracy(_all_versions(spark, root), by=["model", "version"])
+    """Accuracy of every loadable version, in one pass over the rows (NULL when there are none)."""
+    found = scoring.accuracy(_all_versions(spark, root), by=["model", "version"])
+    every = models.loadable_versions(weights(spark, root))
+    return every.join(found, ["model", "version"], "left").fillna(0, ["correct", "total"])
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +99,10 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def class_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Precision, recall and F1 per class for every loadable version."""
-    return scoring.per_class_metrics(_all_versions(spark, root), by=["model", "version"])
+    found = scoring.per_class_metrics(_all_versions(spark, root), by=["model", "version"])
+    labels = F.explode(F.array(*[F.lit(x) for x in LABEL_NAMES])).alias("label")
+    every = models.loadable_versions(weights(spark, root)).select("model", "version", labels)
+    return every.join(found, ["model", "version", "label"], "left")
 
 
 def low_margin_predictions(spark: SparkSession, root: str, model: str = DEFAULT_MODEL,
