@@ -44,6 +44,9 @@ def test_matches_all_pairs(spark):
     df = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, set_id int").repartition(6)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(df).collect()}
     assert got == brute(rows)
+    for group_bytes in (3000, 20_000):  # so small that groups are split over tasks
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(df, group_bytes=group_bytes).collect()}
+        assert got == brute(rows)
 
 
 def test_empty_and_repeated_rows(spark):
