@@ -2,6 +2,8 @@
 
     python -m bloomline report NAME --tables DIR --out PATH
     python -m bloomline process --url URL --table TABLE --lake PATH [--partitions 4]
+                                [--user NAME --password-env VARIABLE --driver CLASS]
+                                [--bounds COLUMN LOWER UPPER PARTS]
     python -m bloomline csv-to-lake --csv PATH --lake PATH
     python -m bloomline train --tables DIR --lake PATH --store PATH --catalog PATH [--model NAME]
     python -m bloomline retrain --tables DIR
@@ -15,6 +17,7 @@ with plain ``python`` it starts a local session.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from .plans import jobs, model_reports, request_reports, table_reports
@@ -45,8 +48,13 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--table", required=True)
     p.add_argument("--lake", required=True)
     p.add_argument("--partitions", type=int, default=4)
+    p.add_argument("--user")
+    p.add_argument("--password-env", metavar="NAME", help="environment variable that holds the password")
+    p.add_argument("--driver", help="class of the JDBC driver")
+    p.add_argument("--bounds", nargs=4, metavar=("COLUMN", "LOWER", "UPPER", "PARTS"),
+                   help="read the table in PARTS ranges of COLUMN at once")
 
-    c = sub.add_parser("csv-to-lake", help="hand-kept CSV export to label-encoded lake Parquet")
+    c =sub.add_parser("csv-to-lake", help="hand-kept CSV export to label-encoded lake Parquet")
     c.add_argument("--csv", required=True)
     c.add_argument("--lake", required=True)
 
@@ -75,7 +83,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         _report(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
     elif args.command == "process":
-        jobs.processing_job(spark, args.url, args.table, args.lake, args.partitions)
+        login = {"user": args.user, "driver": args.driver,
+                 "password": os.environ[args.password_env] if args.password_env else None}
+        jobs.processing_job(spark, args.url, args.table, args.lake, args.partitions, args.bounds,
+                            **{k: v for k, v in login.items() if v is not None})
     elif args.command == "csv-to-lake":
         jobs.csv_to_lake_job(spark, args.csv, args.lake)
     elif args.command == "train":

@@ -64,27 +64,10 @@ def arrival_positions(df: DataFrame, name: str = "pos") -> DataFrame:
             .drop("__mid", "__part", "__idx", "__off"))
 
 
-def partition_keys(spark, n: int) -> list[int]:
-    """For each p in 0..n-1 an integer whose hash partition among n is p.
-
-    Spark places a row with key k in partition pmod(hash(k), n); choosing
-    these keys lets a computed partition number drive ``repartition``.
-    """
-    found = (spark.range(0, 64 * n).select("id", F.pmod(F.hash("id"), F.lit(n)).alias("p"))
-             .groupBy("p").agg(F.min("id").alias("id")).collect())
-    keys = {r.p: r.id for r in found}
-    if len(keys) < n:
-        raise RuntimeError("could not find a key for every partition")
-    return [keys[p] for p in range(n)]
-
-
 def exact_partitions(df: DataFrame, n: int) -> DataFrame:
     """Spread rows over ``n`` partitions whose sizes differ by at most one."""
-    keys = partition_keys(df.sparkSession, n)
     numbered = arrival_positions(df, "__pos")
-    key = F.element_at(F.array(*[F.lit(k).cast("bigint") for k in keys]),
-                       (F.pmod(F.col("__pos"), F.lit(n)) + 1).cast("int"))
-    return numbered.repartition(n, key).drop("__pos")
+    return numbered.repartitionById(n, F.pmod(F.col("__pos"), F.lit(n)).cast("int")).drop("__pos")
 
 
 def running_total(df: DataFrame, order: Sequence[Column], weight: str, name: str = "running",

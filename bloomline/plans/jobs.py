@@ -64,7 +64,7 @@ def stage_rows(spark: SparkSession, root: str, url: str | None = None,
 
 
 def processing_job(spark: SparkSession, url: str, table: str, lake: str, partitions: int = 4,
-                   bounds: tuple | None = None, types: dict | None = None) -> DataFrame:
+                   bounds: tuple | None = None, types: dict | None = None, **options) -> DataFrame:
     """Staging table to clean lake Parquet in ``partitions`` even parts; returns the lake.
 
     The default of 4 parts suits small tables; for large ones choose about
@@ -73,13 +73,10 @@ def processing_job(spark: SparkSession, url: str, table: str, lake: str, partiti
     ``bounds`` = (column, lower, upper, parts) reads the table in parallel.
     ``types`` casts columns a database keeps in another type, e.g. doubles
     stored as text where the database cannot hold NaN; text that is not a
-    number (such as an empty field) becomes NULL.
+    number (such as an empty field) becomes NULL. ``options`` go to the
+    database connection (user, password, driver).
     """
-    if bounds:
-        column, lower, upper, parts = bounds
-        raw = jdbc.scan_jdbc(spark, url, table, column, lower, upper, parts)
-    else:
-        raw = jdbc.scan_jdbc(spark, url, table)
+    raw = jdbc.scan_jdbc(spark, url, table, *(bounds or ()), **options)
     if types:
         raw = raw.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in raw.columns])
     parquet.sink_parquet(prepare.clean_staging(raw), lake, partitions)

@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from bloomline.__main__ import main
 from bloomline.functions.numbers import parse_decimal
 from bloomline.functions.requests import parse_payload
 from bloomline.operators import models, scoring
@@ -101,6 +102,16 @@ def test_collection_keeps_values_and_instant(spark):
     assert {r[0] for r in got.select(F.unix_seconds("timestamp")).collect()} == {int(DAY.timestamp())}
 
 
+def test_process_command_logs_in_and_reads_in_ranges(spark, tmp_path, monkeypatch):
+    url, lake = jdbc.embedded_url(f"process_{uuid.uuid4().hex[:8]}"), str(tmp_path / "lake")
+    rows = staging(spark, [(v, DAY) for v in range(10)]).fillna(0.5)
+    jdbc.sink_jdbc(rows, url, "STAGED", user="clerk", password="made-up")  # invented for the test
+    monkeypatch.setenv("STAGING_PASSWORD", "made-up")
+    main(["process", "--url", url, "--table", "STAGED", "--lake", lake, "--user", "clerk", "--password-env", "STAGING_PASSWORD",
+          "--driver", jdbc.EMBEDDED_DRIVER, "--bounds", "target", "0", "3", "2"])
+    assert sorted(r[0] for r in spark.read.parquet(lake).select(MEASUREMENTS[0]).collect()) == list(range(10))
+
+
 def test_edges_of_typed_and_json_text(spark):
     texts = ["5.1", " 5.1 ", "5.1\n", "5.1\u0085", "1e3", "5,1"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_decimal(F.col("t")).alias("v")).collect()
