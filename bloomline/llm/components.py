@@ -13,9 +13,10 @@ def components(links: DataFrame) -> DataFrame:
 
     Links to itself and repeated links are allowed. Each round is a few
     joins on the node, reduced to distinct links and checkpointed; the
-    number of rounds grows with the logarithm of the longest path.
+    number of rounds grows with the logarithm of the longest path. A round
+    reads its links several times, so the given ones are checkpointed too.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    links = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     last = None
     while True:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
