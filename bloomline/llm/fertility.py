@@ -3,7 +3,9 @@
 Clean prose of one language has a narrow range of characters per token,
 hardly needs byte fallback and spreads over many tokens. Junk falls outside:
 symbol runs and shouting shatter into short tokens, copied lines reuse few.
-Each language's band comes from the quartiles of all its documents.
+Each language's band comes from the quartiles of its distinct texts: copies
+and near copies count once, however many there are, and no band is narrower
+than is usual among the languages.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .exchange import saved, slices
 from .tokens import piece_tokens
 from .words import Words, runs
@@ -45,6 +48,16 @@ def repeated_words(words: Words, window: int = 8) -> np.ndarray:
     return np.bincount(words.doc[np.cumsum(depth)[:-1] > 0], minlength=words.n_docs)
 
 
+def sketches(words: Words, window: int = 5) -> pa.Array:
+    """The least fingerprint of each text's runs of ``window`` words, which copies share and most near copies too."""
+    first, codes = words.windows(window)
+    doc = words.doc[first]
+    start, least = runs(doc), np.zeros(words.n_docs, np.uint64)
+    if len(start):
+        least[doc[start]] = np.minimum.reduceat(codes, start)
+    return pa.array(least.view(np.int64))
+
+
 def _measure(block, language, model: bytes) -> pa.RecordBatch:
     words = Words(block.column(1))
     raw, n = words.raw, words.n_docs
@@ -68,10 +81,10 @@ def _measure(block, language, model: bytes) -> pa.RecordBatch:
             own = [x for x in own if x and x.strip()]
             lines[d] = len(own) - len(set(own))
     return pa.RecordBatch.from_arrays(
-        [block.column(0), language, *map(pa.array, (words.counts, chars, _inside(_SYMBOL[raw], words.offsets), lines,
+        [block.column(0), language, sketches(words), *map(pa.array, (words.counts, chars, _inside(_SYMBOL[raw], words.offsets), lines,
                                                     repeated_words(words)))]
         + [pa.array(v, mask=tokens == 0) for v in values.values()],
-        ["id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *values])
+        ["id", "language", "sketch", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *values])
 
 
 def fertility_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", language: str = "lang",
@@ -86,8 +99,10 @@ def fertility_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     maximum), base_failed and kept. base_failed: fewer than 20 words, or over
     30 percent of them in repeated 8-word runs. kept: not base_failed and
     every measure within ``fence`` interquartile ranges of its language's
-    quartiles, a range that widens for short texts. Null or empty texts have no measures and fail; documents
-    without a language form one group.
+    quartiles, a range that widens for short texts. The quartiles are those
+    of distinct texts, near copies counted once, and the range is at least
+    the median one of all languages. Null or empty texts have no measures and
+    fail; documents without a language form one group.
     """
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as f:
@@ -100,18 +115,23 @@ def fertility_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text), F.col(language).cast("string").alias("language"))
     found = saved(rows.mapInArrow(
-        measure, "id long, language string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+        measure, "id long, language string, sketch long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
         "n_repeat_words long, chars_per_token double, byte_share double, entropy double, evenness double"), "fertility")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     found = found.withColumn("base_failed", failed)
-    bands = found.where("NOT base_failed").groupBy(F.col("language").alias("__language")).agg(
-        *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"__{m}") for m in MEASURES])
+    # of each set of copies one, picked by its measures alone so that the order of rows has no say
+    one = F.min(F.struct(F.xxhash64(*MEASURES), *MEASURES)).alias("one")
+    texts = found.where("NOT base_failed").groupBy("language", "sketch").agg(one).select("language", "one.*")
+    bands = cut_lineage(texts.groupBy(F.col("language").alias("__language")).agg(
+        F.count("*").alias("__texts"), *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"__{m}") for m in MEASURES]))
+    width = {m: F.col(f"__{m}")[1] - F.col(f"__{m}")[0] for m in MEASURES}
+    usual = bands.agg(*[F.percentile(width[m], 0.5, F.col("__texts")).alias(f"__usual_{m}") for m in MEASURES])
     fits = F.lit(True)
     for m in MEASURES:
-        low, high = F.col(f"__{m}")[0], F.col(f"__{m}")[1]
         # averages over few words vary more
-        room = fence * F.greatest(high - low, F.lit(0.01)) * (1 + 5 / F.sqrt(F.greatest("n_words", F.lit(1))))
-        fits = fits & F.col(m).between(low - room, high + room)
-    return (found.join(bands, F.col("language").eqNullSafe(F.col("__language")), "left")
+        room = fence * F.greatest(width[m], f"__usual_{m}", F.lit(0.01)) * (1 + 5 / F.sqrt(F.greatest("n_words", F.lit(1))))
+        fits = fits & F.col(m).between(F.col(f"__{m}")[0] - room, F.col(f"__{m}")[1] + room)
+    return (found.join(bands.crossJoin(usual), F.col("language").eqNullSafe(F.col("__language")), "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
-            .drop("language", "__language", *[f"__{m}" for m in MEASURES]).withColumnRenamed("id", doc_id))
+            .drop("language", "sketch", "__language", "__texts", *[f"__{m}" for m in MEASURES], *[f"__usual_{m}" for m in MEASURES])
+            .withColumnRenamed("id", doc_id))

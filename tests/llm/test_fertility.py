@@ -50,5 +50,19 @@ def test_measures_and_verdicts(spark):
     assert got[126].base_failed and not got[126].kept
 
 
+def test_copies_do_not_narrow_the_bands(spark):
+    """Made-up prose in which one text, copied and slightly changed, is most of a language."""
+    rnd = random.Random(5)
+    words = "la rivière était calme quand le soir venait et les gens rentraient chez eux sous des arbres avec leurs chiens".split()
+    prose = [[rnd.choice(words) for _ in range(rnd.randrange(40, 400))] for _ in range(150)]
+    near = [list(prose[0]) for _ in range(200)]
+    for text in near:
+        text[rnd.randrange(len(text))] = rnd.choice(words)
+    texts = [" ".join(t) for t in prose + [prose[0]] * 600 + near]
+    df = spark.createDataFrame([(i, t, "fr") for i, t in enumerate(texts)], "doc_id long, text string, lang string").repartition(4)
+    kept = {r.doc_id for r in fertility_rules(df).where("kept").collect()}
+    assert len(kept & set(range(150))) >= 147
+
+
 def test_empty_table(spark):
     assert fertility_rules(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
