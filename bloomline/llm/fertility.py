@@ -3,6 +3,8 @@
 Clean prose of one language has a narrow range of characters per token,
 hardly needs byte fallback and spreads over many tokens. Junk falls outside:
 symbol runs and shouting shatter into short tokens, copied lines reuse few.
+Long texts repeat more tokens than short ones, so evenness is compared with
+what is usual at a text's length.
 Each language's band comes from the quartiles of its distinct texts: copies
 and near copies count once, however many there are, and no band is narrower
 than is usual among the languages.
@@ -14,7 +16,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -22,7 +24,7 @@ from .exchange import saved, slices
 from .tokens import piece_tokens
 from .words import Words, runs
 
-MEASURES = ("chars_per_token", "byte_share", "evenness")
+MEASURES = {"chars_per_token": 0.01, "byte_share": 0.01, "relative_evenness": 0.0125}  # with the least range that says anything
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _BYTE_IDS = 3, 259  # the byte pieces, after unknown, start and end
@@ -87,8 +89,30 @@ def _measure(block, language, model: bytes) -> pa.RecordBatch:
         ["id", "language", "sketch", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *values])
 
 
+def usual_evenness(texts: DataFrame) -> Column:
+    """The evenness usual at a row's n_words: medians of ``texts`` by half octaves of length, joined by straight lines."""
+    octaves = 2 * F.log2(F.greatest("n_words", F.lit(1)))
+    medians = texts.groupBy(F.floor(octaves).alias("step")).agg(
+        *[F.percentile_approx(c, 0.5, 1000) for c in ("n_words", "evenness")]).orderBy("step").collect()
+    if not medians:
+        return F.lit(0.0)
+    first, steps = medians[0][0], np.arange(medians[0][0], medians[-1][0] + 2)
+    curve = F.array(*[F.lit(float(x)) for x in line_through(2 * np.log2([m[1] for m in medians]), np.array([m[2] for m in medians]), steps)])
+    low = F.least(F.greatest(F.floor(octaves) - first, F.lit(0)), F.lit(len(steps) - 2)).cast("int")
+    return curve[low] + (curve[low + 1] - curve[low]) * (octaves - first - low)
+
+
+def line_through(x: np.ndarray, y: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Straight lines between the points, carried on beyond the first and last."""
+    out = np.interp(at, x, y)
+    if len(x) > 1:
+        slope = np.diff(y) / np.maximum(np.diff(x), 1)  # two points close together give no steep line
+        out += slope[0] * np.minimum(at - x[0], 0) + slope[-1] * np.maximum(at - x[-1], 0)
+    return out
+
+
 def fertility_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", language: str = "lang",
-                    model: str | None = None, fence: float = 3.0) -> DataFrame:
+                    model: str | None = None, fence: float = 2.0) -> DataFrame:
     """Measures and verdict for every document.
 
     ``model`` is the path of a sentence-piece vocabulary with byte fallback
@@ -98,7 +122,8 @@ def fertility_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     byte_share, entropy (bits per token), evenness (entropy over its
     maximum), base_failed and kept. base_failed: fewer than 20 words, or over
     30 percent of them in repeated 8-word runs. kept: not base_failed and
-    every measure within ``fence`` interquartile ranges of its language's
+    chars_per_token, byte_share and evenness, less the evenness usual at that
+    length, each within ``fence`` interquartile ranges of its language's
     quartiles, a range that widens for short texts. The quartiles are those
     of distinct texts, near copies counted once, and the range is at least
     the median one of all languages. Null or empty texts have no measures and
@@ -120,18 +145,21 @@ def fertility_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     found = found.withColumn("base_failed", failed)
     # of each set of copies one, picked by its measures alone so that the order of rows has no say
-    one = F.min(F.struct(F.xxhash64(*MEASURES), *MEASURES)).alias("one")
-    texts = found.where("NOT base_failed").groupBy("language", "sketch").agg(one).select("language", "one.*")
+    own = ["n_words", "chars_per_token", "byte_share", "evenness"]
+    one = F.min(F.struct(F.xxhash64(*own), *own)).alias("one")
+    texts = cut_lineage(found.where("NOT base_failed").groupBy("language", "sketch").agg(one).select("language", "one.*"))
+    relative = F.col("evenness") - usual_evenness(texts)
+    texts, found = (df.withColumn("relative_evenness", relative) for df in (texts, found))
     bands = cut_lineage(texts.groupBy(F.col("language").alias("__language")).agg(
         F.count("*").alias("__texts"), *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"__{m}") for m in MEASURES]))
     width = {m: F.col(f"__{m}")[1] - F.col(f"__{m}")[0] for m in MEASURES}
     usual = bands.agg(*[F.percentile(width[m], 0.5, F.col("__texts")).alias(f"__usual_{m}") for m in MEASURES])
     fits = F.lit(True)
-    for m in MEASURES:
+    for m, least in MEASURES.items():
         # averages over few words vary more
-        room = fence * F.greatest(width[m], f"__usual_{m}", F.lit(0.01)) * (1 + 5 / F.sqrt(F.greatest("n_words", F.lit(1))))
+        room = fence * F.greatest(width[m], f"__usual_{m}", F.lit(least)) * (1 + 5 / F.sqrt(F.greatest("n_words", F.lit(1))))
         fits = fits & F.col(m).between(F.col(f"__{m}")[0] - room, F.col(f"__{m}")[1] + room)
     return (found.join(bands.crossJoin(usual), F.col("language").eqNullSafe(F.col("__language")), "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
-            .drop("language", "sketch", "__language", "__texts", *[f"__{m}" for m in MEASURES], *[f"__usual_{m}" for m in MEASURES])
+            .drop("language", "sketch", "relative_evenness", "__language", "__texts", *[f"__{m}" for m in MEASURES], *[f"__usual_{m}" for m in MEASURES])
             .withColumnRenamed("id", doc_id))

@@ -64,5 +64,26 @@ def test_copies_do_not_narrow_the_bands(spark):
     assert len(kept & set(range(150))) >= 147
 
 
+def test_symbol_ridden_text_of_each_language(spark):
+    """Made-up prose of real words, and the same with symbols after every word or line breaks drawn as bars."""
+    rnd = random.Random(6)
+    words = {
+        "en": "the river bank was quiet when evening came and people walked home along water under trees with their dogs",
+        "fr": "la rivière était calme quand le soir venait et les gens rentraient chez eux sous des arbres avec leurs chiens",
+        "es": "el río estaba tranquilo cuando llegaba la tarde y la gente volvía a casa bajo los árboles con sus perros",
+        "de": "der Fluss war ruhig als der Abend kam und die Leute gingen unter den Bäumen mit ihren Hunden nach Hause"}
+    rows, junk = [], set()
+    for lang, text in words.items():
+        for i in range(110):
+            own = [rnd.choice(text.split()) for _ in range(rnd.randrange(40, 600))]
+            if i >= 100:
+                own = [w + rnd.choice(["%%%", "***", "$$$", "###"]) for w in own] if i % 2 else [x for w in own for x in (w, "|")]
+                junk.add(len(rows))
+            rows.append((len(rows), " ".join(own), lang))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    kept = {r.doc_id for r in fertility_rules(df).where("kept").collect()}
+    assert not kept & junk and len(kept) >= 392
+
+
 def test_empty_table(spark):
     assert fertility_rules(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
