@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -102,3 +104,15 @@ def runs(sorted_values: np.ndarray) -> np.ndarray:
     if not len(sorted_values):
         return np.zeros(0, np.int64)
     return np.flatnonzero(np.concatenate([[True], sorted_values[1:] != sorted_values[:-1]]))
+
+
+def kept_texts(words: Words, gone: np.ndarray) -> pa.Array:
+    """Each document's words but those marked ``gone``, joined by single spaces."""
+    raw, out = words.raw.tobytes(), []
+    touched = np.bincount(words.doc[gone], minlength=words.n_docs) > 0
+    for d in range(words.n_docs):
+        own = raw[words.offsets[d] : words.offsets[d + 1]].split()
+        if touched[d]:
+            own = compress(own, (~gone[words.bounds[d] : words.bounds[d + 1]]).tolist())
+        out.append(b" ".join(own))
+    return pa.array(out, pa.binary()).cast(pa.string())
