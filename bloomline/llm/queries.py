@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .best_fit import pack_best_fit, token_pieces
 from .cotraining import quality_scores
 from .fertility import fertility_rules
 from .language_model import score_texts
@@ -65,3 +66,9 @@ def quality_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Chance that each document is clean and of good quality, learned from the labelled ones."""
     good = F.expr("quality = 1 AND toxic = 0").alias("good")
     return quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels").select("doc_id", good))
+
+
+def best_fit_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's pieces of up to 1024 token ids lie in as few sequences as best fit needs."""
+    pieces = token_pieces(read_table(spark, root, "documents"))
+    return pack_best_fit(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

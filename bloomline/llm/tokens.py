@@ -16,6 +16,8 @@ import numpy as np
 from .words import Words
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# UTF-8 of U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F, U+3000
+_WIDE_SPACE = [0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080]
 MOST_PIECES = 1_000_000  # a worker forgets its pieces beyond this many
 _loaded: dict[tuple[str, int], PieceTokens] = {}
 
@@ -79,6 +81,38 @@ def piece_tokens(model: bytes) -> PieceTokens:
     return _once("piece", model, load)
 
 
+def vocabulary_tokens(data: bytes) -> PieceTokens:
+    """Any subword model from the contents of its ``tokenizers`` JSON file; its special strings become special ids."""
+
+    def load():
+        from tokenizers import Tokenizer
+
+        coder = Tokenizer.from_buffer(data)
+        return lambda texts: [e.ids for e in coder.encode_batch(texts, add_special_tokens=False)]
+
+    return _once("vocabulary", data, load)
+
+
+def pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and document of the pieces whose ids, joined, are those of the whole texts.
+
+    A piece is a word with the white space before it; what follows the last
+    word is one too. White space outside ASCII at the end of a word belongs
+    to the run that follows, so there the pieces stay together.
+    """
+    raw, end = words.raw, words.ends
+    tail = np.zeros(len(end), np.int64)
+    for back in (3, 2, 1):
+        tail = tail << 8 | raw[np.maximum(end - back, 0)]
+    cut = end[~(np.isin(tail, _WIDE_SPACE) | np.isin(tail & 0xFFFF, (0xC285, 0xC2A0)))]
+    last = words.offsets[1:] - 1  # without the space that ends each text in the buffer
+    ends = np.sort(np.concatenate([cut, last]))
+    doc = np.searchsorted(last, ends)
+    starts = np.maximum(np.concatenate([[0], ends[:-1]])[: len(ends)], words.offsets[doc])
+    full = ends > starts
+    return starts[full], ends[full], doc[full]
+
+
 def _once(kind: str, data: bytes, load: Callable) -> PieceTokens:
     key = (kind, hash(data))
     if key not in _loaded:
