@@ -47,8 +47,8 @@ class Network:
         return out
 
     @staticmethod
-    def from_matrices(model: str, version: int, layers, shapes=LAYER_SHAPES) -> "Network":
-        params = {}
+    def from_matrices(model: str, version: int, layers) -> "Network":
+        params, shapes = {}, tuple(w.shape for w, _ in layers)
         for layer, (w, b) in enumerate(layers):
             for j in range(w.shape[0]):
                 params[(layer, j, -1)] = float(b[j])

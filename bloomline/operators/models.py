@@ -11,6 +11,9 @@ the scoring expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +23,7 @@ from .sizing import broadcast_if_small
 
 KEY = ["model", "version"]
 POSITION = ["layer", "out_idx", "in_idx"]
-
-
+MOST_PARAMETERS = 1 << 27  # 1 GB of values, which every scoring task holds
 
 def in_shape(shapes=LAYER_SHAPES) -> Column:
     """True when (layer, out_idx, in_idx) is a position of the network."""
@@ -125,6 +127,44 @@ def fetch_network(weights: DataFrame, model: str, version: int) -> Network:
     return Network(model, int(version), {(r.layer, r.out_idx, r.in_idx): r.value for r in rows})
 
 
+def fetch_layers(weights: DataFrame, model: str, version: int, widths: Sequence[int] | None = None) -> list:
+    """Weight matrix and bias vector of each layer of one version, whatever its layout.
+
+    ``widths`` is the layout as registered with the version (inputs, then the
+    outputs of each layer); without it the stored positions tell. One row per
+    output of a layer reaches the driver, at most ``MOST_PARAMETERS`` values
+    in all. Fails when the layout is broken, a position is missing or has two
+    values, or a value is not finite.
+    """
+    def refuse(why):
+        raise ValueError(f"model {model!r} version {version} is not loadable: {why}")
+
+    one = weights.where((F.col("model") == model) & (F.col("version") == version)).select(*POSITION, "value")
+    found = one.groupBy("layer").agg(F.max("out_idx") + 1, F.max("in_idx") + 1, F.count("*")).orderBy("layer").collect()
+    if not found:
+        raise ValueError(f"model {model!r} version {version} is not stored")
+    shapes = [tuple(r)[1:3] for r in found]
+    if [r.layer for r in found] != list(range(len(found))) or any(a[0] != b[1] for a, b in zip(shapes, shapes[1:])):
+        refuse(f"layers of shapes {shapes} do not follow each other")
+    if widths is not None and list(widths) != [shapes[0][1], *(s[0] for s in shapes)]:
+        refuse(f"stored layers of shapes {shapes} differ from the registered layout {list(widths)}")
+    if sum(r[3] for r in found) > MOST_PARAMETERS:
+        refuse(f"more than {MOST_PARAMETERS} rows")
+    outputs = (one.groupBy("layer", "out_idx").agg(F.sort_array(F.collect_set(F.struct("in_idx", "value"))).alias("own"))
+               .select("layer", "out_idx", F.col("own.in_idx").alias("in_idx"), F.col("own.value").alias("value")).toArrow())
+    layers = [(np.full((n_out, n_in), np.nan), np.full(n_out, np.nan)) for n_out, n_in in shapes]
+    for layer, j, inputs, values in zip(*(outputs.column(c) for c in range(4))):
+        w, b = layers[layer.as_py()]
+        inputs = inputs.values.to_numpy(zero_copy_only=False)
+        if j.as_py() < 0 or len(inputs) != w.shape[1] + 1 or (inputs != np.arange(-1, w.shape[1])).any():
+            refuse(f"layer {layer} output {j} has missing or conflicting positions")
+        values = values.values.to_numpy(zero_copy_only=False)
+        b[j.as_py()], w[j.as_py()] = values[0], values[1:]
+    if not all(np.isfinite(w).all() and np.isfinite(b).all() for w, b in layers):
+        refuse("missing outputs or values that are not finite")
+    return layers
+
+
 def fetch_networks(weights: DataFrame, versions: DataFrame | None = None) -> list[Network]:
     """Parameters of every loadable version (optionally only those in ``versions``).
 

@@ -131,20 +131,25 @@ def finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def training_rows(processed: DataFrame, n_classes: int = 3) -> DataFrame:
-    """Processed rows usable for training: target in range, measurements finite."""
-    cond = F.col(TARGET).between(0, n_classes - 1)
-    for m in MEASUREMENTS:
+def training_rows(processed: DataFrame, n_classes: int = 3, features: Sequence[str] = MEASUREMENTS,
+                  target: str = TARGET) -> DataFrame:
+    """Processed rows usable for training: target in range, features finite."""
+    cond = col(target).between(0, n_classes - 1)
+    for m in features:
         cond = cond & finite(col(m))
     return processed.where(cond)
 
 
 def is_heldout(measurements: Sequence[str] = MEASUREMENTS) -> Column:
-    """Held-out rule: round(100 x sum of measurements) mod 5 = 0 (equal rows agree)."""
+    """Held-out rule: round(100 x sum of measurements) mod 5 = 0 (equal rows agree).
+
+    The remainder is taken in double precision, which holds sums beyond the
+    range of bigint too.
+    """
     total = None
     for m in measurements:
         total = col(m) if total is None else total + col(m)
-    return F.pmod(F.round(total * F.lit(100.0)).cast("bigint"), F.lit(5)) == 0
+    return F.pmod(F.round(total * F.lit(100.0)), F.lit(5.0)) == 0
 
 
 def features_float32(df: DataFrame, measurements: Sequence[str] = MEASUREMENTS) -> list[Column]:

@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.network import Network
-from ..schema import LAYER_SHAPES, MEASUREMENTS, TARGET, col, parameter_positions
+from ..schema import LABEL_NAMES, LAYER_SHAPES, MEASUREMENTS, TARGET, col, layer_shapes, parameter_positions
 from ..session import cut_lineage
 from .sampling import assign_batches, shard_rows
 
+FARTHEST = 1000.0
 _GRAD_SCHEMA = "idx int, value double"
 
 # The per-partition gradient code is shipped with the task by value, so
@@ -164,37 +165,37 @@ def weighted_examples(training: DataFrame, features: Sequence[str] = MEASUREMENT
     return examples.coalesce(limit)
 
 
-def gradient_jobs(examples: DataFrame, thetas: Sequence[np.ndarray], n_features: int = 4,
-                  shapes=LAYER_SHAPES) -> list[tuple[np.ndarray, float, float]]:
+def gradient_jobs(examples: DataFrame, thetas: Sequence[np.ndarray], shapes: Sequence | None = None,
+                  inputs: Sequence[Sequence[int]] | None = None) -> list[tuple[np.ndarray, float, float]]:
     """Summed gradient, loss and weight for several parameter vectors in one Spark job.
 
-    Each task reads its rows once and evaluates every network on them;
-    the per-task sums (a fixed number of values) are added up by a
-    partial-then-final aggregation, so only ``len(thetas) * (P + 2)``
-    numbers reach the driver.
+    Each task reads its rows once and evaluates every network on them, each
+    with its own ``shapes`` and on its own ``inputs`` (numbers of the x
+    columns; default: the specimen classifier on all four). The per-task sums
+    are added up by a partial-then-final aggregation, so only the parameters
+    plus two numbers per network reach the driver.
     """
     params = [t.copy() for t in thetas]
-    names = [f"x{i}" for i in range(n_features)]
-    n_params = len(params[0])
-    width = n_params + 2
+    shapes = shapes or [LAYER_SHAPES] * len(params)
+    inputs = inputs or [range(s[0][1]) for s in shapes]
+    names = [f"x{i}" for i in range(1 + max(max(own) for own in inputs))]
+    columns = [list(own) for own in inputs]
+    ends = np.cumsum([len(p) + 2 for p in params])
 
     def partition_gradients(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        nets = [unflatten(p, shapes) for p in params]
-        total = np.zeros(width * len(nets))
+        nets = [unflatten(p, own) for p, own in zip(params, shapes)]
+        total = np.zeros(ends[-1])
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             x = np.column_stack([batch.column(n).to_numpy(zero_copy_only=False) for n in names])
             y = batch.column("y").to_numpy(zero_copy_only=False).astype(np.int64)
             w = batch.column("w").to_numpy(zero_copy_only=False)
-            for k, layers in enumerate(nets):
-                loss, g = loss_and_gradient(layers, x, y, w)
-                base = k * width
-                total[base:base + n_params] += g
-                total[base + n_params] += loss
-                total[base + n_params + 1] += w.sum()
+            for layers, own, end in zip(nets, columns, ends):
+                loss, g = loss_and_gradient(layers, x[:, own], y, w)
+                total[end - 2 - len(g):end] += np.concatenate([g, [loss, w.sum()]])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["idx", "value"])
 
@@ -204,20 +205,15 @@ def gradient_jobs(examples: DataFrame, thetas: Sequence[np.ndarray], n_features:
     reducers = max(1, examples.rdd.getNumPartitions() // 256)
     rows = (examples.select(*names, "y", "w").mapInArrow(partition_gradients, _GRAD_SCHEMA)
             .repartition(reducers, "idx").groupBy("idx").agg(F.sum("value").alias("value")).collect())
-    vec = np.zeros(width * len(params))
+    sums = np.zeros(ends[-1])
     for r in rows:
-        vec[r.idx] = r.value
-    out = []
-    for k in range(len(params)):
-        part = vec[k * width:(k + 1) * width]
-        out.append((part[:n_params], part[n_params], part[n_params + 1]))
-    return out
+        sums[r.idx] = r.value
+    return [(own[:-2], own[-2], own[-1]) for own in np.split(sums, ends[:-1])]
 
 
-def gradient_job(examples: DataFrame, theta: np.ndarray, n_features: int = 4,
-                 shapes=LAYER_SHAPES) -> tuple[np.ndarray, float, float]:
+def gradient_job(examples: DataFrame, theta: np.ndarray, shapes=LAYER_SHAPES) -> tuple[np.ndarray, float, float]:
     """Summed gradient, summed loss and total weight over the examples (one Spark job)."""
-    return gradient_jobs(examples, [theta], n_features, shapes)[0]
+    return gradient_jobs(examples, [theta], [shapes])[0]
 
 
 def batch_gradient(training: DataFrame, net: Network) -> tuple[np.ndarray, float, float]:
@@ -286,16 +282,22 @@ class TrainSettings:
 
 
 def train(training: DataFrame, settings: TrainSettings, start: Network | None = None,
-          model: str = "candidate", version: int = 1) -> Network:
-    """Fit the classifier to the training rows and return the trained network."""
+          model: str = "candidate", version: int = 1, features: Sequence[str] = MEASUREMENTS,
+          target: str = TARGET, classes: int = len(LABEL_NAMES)) -> Network:
+    """Fit the classifier to the training rows and return the trained network.
+
+    Its width follows the number of ``features``; ``target`` holds class
+    codes below ``classes``.
+    """
     if settings.batch_size is None:
-        return train_many(training, [settings], start, model, version)[0]
-    centre, scale = _scaling(training, settings)
-    theta = _initial(settings, start, centre, scale)
+        return train_many(training, [settings], start, model, version, features, target, classes)[0]
+    shapes = layer_shapes(len(features), classes)
+    centre, scale = _scaling(training, settings, features)
+    theta = _initial(settings, start, centre, scale, shapes)
     batched = assign_batches(shard_rows(training, settings.shards, settings.seed), settings.shards,
                              settings.batch_size)
-    xs = [col(c).cast("float").cast("double").alias(f"x{i}") for i, c in enumerate(MEASUREMENTS)]
-    rows = _scaled(batched.select(*xs, col(TARGET).cast("int").alias("y"), F.lit(1.0).alias("w"),
+    xs = [col(c).cast("float").cast("double").alias(f"x{i}") for i, c in enumerate(features)]
+    rows = _scaled(batched.select(*xs, col(target).cast("int").alias("y"), F.lit(1.0).alias("w"),
                                   "batch"), centre, scale)
     rows = cut_lineage(rows, keep_in_memory=True)
     try:
@@ -304,52 +306,65 @@ def train(training: DataFrame, settings: TrainSettings, start: Network | None =
         state = Adam(lr=settings.learning_rate).start(theta)
         for _ in range(settings.epochs):
             for b in range(n_batches):
-                g, _, n = gradient_job(rows.where(F.col("batch") == b), state.theta)
+                g, _, n = gradient_job(rows.where(F.col("batch") == b), state.theta, shapes)
                 state.step(g / max(n, 1.0))
     finally:
         rows.unpersist()
-    return Network.from_matrices(model, version, unstandardise(unflatten(state.theta), centre, scale))
+    return Network.from_matrices(model, version, unstandardise(unflatten(state.theta, shapes), centre, scale))
 
 
 def train_many(training: DataFrame, settings: Sequence[TrainSettings], start: Network | None = None,
-               model: str = "candidate", version: int = 1) -> list[Network]:
+               model: str = "candidate", version: int = 1, features: Sequence[str] = MEASUREMENTS, target: str = TARGET,
+               classes: int = len(LABEL_NAMES), inputs: Sequence[Sequence[str]] | None = None) -> list[Network]:
     """Train one network per full-batch setting, all in lock step.
 
     Every step is a single Spark job that evaluates all networks on each
-    task's rows, so k settings cost the jobs of one.
+    task's rows, so k settings cost the jobs of one. ``inputs`` names the
+    features that each network reads (default: all).
     """
     if any(s.batch_size is not None for s in settings):
         raise ValueError("lock-step training needs full-batch settings")
-    centre, scale = _scaling(training, settings[0])
-    examples = cut_lineage(_scaled(weighted_examples(training), centre, scale), keep_in_memory=True)
+    features = list(features)
+    columns = [[features.index(c) for c in own] for own in inputs or [features] * len(settings)]
+    shapes = [layer_shapes(len(own), classes) for own in columns]
+    centre, scale = _scaling(training, settings[0], features)
+    examples = cut_lineage(_scaled(weighted_examples(training, features, target), centre, scale), keep_in_memory=True)
     try:
-        states = [Adam(lr=s.learning_rate).start(_initial(s, start, centre, scale)) for s in settings]
+        states = [Adam(lr=s.learning_rate).start(_initial(s, start, centre[own], scale[own], shape))
+                  for s, own, shape in zip(settings, columns, shapes)]
         for step in range(max(s.steps for s in settings)):
             active = [k for k, s in enumerate(settings) if step < s.steps]
-            results = gradient_jobs(examples, [states[k].theta for k in active])
+            results = gradient_jobs(examples, [states[k].theta for k in active], [shapes[k] for k in active],
+                                    [columns[k] for k in active])
             for k, (g, _, n) in zip(active, results):
                 states[k].step(g / max(n, 1.0))
     finally:
         examples.unpersist()
-    return [Network.from_matrices(model, version, unstandardise(unflatten(st.theta), centre, scale))
-            for st in states]
+    return [Network.from_matrices(model, version, unstandardise(unflatten(st.theta, shape), centre[own], scale[own]))
+            for st, shape, own in zip(states, shapes, columns)]
 
 
-def _scaling(training: DataFrame, settings: TrainSettings):
+def _scaling(training: DataFrame, settings: TrainSettings, features: Sequence[str]):
     if settings.standardise_inputs:
-        return feature_scaling(training)
-    return np.zeros(len(MEASUREMENTS)), np.ones(len(MEASUREMENTS))
+        return feature_scaling(training, features)
+    return np.zeros(len(features)), np.ones(len(features))
 
 
-def _initial(settings: TrainSettings, start: Network | None, centre, scale) -> np.ndarray:
+def _initial(settings: TrainSettings, start: Network | None, centre, scale, shapes) -> np.ndarray:
     if start is None:
-        return flatten(init_layers(settings.seed))
+        return flatten(init_layers(settings.seed, shapes))
+    if start.shapes != shapes:
+        raise ValueError(f"the stored version has layers {start.shapes}, the table needs {shapes}")
     return flatten(standardise(start.matrices(), centre, scale))
 
 
 def _scaled(examples: DataFrame, centre: np.ndarray, scale: np.ndarray) -> DataFrame:
-    return examples.withColumns({
-        f"x{i}": (F.col(f"x{i}") - F.lit(float(centre[i]))) / F.lit(float(scale[i])) for i in range(len(centre))})
+    """Standardised inputs; values beyond ``FARTHEST`` scales count as that far, so one absurd number cannot steer the fit."""
+    def scaled(i):
+        x = (F.col(f"x{i}") - F.lit(float(centre[i]))) / F.lit(float(scale[i]))
+        return F.greatest(F.least(x, F.lit(FARTHEST)), F.lit(-FARTHEST))
+
+    return examples.withColumns({f"x{i}": scaled(i) for i in range(len(centre))})
 
 
 def adam_from(training: DataFrame, start: Network, steps: int = 30, lr: float = 0.05,

@@ -18,7 +18,7 @@ from ..functions.network import Network, all_finite, cross_entropy
 from ..operators import models, prepare, scoring
 from ..operators import training as tr
 from ..operators.sampling import assign_batches as batches, shard_rows as shards
-from ..schema import DATA_COLUMNS, DEFAULT_MODEL, DEFAULT_VERSION, LABEL_NAMES, MEASUREMENTS, TARGET
+from ..schema import DATA_COLUMNS, DEFAULT_MODEL, DEFAULT_VERSION, LABEL_NAMES, MEASUREMENTS, TARGET, layer_shapes
 from ..sources import csv as csv_source
 from ..sources import jdbc, parquet
 from ..session import cut_lineage, path_exists
@@ -108,13 +108,19 @@ def save_model(net_rows: DataFrame, store: str) -> DataFrame:
 def register_version(spark: SparkSession, catalog: str, model: str, version: int,
                      settings: tr.TrainSettings, labels=LABEL_NAMES,
                      features=MEASUREMENTS, heldout_accuracy: float | None = None) -> DataFrame:
-    """Add a (model, version) entry with feature names, labels, settings and held-out accuracy to a catalog store."""
+    """Add a (model, version) entry to a catalog store.
+
+    It holds the feature names in order, labels, settings, held-out accuracy
+    and the widths of the network's layers, from the inputs to the classes.
+    """
+    shapes = layer_shapes(len(features), len(labels))
     row = spark.createDataFrame(
         [(model, int(version), list(features), list(labels), datetime.now(timezone.utc),
           float(settings.learning_rate), int(settings.steps if settings.batch_size is None else settings.epochs),
-          int(settings.batch_size or 0), heldout_accuracy)],
+          int(settings.batch_size or 0), heldout_accuracy, [len(features), *(n_out for n_out, _ in shapes)])],
         "model string, version bigint, feature_names array<string>, labels array<string>, "
-        "created_at timestamp, learning_rate double, epochs int, batch_size int, heldout_accuracy double")
+        "created_at timestamp, learning_rate double, epochs int, batch_size int, heldout_accuracy double, "
+        "widths array<int>")
     (row.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("model", "version").parquet(catalog))
     return spark.read.parquet(catalog)

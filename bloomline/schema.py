@@ -18,8 +18,15 @@ DATA_COLUMNS = MEASUREMENTS + (TARGET,)
 # Class names in code order: 0 setosa, 1 versicolor, 2 virginica.
 LABEL_NAMES = ("setosa", "versicolor", "virginica")
 
-# Layer shapes (outputs, inputs) of the 4 -> 8 -> 8 -> 4 -> 3 classifier.
-LAYER_SHAPES = ((8, 4), (8, 8), (4, 8), (3, 4))
+
+def layer_shapes(features: int, classes: int) -> tuple[tuple[int, int], ...]:
+    """Layer shapes (outputs, inputs) of the classifier for a table: d -> 2d -> 2d -> d -> classes."""
+    widths = (features, 2 * features, 2 * features, features, classes)
+    return tuple(zip(widths[1:], widths))
+
+
+# The 4 -> 8 -> 8 -> 4 -> 3 classifier of the specimens.
+LAYER_SHAPES = layer_shapes(len(MEASUREMENTS), len(LABEL_NAMES))
 
 # Model served by default and the version scored when none is given.
 DEFAULT_MODEL = "flower-mlp"
