@@ -96,6 +96,27 @@ def csv_to_lake_job(spark: SparkSession, csv_path: str, lake: str, dictionary_pa
     return spark.read.parquet(lake)
 
 
+def combined_training_table(spark: SparkSession, lake: str) -> DataFrame:
+    """One training table from a lake that holds files of both ingest routes.
+
+    Files of the CSV route name their measurements without the unit and hold
+    the species as text; the measurements go to the columns of the database
+    route, the species to its code, or -1 when it is missing or not exactly
+    one of the known names. Every row of every file is kept, and every
+    measurement is a double, whatever number type its file has.
+    """
+    names = dict(zip(FIELD_NUMBERS, MEASUREMENTS))
+
+    def alike(part: DataFrame) -> DataFrame:
+        part = part.withColumnsRenamed(names)
+        if "species" in part.columns:
+            code = F.array_position(F.array(*map(F.lit, LABEL_NAMES)), F.col("species")) - 1
+            part = part.withColumn(TARGET, F.coalesce(code, F.lit(-1)))
+        return part.select(*[F.col(c).cast("double") for c in MEASUREMENTS], F.col(TARGET).cast("bigint"))
+
+    return parquet.scan_alike(spark, lake, alike)
+
+
 # ------------------------------------------------------------ model store
 
 
