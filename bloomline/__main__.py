@@ -6,7 +6,8 @@
                                 [--bounds COLUMN LOWER UPPER PARTS]
     python -m bloomline csv-to-lake --csv PATH --lake PATH
     python -m bloomline train --tables DIR --lake PATH --store PATH --catalog PATH [--model NAME]
-    python -m bloomline retrain --tables DIR
+    python -m bloomline retrain --tables DIR --keep FOLDER [--model NAME]
+    python -m bloomline collect --tables DIR --url URL [--table NAME]
     python -m bloomline score-stream --tables DIR --source DIR --sink PATH --checkpoint PATH
                                      [--model NAME --version N]
 
@@ -65,7 +66,15 @@ def main(argv: list[str] | None = None) -> int:
     t.add_argument("--catalog", required=True)
     t.add_argument("--model", default=DEFAULT_MODEL)
 
-    sub.add_parser("retrain", help="the daily chain over a folder of tables").add_argument("--tables", required=True)
+    d = sub.add_parser("retrain", help="the daily chain over a folder of tables; run it again to go on after a stop")
+    d.add_argument("--tables", required=True)
+    d.add_argument("--keep", required=True, metavar="FOLDER", help="where the chain keeps its tables from day to day")
+    d.add_argument("--model", default=DEFAULT_MODEL)
+
+    g = sub.add_parser("collect", help="feature and label tables joined into the staging table (JDBC)")
+    g.add_argument("--tables", required=True)
+    g.add_argument("--url", required=True)
+    g.add_argument("--table", default=jobs.STAGING_TABLE)
 
     s = sub.add_parser("score-stream", help="score request log files as they arrive")
     s.add_argument("--tables", required=True)
@@ -95,7 +104,10 @@ def main(argv: list[str] | None = None) -> int:
                                    args.model)
         print(f"held-out accuracy {acc}")
     elif args.command == "retrain":
-        jobs.retrain_job(spark, args.tables).show(truncate=False)
+        jobs.retrain_job(spark, args.tables, model=args.model, keep=args.keep).show(truncate=False)
+    elif args.command == "collect":
+        jobs.collection_job(spark, read_table(spark, args.tables, "specimen_features"),
+                            read_table(spark, args.tables, "specimen_targets"), args.url, args.table)
     elif args.command == "score-stream":
         from .operators.models import fetch_network
         from .streaming.jobs import score_stream

@@ -24,6 +24,7 @@ from ..sources import jdbc, parquet
 from ..session import cut_lineage, path_exists
 from ..tables import read_table
 from .common import processed_rows, weights, workspace
+from .journal import Journal
 
 STAGING_TABLE = "STAGING_ROWS"
 FIELD_NUMBERS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
@@ -239,18 +240,21 @@ def assign_batches(spark: SparkSession, root: str, replicas: int = 2, batch_size
 
 def training_job(spark: SparkSession, lake: str, weights_df: DataFrame, catalog: DataFrame,
                  store: str, catalog_store: str, model: str = DEFAULT_MODEL,
-                 settings: tr.TrainSettings | None = None) -> tuple[DataFrame, float | None]:
-    """Train a new version on the lake, store its weights and catalog entry.
+                 settings: tr.TrainSettings | None = None, version: int | None = None) -> tuple[DataFrame, float | None]:
+    """Train a version on the lake, store its weights and catalog entry.
 
-    Returns the stored rows of the new version and its held-out accuracy.
+    Without ``version`` it gets the next free number; with one, it replaces
+    what is stored under that number. Returns the stored rows of the version
+    and its held-out accuracy.
     """
     settings = settings or tr.TrainSettings()
     lake_rows = parquet.scan_parquet_dir(spark, lake).select(*DATA_COLUMNS)
     training = prepare.training_rows(lake_rows)
     fit, held = split_heldout(training)
-    if path_exists(spark, store):
-        weights_df = weights_df.select("model", "version").unionByName(models.read_weights(spark, store).select("model", "version"))
-    version = next_version(weights_df, catalog, model)
+    if version is None:
+        if path_exists(spark, store):
+            weights_df = weights_df.select("model", "version").unionByName(models.read_weights(spark, store).select("model", "version"))
+        version = next_version(weights_df, catalog, model)
     net = tr.train(fit, settings, model=model, version=version)
     stored = save_model(models.network_rows(spark, net), store)
     accuracy = heldout_accuracy(held, net)
@@ -349,7 +353,7 @@ def promote_model(spark: SparkSession, root: str, min_accuracy: float = 0.90, ma
     """
     w = weights(spark, root)
     path = promotions_store or os.path.join(workspace(spark, "promotions"), "model_promotions")
-    promotions = _kept(read_table(spark, root, "model_promotions"), path)
+    promotions = _kept(read_table(spark, root, "model_promotions"), path, "model")
     processed = processed_rows(spark, root)
     current = models.current_versions(promotions)
     loadable = models.loadable_versions(w)
@@ -366,7 +370,7 @@ def promote_model(spark: SparkSession, root: str, min_accuracy: float = 0.90, ma
                               (F.col("best").isNotNull() & (F.col("best") != F.col("version"))).alias("promoted")))
     new_rows = out.where("promoted").select("model", "version", F.current_timestamp().alias("promoted_at"),
                                             F.lit("promote").alias("action"))
-    new_rows.select(*promotions.columns).write.mode("append").parquet(path)
+    new_rows.select(*promotions.columns).write.mode("append").partitionBy("model").parquet(path)
     return out
 
 
@@ -408,70 +412,113 @@ def incremental_processing_job(spark: SparkSession, staging: DataFrame, lake: st
 
 
 def retrain_job(spark: SparkSession, root: str, min_accuracy: float = 0.90, max_drop: float = 0.01,
-                model: str = DEFAULT_MODEL, settings: tr.TrainSettings | None = None) -> DataFrame:
-    """The daily chain over the stored tables (see :func:`retrain`)."""
+                model: str = DEFAULT_MODEL, settings: tr.TrainSettings | None = None, keep: str | None = None) -> DataFrame:
+    """The daily chain over the stored tables (see :func:`retrain`), which keeps its own tables in the folder ``keep``."""
     return retrain(spark, read_table(spark, root, "specimen_features"), read_table(spark, root, "specimen_targets"),
                    read_table(spark, root, "staging_rows"), weights(spark, root),
                    read_table(spark, root, "model_catalog"), read_table(spark, root, "model_promotions"),
-                   workspace(spark, "retrain"), min_accuracy, max_drop, model, settings)
+                   keep or workspace(spark, "retrain"), min_accuracy, max_drop, model, settings)
 
 
-def _kept(first: DataFrame, path: str, partitions: tuple[str, ...] = ()) -> DataFrame:
-    """The table kept at ``path``, started from ``first`` when there is none yet."""
+def _replace_parts(rows: DataFrame, path: str, *parts: str) -> None:
+    """Write rows into a table partitioned by ``parts``, replacing only the partitions they belong to.
+
+    Such a write leaves no success marker; appending no rows afterwards does.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    rows.limit(0).write.mode("append").partitionBy(*parts).parquet(path)
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
+def _kept(first: DataFrame, path: str, *parts: str) -> DataFrame:
+    """The table kept at ``path``, started from ``first`` unless a finished copy is there."""
     spark = first.sparkSession
-    if not path_exists(spark, path):
-        first.write.partitionBy(*partitions).parquet(path)
+    if not _complete(spark, path):
+        _replace_parts(first, path, *parts)
     return spark.read.schema(first.schema).parquet(path).select(*first.columns)
 
 
+def _of_run(rows: DataFrame, run: int) -> DataFrame:
+    return rows.withColumn("run", F.lit(run).cast("bigint"))
+
+
 def retrain(spark: SparkSession, features: DataFrame, targets: DataFrame, staging: DataFrame,
             weights_df: DataFrame, catalog: DataFrame, promotions: DataFrame, space: str,
             min_accuracy: float = 0.90, max_drop: float = 0.01, model: str = DEFAULT_MODEL,
             settings: tr.TrainSettings | None = None) -> DataFrame:
     """The daily chain; returns one summary row of what each step decided.
 
-    detect new rows -> stage them -> process into the lake -> train ->
+    detect and stage new rows -> process them into the lake -> train ->
     store -> validate -> record metrics -> gate -> promote. Ends early
     (promoted false, version NULL) when nothing is new.
 
-    The tables staging, lake, weights, catalog, metrics and promotions are
-    kept in the folder ``space``. The first run starts them from the given
-    frames; give the same folder each day, and every run reads and appends to
-    what the one before it left.
+    The tables staging, lake, weights, catalog, metrics, promotions and
+    journal are kept in the folder ``space``. The first run starts them from
+    the given frames; give the same folder each day, and every run reads and
+    extends what the one before it left. Staging, lake and promotions have
+    one partition per run, which a repeated step replaces; the journal notes
+    finished steps. A run stopped anywhere is therefore completed by the
+    next, and no row is lost, staged twice or promoted twice. The lake takes
+    only the rows of the current run, so its history isn't read for that.
     """
     place = lambda name: os.path.join(space, name)
-    staging = _kept(staging, place("staging"))
-    weights_df = _kept(weights_df, place("weights"), ("model", "version"))
-    catalog = _kept(catalog, place("catalog"), ("model", "version"))
-    promotions = _kept(promotions, place("promotions"))
-    source = prepare.attach_labels(features, targets).select(*DATA_COLUMNS)
-    new = cut_lineage(prepare.detect_new_rows(source, staging))
-    n_new = new.count()
-    schema = ("new_rows bigint, model string, version bigint, heldout_accuracy double, accuracy double, "
-              "current_version bigint, current_accuracy double, status string, promoted boolean")
-    if n_new == 0:
-        return spark.createDataFrame([(0, model, None, None, None, None, None, "nothing_new", False)], schema)
-    prepare.stamp_ingest_time(new).select(*staging.columns).write.mode("append").parquet(place("staging"))
-    lake = place("lake")
-    incremental_processing_job(spark, spark.read.parquet(place("staging")), lake)
-    stored, held_acc = training_job(spark, lake, weights_df, catalog, place("weights"), place("catalog"), model, settings)
-    version = int(stored.select("version").first()[0])
-    all_weights = models.read_weights(spark, place("weights"))
-    processed = parquet.scan_parquet_dir(spark, lake).select(*DATA_COLUMNS)
-    m = record_model_metrics(spark, processed, all_weights, place("metrics"), model, version).first()
-    current = models.current_versions(promotions).where(F.col("model") == model)
-    acc = version_accuracy(processed, all_weights, current)
-    cur = current.join(acc, ["model", "version"], "left").first()
-    cur_version = int(cur["version"]) if cur is not None and cur["accuracy"] is not None else None
-    cur_acc = cur["accuracy"] if cur is not None else None
-    status = "valid"
-    if m["accuracy"] is None or m["accuracy"] < min_accuracy or (
-            cur_acc is not None and cur_acc - m["accuracy"] > max_drop):
-        status = "alert"
-    promoted = status == "valid"
-    if promoted:
-        (spark.createDataFrame([(model, version, "promote")], "model string, version bigint, action string")
-         .withColumn("promoted_at", F.current_timestamp()).select(*promotions.columns)
-         .write.mode("append").parquet(place("promotions")))
+    columns = staging.columns
+    staged = _kept(_of_run(staging, 0), place("staging"), "run")
+    weights_df = _kept(weights_df, place("weights"), "model", "version")
+    catalog = _kept(catalog, place("catalog"), "model", "version")
+    promotions = _kept(_of_run(promotions, 0), place("promotions"), "run")
+    journal = Journal(spark, place("journal"))
+    run, lake = journal.run, place("lake")
+
+    def stage() -> int:
+        source = prepare.attach_labels(features, targets).select(*DATA_COLUMNS)
+        new = cut_lineage(prepare.detect_new_rows(source, staged.where(F.col("run") < run)))
+        _replace_parts(_of_run(prepare.stamp_ingest_time(new).select(*columns), run), place("staging"), "run")
+        return new.count()
+
+    def process() -> None:
+        rows = spark.read.schema(staged.schema).parquet(place("staging"))
+        if _complete(spark, lake):
+            rows = rows.where(F.col("run") == run)
+        clean = prepare.clean_staging(rows.select(*columns, "run"))
+        _replace_parts(clean.select(*DATA_COLUMNS, "run"), lake, "run")
+
+    def train() -> float | None:
+        return training_job(spark, lake, weights_df, catalog, place("weights"), place("catalog"), model, settings, version)[1]
+
+    def validate() -> dict:
+        stored = models.read_weights(spark, place("weights"))
+        processed = parquet.scan_parquet_dir(spark, lake).select(*DATA_COLUMNS)
+        own = record_model_metrics(spark, processed, stored, place("metrics"), model, version).first()["accuracy"]
+        current = models.current_versions(promotions.where(F.col("run") < run)).where(F.col("model") == model)
+        row = current.join(version_accuracy(processed, stored, current), ["model", "version"], "left").first()
+        known = row is not None and row["accuracy"] is not None
+        weak = own is None or own < min_accuracy or known and row["accuracy"] - own > max_drop
+        return {"accuracy": own, "current_version": int(row["version"]) if known else None,
+                "current_accuracy": row["accuracy"] if known else None, "status": "alert" if weak else "valid"}
+
+    def promote() -> bool:
+        if checked["status"] == "valid":
+            row = spark.createDataFrame([(model, version, "promote")], "model string, version bigint, action string")
+            row = _of_run(row.withColumn("promoted_at", F.current_timestamp()), run)
+            _replace_parts(row.select(*promotions.columns), place("promotions"), "run")
+        return checked["status"] == "valid"
+
+    new_rows = journal.step("staged", stage)
+    if new_rows:
+        journal.step("processed", process)
+        version = journal.step("numbered", lambda: next_version(weights_df, catalog, model))
+        heldout = journal.step("trained", train)
+        checked = journal.step("validated", validate)
+        promoted = journal.step("promoted", promote)
+        summary = [new_rows, model, version, heldout, checked["accuracy"], checked["current_version"], checked["current_accuracy"],
+                   checked["status"], promoted]
+    else:
+        summary = [0, model, None, None, None, None, None, "nothing_new", False]
+    journal.step("finished", lambda: summary)
     return spark.createDataFrame(
-        [(n_new, model, version, held_acc, m["accuracy"], cur_version, cur_acc, status, promoted)], schema)
+        [tuple(summary)], "new_rows bigint, model string, version bigint, heldout_accuracy double, accuracy double, "
+        "current_version bigint, current_accuracy double, status string, promoted boolean")
