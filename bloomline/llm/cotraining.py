@@ -146,7 +146,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...]
 
     ``labels`` holds doc_id and good (boolean). The classifiers are fitted on
     at most ``fit_rows`` labelled and as many unlabelled documents, chosen by
-    a hash of the id; all documents are scored. Contradictory labels count as
+    a hash of the id, one row of each; all documents are scored. Contradictory labels count as
     bad, null ones are ignored. Without labels every score is 0.5. Null or
     empty texts are scored by their metadata and the absence of words.
     """
@@ -167,9 +167,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, metadata: tuple[str, ...]
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), *[F.col(c).cast("string") for c in metadata])
     known = (labels.where("good IS NOT NULL").groupBy(F.col(doc_id).cast("long").alias("id")).agg(F.min("good").cast("int").alias("good")))
     first = lambda ids: ids.where("id IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(fit_rows)
-    pool = rows.select("id").join(known.select("id"), "id", "left_anti")
+    pool = rows.select("id").distinct().join(known.select("id"), "id", "left_anti")
     chosen = first(known).unionAll(first(pool).select("id", F.lit(-1).alias("good")))
-    sample = rows.join(F.broadcast(chosen), "id").mapInArrow(gather, "words binary, page binary, good int").toArrow()
+    own = ["text", *metadata]  # one row of each id, however often it is repeated
+    one = rows.join(F.broadcast(chosen), "id").groupBy("id", "good").agg(F.min(F.struct(*own)).alias("row")).select("id", "row.*", "good")
+    sample = one.mapInArrow(gather, "words binary, page binary, good int").toArrow()
     codes = [np.frombuffer(x.as_py(), np.uint32) for x in sample["words"]]
     width = 2 * (3 + len(_SHARES)) + _GROUPS * len(metadata)
     model = co_train(np.repeat(np.arange(len(codes)), [len(c) for c in codes]), np.concatenate([*codes, np.zeros(0, np.uint32)]),

@@ -10,7 +10,8 @@ settles each of them exactly.
 
 from __future__ import annotations
 
-import math
+from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .exchange import saved, slices
+from .rows import ROW, with_row_keys, without_rows
 from .words import Words, chain, mix
 
 U64 = np.uint64
 RUN = 3  # words in the runs that window and item must share
+LEAST_WORDS = 6  # shorter items must be found word for word: with edits, any prose would hold them
+TRIALS, LONGEST_TRIAL = 400, 60  # random copies to measure recall on, and their words
+PAIRS, MOST_WALKS = 32, 12
 PART_BYTES = 16 << 20  # benchmark text that travels to the tasks at once
 
 
@@ -45,16 +50,68 @@ class Items:
         self.shift = U64(64 - min(26, max(10, (32 * len(code)).bit_length())))
         self.near = np.zeros(1 << (64 - int(self.shift)), bool)
         self.near[code >> self.shift] = True
-        self.steps = 3 * int(self.size.max(initial=1))
-        # two places agree with chance a^2 in each sample; a is what edited copies keep at least
-        self.samples = math.ceil(math.log(1 - recall) / math.log(1 - 0.4**2))
-        self.walks = [walk(w[None, :], np.array([len(w)]), 3 * len(w))[0] for w in self.words]
+        usual = np.minimum(self.size, LONGEST_TRIAL)  # longer copies agree in more places
+        self.walks = [walks_needed(int(n), int(n * edits), recall) for n in usual]
+        self.short: dict[int, dict[int, list[int]]] = {}  # by number of words: the items with these words
+        for i in np.flatnonzero((words.counts > 0) & (words.counts < max(least_words, RUN))).tolist():
+            code = int(chain(own[words.bounds[i] : words.bounds[i + 1]], int(words.counts[i]))[0])
+            self.short.setdefault(int(words.counts[i]), {}).setdefault(code, []).append(table.column(0)[i].as_py())
 
 
-def walk(words: np.ndarray, size: np.ndarray, steps: int) -> np.ndarray:
-    """CGK embedding of each row of words: at every step write the current word, then move on or stay by its coin."""
+def places(size: int, turn: int) -> np.ndarray:
+    """Pairs of places to compare in one walk, all before its end, where unrelated texts differ."""
+    return np.random.default_rng(turn).integers(0, max(1, 3 * size // 2), (2, PAIRS))
+
+
+def alike(windows: np.ndarray, items: np.ndarray, turn: int) -> np.ndarray:
+    """Whether the embeddings of each window and its item (or the one item) agree in some sampled pair of places."""
+    size = windows.shape[1]
+    walks = [walk(x, np.full(len(x), size), 2 * size, turn) for x in (windows, items)]
+    same = walks[0] == walks[1]
+    pick = places(size, turn)
+    return (same[:, pick[0]] & same[:, pick[1]]).any(axis=1)
+
+
+@lru_cache(None)
+def walks_needed(size: int, edits: int, recall: float) -> int | None:
+    """How many independent embeddings find ``recall`` of the copies with that many edits.
+
+    Measured on random items with edits at random, looked at from every place
+    where a shared run says the item may start. None if even ``MOST_WALKS``
+    miss too many; then every candidate is compared word by word.
+    """
+    rng, fresh = np.random.default_rng(size), count(1)
+    windows, items, first = [], [], []
+    for _ in range(TRIALS):
+        item = [next(fresh) for _ in range(size)]
+        own, place = list(item), {w: i for i, w in enumerate(item)}
+        for _ in range(edits):
+            at, kind = int(rng.integers(len(own))), int(rng.integers(3))
+            own[at : at + (kind != 0)] = [next(fresh)] * (kind != 1)
+        own = [next(fresh) for _ in range(edits)] + own + [next(fresh) for _ in range(edits)]
+        at = [place.get(w, -RUN * (j + 1)) for j, w in enumerate(own)]
+        begins = {j - at[j] for j in range(len(own) - RUN + 1) if at[j] >= 0 and all(at[j + r] == at[j] + r for r in range(RUN))}
+        first.append(len(windows))
+        for j in sorted(begins) or [edits]:
+            windows.append(([0] * max(-j, 0) + own[max(j, 0) : j + size] + [0] * size)[:size])
+            items.append(item)
+    windows, items = (np.array(x, U64) for x in (windows, items))
+    windows, items = np.where(windows > 0, mix(windows), U64(0)), mix(items)
+    met = np.zeros(len(windows), bool)
+    for turn in range(MOST_WALKS):
+        met |= alike(windows, items, turn)
+        if np.logical_or.reduceat(met, first).mean() >= (1 + recall) / 2:  # half the loss allowed is left to chance
+            return turn + 1
+    return None
+
+
+def walk(words: np.ndarray, size: np.ndarray, steps: int, turn: int = 0) -> np.ndarray:
+    """CGK embedding of each row of words: at every step write the current word, then move on or stay by its coin.
+
+    Each ``turn`` has coins of its own.
+    """
     out, at, rows = np.zeros((len(words), steps), U64), np.zeros(len(words), np.int64), np.arange(len(words))
-    coins = mix(np.arange(1, steps + 1, dtype=U64)) | U64(1)
+    coins = mix(np.arange(1, steps + 1, dtype=U64) + U64(turn << 32)) | U64(1)
     for j in range(steps):
         word = np.where(at < size, words[rows, np.minimum(at, words.shape[1] - 1)], U64(0))
         out[:, j] = word
@@ -87,9 +144,9 @@ def _search(block, items: Items) -> pa.RecordBatch:
     begin = np.repeat(first[maybe], n) - items.place[entry]  # where the item would start
     found: dict[tuple[int, int], tuple[int, int]] = {}
     key = np.unique((item.astype(np.int64) << 34) | (begin + (1 << 24)), return_index=True, return_counts=True)
-    key, place, count = key
+    key, place, times = key
     item, doc, begin = item[place], doc[place], begin[place]
-    total = np.concatenate([[0], np.cumsum(count)])
+    total = np.concatenate([[0], np.cumsum(times)])
     near = total[np.searchsorted(key, key + items.most[item], "right")] - total[np.searchsorted(key, key - items.most[item])]
     enough = near >= np.maximum(1, items.size[item] - RUN + 1 - RUN * items.most[item])
     item, doc, begin = item[enough], doc[enough], begin[enough]
@@ -101,34 +158,43 @@ def _search(block, items: Items) -> pa.RecordBatch:
         for c in range(a, b, 4096):
             d, at = doc[c : min(b, c + 4096)], begin[c : min(b, c + 4096)]
             inside = lambda x: np.where((x >= words.bounds[d][:, None]) & (x < words.bounds[d + 1][:, None]), x, len(own))
-            window = padded[inside(at[:, None] + np.arange(size))]
-            same = walk(window, np.full(len(window), size), 3 * size) == items.walks[i]
-            pick = np.random.default_rng(i).integers(0, 3 * size, (2, items.samples))
-            likely = (same[:, pick[0]] & same[:, pick[1]]).any(axis=1)
-            d, at = d[likely], at[likely]
+            if items.walks[i] is not None:
+                window = padded[inside(at[:, None] + np.arange(size))]
+                likely = np.zeros(len(window), bool)
+                for turn in range(items.walks[i]):
+                    left = np.flatnonzero(~likely)
+                    likely[left] = alike(window[left], items.words[i][None, :], turn)
+                d, at = d[likely], at[likely]
             if not len(d):
                 continue
             far = edit_distance(items.words[i], padded[inside(at[:, None] + np.arange(-most, size + most))])
             for k in np.flatnonzero(far <= most).tolist():
                 new = (int(far[k]), max(0, int(at[k] - words.bounds[d[k]])))
                 found[int(d[k]), i] = min(found.get((int(d[k]), i), new), new)
-    pairs = sorted(found)
-    return pa.RecordBatch.from_arrays([
-        block.column(0).take(pa.array([p[0] for p in pairs], pa.int64())), pa.array([items.names[p[1]] for p in pairs], pa.int64()),
-        pa.array([found[p][1] for p in pairs], pa.int64()), pa.array([found[p][0] for p in pairs], pa.int32()),
-        pa.array([int(items.size[p[1]]) for p in pairs], pa.int32())], ["id", "item_id", "start_word", "edits", "item_words"])
+    rows = [(d, items.names[i], at, edits, int(items.size[i])) for (d, i), (edits, at) in sorted(found.items())]
+    for n, known in items.short.items():
+        first, codes = words.windows(n, own)
+        hit = np.flatnonzero(np.isin(codes, np.array(list(known), U64)))
+        _, once = np.unique(np.stack([words.doc[first[hit]].astype(U64), codes[hit]]), axis=1, return_index=True)
+        rows += [(int(words.doc[first[k]]), name, int(first[k] - words.bounds[words.doc[first[k]]]), 0, n)
+                 for k in hit[once].tolist() for name in known[int(codes[k])]]
+    doc, *rest = zip(*rows) if rows else ((),) * 5
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+    return pa.RecordBatch.from_arrays([block.column(0).take(pa.array(doc, pa.int64())), *map(pa.array, rest, kinds)],
+                                      ["id", "item_id", "start_word", "edits", "item_words"])
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-                    item_text: str = "text", edits: float = 0.2, least_words: int = 6, recall: float = 0.99) -> DataFrame:
+                    item_text: str = "text", edits: float = 0.2, least_words: int = LEAST_WORDS, recall: float = 0.99) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
     An item is found where some part of the document differs from it by at
     most ``edits`` word insertions, deletions or replacements per item word
     (letters A-Z in either case). Returns the ids, start_word (of the
     closest place), edits and item_words. Items under ``least_words`` words
-    are left out: ordinary prose contains them. Unedited items are always
-    found, edited ones with chance ``recall`` or more. Null or empty texts
+    are found word for word only, at their first place. Unedited items are
+    always found, edited ones with chance ``recall`` or more. Items without
+    words are found nowhere. Null or empty texts
     hold nothing; repeated rows are reported each. The benchmark is searched
     in parts of bounded size, each over all documents.
     """
@@ -153,7 +219,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", t
     return out.withColumnRenamed("id", doc_id)
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    found = benchmark_leaks(docs, items, doc_id=doc_id, **options).select(F.col(doc_id).alias("__leak")).distinct()
-    return docs.join(found, F.col(doc_id).eqNullSafe(F.col("__leak")), "left_anti")
+def without_leaks(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
+    """The rows that hold no benchmark item of ``least_words`` or more, judged row by row whatever their ids."""
+    keyed = with_row_keys(docs)
+    found = benchmark_leaks(keyed, items, doc_id=ROW, **options)
+    return without_rows(keyed, found.where(F.col("item_words") >= options.get("least_words", LEAST_WORDS)))

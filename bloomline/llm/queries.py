@@ -42,7 +42,7 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of the sources takes at weights 3, 1, 2."""
-    return mix_copies(read_table(spark, root, "documents")).drop("row_key")
+    return mix_copies(read_table(spark, root, "documents"))
 
 
 def tokeniser_fertility(spark: SparkSession, root: str) -> DataFrame:

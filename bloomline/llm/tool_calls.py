@@ -17,7 +17,18 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 
 _CALLS = "tool_calls array<struct<id:string,name:string,arguments:string>>"
-_KINDS = {"string": str, "number": (int, float), "integer": int, "boolean": bool, "array": list, "object": dict}
+_KINDS = {"string": str, "number": (int, float), "integer": int, "boolean": bool, "array": list, "object": dict,
+          "null": type(None)}
+
+
+def _is(value, kinds: str | list[str]) -> bool:
+    """Whether a value has one of the types that a JSON schema names; types it doesn't know hold nothing."""
+    if isinstance(value, bool):
+        return "boolean" in kinds if isinstance(kinds, list) else kinds == "boolean"
+    for kind in kinds if isinstance(kinds, list) else [kinds]:
+        if isinstance(value, _KINDS.get(kind, ())) or kind == "integer" and isinstance(value, float) and value.is_integer():
+            return True
+    return False
 
 
 def argument_errors(value, schema: dict | None) -> list[str]:
@@ -34,16 +45,27 @@ def argument_errors(value, schema: dict | None) -> list[str]:
             found += [f"unknown {k}"] if schema.get("additionalProperties", True) is False else []
         elif isinstance(own, str) and own.startswith("$"):
             continue  # the type of another call's result is not known yet
-        elif "type" in rule and (not isinstance(own, _KINDS[rule["type"]]) or isinstance(own, bool) and rule["type"] != "boolean"):
-            found.append(f"{k} is not of type {rule['type']}")
+        elif "type" in rule and not _is(own, rule["type"]):
+            found.append(f"{k} is not of type {rule['type'] if isinstance(rule['type'], str) else ' or '.join(rule['type'])}")
         elif "enum" in rule and own not in rule["enum"]:
             found.append(f"{k} is not an allowed value")
     return found
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys, no spaces and no escaped letters."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spaces and no escaped letters, except halves of characters, which only escapes can hold."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return text.encode("utf-8", "backslashreplace").decode()
+
+
+def _parsed(text: str):
+    """The value of a JSON text; ValueError where it is none, is nested too deep or holds a number that JSON has not."""
+    try:
+        value = json.loads(text)
+        canonical(value)
+    except RecursionError as error:
+        raise ValueError("nested too deep") from error
+    return value
 
 
 def _levels(calls: DataFrame) -> DataFrame:
@@ -95,7 +117,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
             status, errors, texts = [], [], []
             for r in batch.select(["id", "name", "arguments", "answered", "result", "level"]).to_pylist():
                 try:
-                    value = json.loads(r["arguments"] or "")
+                    value = _parsed(r["arguments"] or "")
                     wrong = argument_errors(value, schemas.get(r["name"]))
                     state = ("invalid_arguments" if wrong else "unordered" if r["level"] is None
                              else "ok" if r["answered"] else "no_result")

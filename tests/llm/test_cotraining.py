@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from bloomline.llm import cotraining
 from bloomline.llm.cotraining import quality_scores
 
 
@@ -27,3 +28,11 @@ def test_odd_rows(spark):
     assert quality_scores(docs, labels).count() == 5
     assert {r.score for r in quality_scores(docs, labels.limit(0)).collect()} == {0.5}
     assert quality_scores(docs.limit(0), labels).count() == 0
+
+
+def test_repeated_ids_reach_the_fit_once(spark, monkeypatch):
+    docs = spark.range(300).selectExpr("7L AS doc_id", "concat('same id ', id) AS text", "'s' AS source", "'en' AS lang")
+    seen, fit = [], cotraining.co_train
+    monkeypatch.setattr(cotraining, "co_train", lambda doc, code, pages, label, rounds: seen.append(len(label)) or fit(doc, code, pages, label, rounds))
+    labels = spark.createDataFrame([(9, True)], "doc_id long, good boolean")
+    assert quality_scores(docs, labels).count() == 300 and seen == [1]

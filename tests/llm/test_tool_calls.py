@@ -38,3 +38,14 @@ def test_links_orders_and_validates(spark):
     assert got[1, 5, "c"].errors == ["n is not of type integer"]
     assert got[2, 2, "v"].errors == ["missing q", "in is not an allowed value", "unknown k"]
     assert link_tool_calls(df.limit(0), SCHEMAS).count() == 0
+
+
+def test_odd_json_and_schema_types(spark):
+    schemas = {"find": {"properties": {"q": {"type": ["string", "null"]}, "n": {"type": "null"}, "k": {"type": "integer"}}}}
+    texts = ['{"q": "\\ud800"}', '{"q": null, "n": null, "k": 2.0}', '{"q": 1, "n": 0, "k": true}', '{"k": NaN}', '{"k": 1e999}',
+             '{"q": ' + "[" * 100_000 + "]" * 100_000 + "}"]
+    rows = [(1, i, "assistant", '{"tool_calls": [{"id": "c%d", "name": "find", "arguments": %s}]}' % (i, json.dumps(t))) for i, t in enumerate(texts)]
+    got = {r.turn: r for r in link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), schemas).collect()}
+    assert [got[i].status for i in range(6)] == ["no_result", "no_result", "invalid_arguments", "invalid_json", "invalid_json", "invalid_json"]
+    assert json.loads(got[0].json)["arguments"] == {"q": "\ud800"} and all(json.loads(r.json) for r in got.values())
+    assert got[2].errors == ["k is not of type integer", "n is not of type null", "q is not of type string or null"]
