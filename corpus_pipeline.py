@@ -3,6 +3,10 @@
 Each stage takes what its predecessor kept, stored as Parquet, and returns
 the documents it keeps with their columns unchanged; the last one adds the
 shard. ``run`` chains them over the ``documents`` table of a folder.
+
+Rows are judged one by one: ids may be null or repeated, and an empty table
+stays empty. Other columns pass through, whatever their names, but for
+``shard``, which the last stage sets.
 """
 
 from __future__ import annotations
@@ -15,24 +19,23 @@ from bloomline.llm.fertility import fertility_rules
 from bloomline.llm.leaks import without_leaks
 from bloomline.llm.mixing import mix
 from bloomline.llm.near_duplicates import near_duplicates
+from bloomline.llm.rows import ROW, with_row_keys, without_rows
 from bloomline.llm.sharding import sharded
 from bloomline.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows whose doc_id is not among ``rejected`` (a null id is a value too)."""
-    rejected = rejected.select(F.col("doc_id").alias("__rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("__rejected")), "left_anti")
-
-
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or oddly broken up by a public tokeniser."""
-    return _without(docs, fertility_rules(docs).where("NOT kept"))
+    """Drop documents that are too short, repetitive or oddly broken up by a public tokeniser; null texts are too short."""
+    keyed = with_row_keys(docs)
+    return without_rows(keyed, fertility_rules(keyed, doc_id=ROW).where("NOT kept"))
 
 
 def unique_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id from each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("NOT doc_id <=> component_id"))
+    """Keep one row of each group of near duplicates: that of smallest id, or one without an id if none has any."""
+    keyed = with_row_keys(docs)
+    groups = near_duplicates(keyed, doc_id=ROW).join(keyed.select(ROW, "doc_id"), ROW)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW))[ROW].alias(ROW))
+    return keyed.join(first.select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
