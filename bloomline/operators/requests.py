@@ -82,12 +82,8 @@ def regroup_labels(scored: DataFrame, key: str = "request_id") -> DataFrame:
 
 def score_requests(requests: DataFrame, net: Network) -> DataFrame:
     """Each request's class names in instance order, or its parse error."""
-    parsed = parse_requests(requests)
-    valid = score_instances(parsed.where(F.col("error").isNull()), net)
-    bad = parsed.where(F.col("error").isNotNull()).withColumn("label", F.lit(None).cast("string"))
-    rows = valid.select("request_id", "instance_idx", "label", "error").unionByName(
-        bad.select("request_id", "instance_idx", "label", "error"))
-    return regroup_labels(rows).select("request_id", "labels", "error")
+    # Failed requests have no features, hence no label, and pass through the same pass.
+    return regroup_labels(score_instances(parse_requests(requests), net)).select("request_id", "labels", "error")
 
 
 def served_versions(requests: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -217,11 +213,8 @@ def replay_requests(requests: DataFrame, promotions: DataFrame, weights: DataFra
               .when(F.col("version").isNull(), F.lit("no_version"))
               .when(~loadable, F.lit("not_loadable")))
     parsed = parsed.withColumn("error", status)
-    good = score_instances_by_version(parsed.where(F.col("error").isNull()), nets).withColumn(
-        "label", decode(F.col("class")))
-    bad = parsed.where(F.col("error").isNotNull()).withColumn("label", F.lit(None).cast("string"))
-    cols = ["request_id", "version", "instance_idx", "label", "error"]
-    rows = good.select(*cols).unionByName(bad.select(*cols))
+    # Rows without features or a loadable version get no class and pass through the same pass.
+    rows = score_instances_by_version(parsed, nets).withColumn("label", decode(F.col("class")))
     return rows.groupBy("request_id", "version").agg(
         F.first("error", ignorenulls=True).alias("error"),
         F.array_sort(F.collect_list(F.when(F.col("error").isNull(),
