@@ -80,7 +80,8 @@ def processing_job(spark: SparkSession, url: str, table: str, lake: str, partiti
     raw = jdbc.scan_jdbc(spark, url, table, *(bounds or ()), **options)
     if types:
         raw = raw.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in raw.columns])
-    parquet.sink_parquet(prepare.clean_staging(raw), lake, partitions)
+    # The even parts need two passes; a live table must not change between them.
+    parquet.sink_parquet(cut_lineage(prepare.clean_staging(raw)), lake, partitions)
     return spark.read.parquet(lake)
 
 
