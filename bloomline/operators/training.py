@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.network import Network
@@ -150,36 +150,43 @@ class AdamState:
 
 
 def weighted_examples(training: DataFrame, features: Sequence[str] = MEASUREMENTS,
-                      target: str = TARGET) -> DataFrame:
-    """Distinct (float32 features, target) rows with their multiplicity.
+                      target: str = TARGET, parts: Sequence[Column] = ()) -> DataFrame:
+    """Distinct (float32 features, target) rows with their multiplicity ``w``.
+
+    For each of ``parts``, a condition on the training rows, ``w0``, ``w1``, ...
+    count the copies that meet it.
 
     The result is coalesced to at most a few partitions per core: every
     training step is one task per partition, so this bounds the tasks per
     step by the cluster size rather than the data size.
     """
     xs = [col(c).cast("float").cast("double").alias(f"x{i}") for i, c in enumerate(features)]
-    examples = (training.select(*xs, col(target).cast("int").alias("y"))
+    own = [f"w{k}" for k in range(len(parts))]
+    examples = (training.select(*xs, col(target).cast("int").alias("y"), *[p.alias(w) for w, p in zip(own, parts)])
                 .groupBy(*[f"x{i}" for i in range(len(features))], "y")
-                .agg(F.count(F.lit(1)).cast("double").alias("w")))
+                .agg(F.count(F.lit(1)).cast("double").alias("w"), *[F.count_if(w).cast("double").alias(w) for w in own]))
     limit = 4 * training.sparkSession.sparkContext.defaultParallelism
     return examples.coalesce(limit)
 
 
 def gradient_jobs(examples: DataFrame, thetas: Sequence[np.ndarray], shapes: Sequence | None = None,
-                  inputs: Sequence[Sequence[int]] | None = None) -> list[tuple[np.ndarray, float, float]]:
+                  inputs: Sequence[Sequence[int]] | None = None,
+                  counts: Sequence[str] | None = None) -> list[tuple[np.ndarray, float, float]]:
     """Summed gradient, loss and weight for several parameter vectors in one Spark job.
 
     Each task reads its rows once and evaluates every network on them, each
     with its own ``shapes`` and on its own ``inputs`` (numbers of the x
-    columns; default: the specimen classifier on all four). The per-task sums
-    are added up by a partial-then-final aggregation, so only the parameters
-    plus two numbers per network reach the driver.
+    columns; default: the specimen classifier on all four). ``counts`` names
+    the column that tells how often each network sees a row (default: w). The
+    per-task sums are added up by a partial-then-final aggregation, so only the
+    parameters plus two numbers per network reach the driver.
     """
     params = [t.copy() for t in thetas]
     shapes = shapes or [LAYER_SHAPES] * len(params)
     inputs = inputs or [range(s[0][1]) for s in shapes]
     names = [f"x{i}" for i in range(1 + max(max(own) for own in inputs))]
     columns = [list(own) for own in inputs]
+    counts = list(counts or ["w"] * len(params))
     ends = np.cumsum([len(p) + 2 for p in params])
 
     def partition_gradients(batches: Iterator) -> Iterator:
@@ -192,8 +199,8 @@ def gradient_jobs(examples: DataFrame, thetas: Sequence[np.ndarray], shapes: Seq
                 continue
             x = np.column_stack([batch.column(n).to_numpy(zero_copy_only=False) for n in names])
             y = batch.column("y").to_numpy(zero_copy_only=False).astype(np.int64)
-            w = batch.column("w").to_numpy(zero_copy_only=False)
-            for layers, own, end in zip(nets, columns, ends):
+            for layers, own, count, end in zip(nets, columns, counts, ends):
+                w = batch.column(count).to_numpy(zero_copy_only=False)
                 loss, g = loss_and_gradient(layers, x[:, own], y, w)
                 total[end - 2 - len(g):end] += np.concatenate([g, [loss, w.sum()]])
         yield pa.RecordBatch.from_arrays(
@@ -203,7 +210,7 @@ def gradient_jobs(examples: DataFrame, thetas: Sequence[np.ndarray], shapes: Seq
     # 256 tasks) is enough to add them, and fewer reduce tasks cut the
     # latency of every step.
     reducers = max(1, examples.rdd.getNumPartitions() // 256)
-    rows = (examples.select(*names, "y", "w").mapInArrow(partition_gradients, _GRAD_SCHEMA)
+    rows = (examples.select(*names, "y", *sorted(set(counts))).mapInArrow(partition_gradients, _GRAD_SCHEMA)
             .repartition(reducers, "idx").groupBy("idx").agg(F.sum("value").alias("value")).collect())
     sums = np.zeros(ends[-1])
     for r in rows:
@@ -344,6 +351,35 @@ def train_many(training: DataFrame, settings: Sequence[TrainSettings], start: Ne
             for st, shape, own in zip(states, shapes, columns)]
 
 
+def train_parts(training: DataFrame, parts: Sequence[Column], settings: TrainSettings | None = None,
+                model: str = "candidate") -> list[Network]:
+    """One specimen classifier per condition, each trained on the rows that meet it alone.
+
+    Every step is one Spark job for all of them. Rows outside its condition
+    have no influence on a network, not even on how its inputs are scaled.
+    The networks get the versions 0, 1, ...
+    """
+    settings, d = settings or TrainSettings(), len(MEASUREMENTS)
+    names = [f"part{k}_{c}" for k in range(len(parts)) for c in MEASUREMENTS]
+    own = training.select(*[F.when(p, col(c)).alias(f"part{k}_{c}") for k, p in enumerate(parts) for c in MEASUREMENTS])
+    centre, scale = _scaling(own, settings, names)
+    examples = weighted_examples(training, parts=parts).withColumns({f"x{i}": F.col(f"x{i % d}") for i in range(d, len(names))})
+    examples = cut_lineage(_scaled(examples, centre, scale), keep_in_memory=True)
+    inputs = [range(k * d, (k + 1) * d) for k in range(len(parts))]
+    try:
+        start = flatten(init_layers(settings.seed))
+        states = [Adam(lr=settings.learning_rate).start(start) for _ in parts]
+        for _ in range(settings.steps):
+            results = gradient_jobs(examples, [s.theta for s in states], [LAYER_SHAPES] * len(parts), inputs,
+                                    [f"w{k}" for k in range(len(parts))])
+            for state, (g, _, n) in zip(states, results):
+                state.step(g / max(n, 1.0))
+    finally:
+        examples.unpersist()
+    return [Network.from_matrices(model, k, unstandardise(unflatten(s.theta), centre[list(i)], scale[list(i)]))
+            for k, (s, i) in enumerate(zip(states, inputs))]
+
+
 def _scaling(training: DataFrame, settings: TrainSettings, features: Sequence[str]):
     if settings.standardise_inputs:
         return feature_scaling(training, features)

@@ -20,7 +20,7 @@ from ..operators import training as tr
 from ..operators.sampling import assign_batches as batches, shard_rows as shards
 from ..schema import DATA_COLUMNS, DEFAULT_MODEL, DEFAULT_VERSION, LABEL_NAMES, MEASUREMENTS, TARGET, layer_shapes
 from ..sources import csv as csv_source
-from ..sources import jdbc, parquet
+from ..sources import jdbc, merging, parquet
 from ..session import cut_lineage, path_exists
 from ..tables import read_table
 from .common import processed_rows, weights, workspace
@@ -119,6 +119,12 @@ def combined_training_table(spark: SparkSession, lake: str) -> DataFrame:
     return parquet.scan_alike(spark, lake, alike)
 
 
+def compact_lake_job(spark: SparkSession, lake: str, n: int = 4) -> DataFrame:
+    """Merge the lake's small files into at most ``n``, undisturbing to readers and streams; returns its rows."""
+    merging.merge_files(spark, lake, n)
+    return merging.read_lake(spark, lake)
+
+
 # ------------------------------------------------------------ model store
 
 
