@@ -54,16 +54,64 @@ def test_base_scores_and_gain(spark):
     assert sum(r.score for r in away) > 0.8 * sum(r.base_score for r in away)
 
 
-def test_probabilities_of_all_texts_add_up_to_one(spark):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_probabilities_of_all_texts_add_up_to_one(spark, order):
     texts = [" ".join(x) for n in range(8) for x in itertools.product("abu", repeat=n)]
     ids = (i for i in itertools.count() if held(i))
     rows = [(next(ids), t) for t in texts]
     train = [i for i in range(60) if not held(i)]
     rows += [(i, ["a", "b", "a b", "", "b b a"][i % 5]) for i in train]
-    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), order=order).where("held_out").collect()
     assert 0.97 < sum(10**r.score for r in got) < 1.001
 
 
+def plain_scores(rows, order):
+    """log10 probabilities by dictionaries: absolute discounting, each level falling back to the next shorter one."""
+    counts = [Counter() for _ in range(order)]
+    grams = lambda t: [[tuple(([None] * order + t)[i + order - n : i + order]) + (w,) for n in range(order)] for i, w in enumerate(t)]
+    for i, x in rows:
+        if not held(i):
+            for own in grams(tokens(x)):
+                for n, g in enumerate(own):
+                    counts[n][g] += 1
+    d = []
+    for c in counts:
+        ones, twos = (sum(v == k for v in c.values()) for k in (1, 2))
+        d.append(ones / (ones + 2 * twos) if ones and twos else 0.5)
+    after = [{} for _ in range(order)]
+    for n, c in enumerate(counts):
+        for g, v in c.items():
+            after[n].setdefault(g[:-1], []).append(v)
+    out = {}
+    for i, x in rows:
+        score = 0
+        for own in grams(tokens(x)):
+            total, kinds = sum(counts[0].values()), len(counts[0])
+            p = (counts[0][own[0]] - d[0] if counts[0][own[0]] else d[0] * kinds) / total
+            for n in range(1, order):
+                seen = after[n].get(own[n][:-1])
+                if seen:
+                    p = (max(counts[n][own[n]] - d[n], 0) + d[n] * len(seen) * p) / sum(seen)
+            score += math.log10(p)
+        out[i] = score
+    return out
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_match_plain_counts(spark, monkeypatch, order):
+    monkeypatch.setattr("bloomline.llm.exchange.BLOCK_BYTES", 200)
+    rnd = random.Random(order)
+    rows = [(i, " ".join(rnd.choice("a b c d e f Gg hh".split()) for _ in range(rnd.randrange(12)))) for i in range(120)]
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")  # discounts are worked out per shard
+    try:
+        got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), order=order).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+    for i, want in plain_scores(rows, order).items():
+        assert math.isclose(got[i], want, rel_tol=0.02, abs_tol=0.02)
+
+
 def test_nothing_to_learn_from(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     i = next(i for i in itertools.count() if held(i))
