@@ -62,7 +62,7 @@ class SuccessorTrie:
         self.bits, self.after = U64(bits), U64((1 << bits) - 1)
         context = pairs >> self.bits
         start = runs(context)
-        size = np.diff([*start, len(pairs)])
+        size = np.diff(start, append=len(pairs))
         seen = np.add.reduceat(counts, start) if len(start) else counts
         d = discount(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
         self.contexts = EliasFano(context[start], 1 << 64 - bits)
@@ -74,16 +74,20 @@ class SuccessorTrie:
 
     def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the discounted share of each pair and of what its context leaves to single words."""
-        own, back = np.zeros(len(pairs), np.uint16), np.ones(len(pairs), np.uint16)
-        rank = self.contexts.find(pairs >> self.bits)
+        context = pairs >> self.bits
+        start = runs(context)  # neighbours with one context share its search
+        rank = self.contexts.find(context[start])
+        back, known = np.ones(len(start), np.uint16), np.flatnonzero(rank >= 0)
+        if len(known):
+            kinds = self.pointers[rank[known] + 1] - self.pointers[rank[known]]
+            back[known] = quantise(np.minimum(restore(self.unit[rank[known]]) * kinds, 1.0))
+        size = np.diff(start, append=len(pairs))
+        rank, own = np.repeat(rank, size), np.zeros(len(pairs), np.uint16)
         known = np.flatnonzero(rank >= 0)
         if len(known):
-            rank = rank[known]
-            kinds = self.pointers[rank + 1] - self.pointers[rank]
-            back[known] = quantise(np.minimum(restore(self.unit[rank]) * kinds, 1.0))
-            at = self.successors.find((rank.astype(U64) << self.bits) | (pairs[known] & self.after))
+            at = self.successors.find((rank[known].astype(U64) << self.bits) | (pairs[known] & self.after))
             own[known[at >= 0]] = self.share[at[at >= 0]]
-        return own, back
+        return own, np.repeat(back, size)
 
 
 def _grouped(keys: np.ndarray, weights: np.ndarray):
@@ -91,7 +95,7 @@ def _grouped(keys: np.ndarray, weights: np.ndarray):
     order = np.argsort(keys)
     start = runs(keys[order])
     group = np.empty(len(keys), np.int64)
-    group[order] = np.repeat(np.arange(len(start)), np.diff([*start, len(keys)]))
+    group[order] = np.repeat(np.arange(len(start)), np.diff(start, append=len(keys)))
     total = np.add.reduceat(weights[order], start) if len(start) else weights
     return keys[order[start]], total, group
 
