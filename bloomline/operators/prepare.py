@@ -11,6 +11,7 @@ from ..functions.numbers import float32
 from .ordering import global_positions
 from .sizing import broadcast_if_small
 from ..schema import DATA_COLUMNS, MEASUREMENTS, TARGET, col
+from ..session import cut_lineage
 
 
 def stamp_ingest_time(df: DataFrame, at=None, column: str = "timestamp") -> DataFrame:
@@ -127,6 +128,38 @@ def detect_new_rows(source: DataFrame, seen: DataFrame, columns: Sequence[str] =
     return source.select(*cols).exceptAll(seen.select(*cols))
 
 
+def detect_few_new_rows(source: DataFrame, seen: DataFrame, columns: Sequence[str] = DATA_COLUMNS,
+                        buckets: int = 1 << 16) -> DataFrame:
+    """The rows of :func:`detect_new_rows`, without a shuffle of what both tables hold alike.
+
+    Rows fall into buckets by a hash of their content. Each bucket has a row
+    count and two additive checksums (64 bits together), which every task sums
+    up before they are shuffled; rows are compared only in buckets where the
+    tables differ. This pays when new rows are fewer than ``buckets``. When
+    most buckets differ, all rows are compared at once. Both tables are read
+    twice, so they must be stored ones.
+    """
+    content = [c for name in columns for c in (F.isnull(col(name)), col(name))]
+    bucket = F.pmod(F.xxhash64(*content), F.lit(buckets)).cast("int").alias("bucket")
+    check = F.xxhash64(F.lit("check"), *content)
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        parts = [F.lit(1), F.shiftright(check, 32), check.bitwiseAND(F.lit(0xFFFFFFFF))]
+        return rows.select(bucket, *[(p * F.lit(sign)).cast("bigint").alias(f"s{k}") for k, p in enumerate(parts)])
+
+    sums = signed(source, 1).unionByName(signed(seen, -1)).groupBy("bucket").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(3)])
+    changed = cut_lineage(sums.where("s0 <> 0 OR s1 <> 0 OR s2 <> 0").select("bucket"))
+    if changed.count() > buckets // 2:
+        return detect_new_rows(source, seen, columns)
+
+    def affected(rows: DataFrame) -> DataFrame:
+        # At most half of ``buckets`` numbers are broadcast.
+        own = rows.select(*[col(c) for c in columns], bucket.alias("__bucket"))
+        return own.join(F.broadcast(changed), F.col("__bucket") == F.col("bucket"), "left_semi")
+
+    return detect_new_rows(affected(source), affected(seen), columns)
+
+
 def finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 

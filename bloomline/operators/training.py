@@ -1,12 +1,16 @@
 """Synchronous data-parallel training of the ReLU classifier on Spark.
 
-Every optimisation step is one Spark job: the current parameters travel
+Every full-batch step is one Spark job: the current parameters travel
 to the tasks inside the function closure (163 numbers), each task runs
 the forward and backward pass over its partition with NumPy on Arrow
 batches and emits gradient sums, and a partial-then-final aggregation
 adds them up. Only the 163 summed gradients reach the driver, which
 applies the Adam update. The examples never leave the executors.
 
+The mini-batch schedule would need a job per mini-batch that way. There each
+task is a replica that trains on its own rows for an epoch, and the replicas'
+parameters are averaged between epochs, so an epoch is one job.
+
 Equal rows contribute equal gradients, so training rows are first
 reduced to distinct rows with a count (the loss is a weighted mean);
 this is exact and shrinks staged data, where the same specimen is
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 from ..functions.network import Network
 from ..schema import LABEL_NAMES, LAYER_SHAPES, MEASUREMENTS, TARGET, col, layer_shapes, parameter_positions
 from ..session import cut_lineage
-from .sampling import assign_batches, shard_rows
+from .sampling import shard_rows
 
 FARTHEST = 1000.0
 _GRAD_SCHEMA = "idx int, value double"
@@ -43,24 +47,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def flatten(layers) -> np.ndarray:
     """Parameters in ``parameter_positions`` order (per output: bias, then weights)."""
-    out = []
-    for w, b in layers:
-        for j in range(w.shape[0]):
-            out.append(b[j])
-            out.extend(w[j])
-    return np.asarray(out, dtype=np.float64)
+    return np.concatenate([np.column_stack([b, w]).ravel() for w, b in layers])
 
 
 def unflatten(theta: np.ndarray, shapes=LAYER_SHAPES):
     layers, k = [], 0
     for n_out, n_in in shapes:
-        w = np.empty((n_out, n_in))
-        b = np.empty(n_out)
-        for j in range(n_out):
-            b[j] = theta[k]
-            w[j] = theta[k + 1:k + 1 + n_in]
-            k += 1 + n_in
-        layers.append((w, b))
+        rows = theta[k:k + n_out * (1 + n_in)].reshape(n_out, 1 + n_in)
+        layers.append((rows[:, 1:], rows[:, 0]))
+        k += rows.size
     return layers
 
 
@@ -169,6 +164,17 @@ def weighted_examples(training: DataFrame, features: Sequence[str] = MEASUREMENT
     return examples.coalesce(limit)
 
 
+def _summed(values: DataFrame, examples: DataFrame) -> list:
+    """The (idx, value) rows that the tasks over ``examples`` emit, added up by idx.
+
+    Each task emits a few hundred rows; a handful of reducers (one per 256
+    tasks) is enough to add them, and fewer reduce tasks cut the latency of
+    every step.
+    """
+    reducers = max(1, examples.rdd.getNumPartitions() // 256)
+    return values.repartition(reducers, "idx").groupBy("idx").agg(F.sum("value").alias("value")).collect()
+
+
 def gradient_jobs(examples: DataFrame, thetas: Sequence[np.ndarray], shapes: Sequence | None = None,
                   inputs: Sequence[Sequence[int]] | None = None,
                   counts: Sequence[str] | None = None) -> list[tuple[np.ndarray, float, float]]:
@@ -206,12 +212,7 @@ def gradient_jobs(examples: DataFrame, thetas: Sequence[np.ndarray], shapes: Seq
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["idx", "value"])
 
-    # Each task emits a few hundred rows; a handful of reducers (one per
-    # 256 tasks) is enough to add them, and fewer reduce tasks cut the
-    # latency of every step.
-    reducers = max(1, examples.rdd.getNumPartitions() // 256)
-    rows = (examples.select(*names, "y", *sorted(set(counts))).mapInArrow(partition_gradients, _GRAD_SCHEMA)
-            .repartition(reducers, "idx").groupBy("idx").agg(F.sum("value").alias("value")).collect())
+    rows = _summed(examples.select(*names, "y", *sorted(set(counts))).mapInArrow(partition_gradients, _GRAD_SCHEMA), examples)
     sums = np.zeros(ends[-1])
     for r in rows:
         sums[r.idx] = r.value
@@ -223,6 +224,49 @@ def gradient_job(examples: DataFrame, theta: np.ndarray, shapes=LAYER_SHAPES) ->
     return gradient_jobs(examples, [theta], [shapes])[0]
 
 
+def minibatches(batches: Iterator, names: Sequence[str], size: int) -> Iterator[np.ndarray]:
+    """Rows of ``size`` at a time, in order and across Arrow batches; the last part may be shorter."""
+    rest = np.empty((0, len(names)))
+    for batch in batches:
+        rest = np.concatenate([rest, np.column_stack([batch.column(n).to_numpy(zero_copy_only=False) for n in names])])
+        whole = len(rest) // size * size
+        yield from np.split(rest[:whole], whole // size) if whole else ()
+        rest = rest[whole:]
+    if len(rest):
+        yield rest
+
+
+def replica_epoch(replicas: DataFrame, state: AdamState, shapes, batch_size: int) -> AdamState:
+    """One pass over all rows in one Spark job: the mean of the optimiser states that the replicas reach.
+
+    Each partition is a replica. It starts from ``state`` and takes one Adam
+    step per ``batch_size`` of its rows, which it streams and never holds
+    whole. Replicas count by their rows, so an empty one has no say.
+    """
+    names = [*[f"x{i}" for i in range(shapes[0][1])], "y"]
+    adam, begin = state.adam, np.concatenate([state.theta, state.m, state.s, [state.t]])
+
+    def take_steps(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        own = AdamState(adam, *np.split(begin[:-1], 3), int(begin[-1]))
+        n = 0
+        for rows in minibatches(batches, names, batch_size):
+            _, g = loss_and_gradient(unflatten(own.theta, shapes), rows[:, :-1], rows[:, -1].astype(np.int64), np.ones(len(rows)))
+            own.step(g / len(rows))
+            n += len(rows)
+        reached = n * np.concatenate([own.theta, own.m, own.s, [own.t, 1.0]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(reached), dtype=np.int32)), pa.array(reached)], ["idx", "value"])
+
+    sums = np.zeros(len(begin) + 1)
+    for r in _summed(replicas.select(*names).mapInArrow(take_steps, _GRAD_SCHEMA), replicas):
+        sums[r.idx] = r.value
+    if sums[-1] == 0:
+        return state
+    mean = sums[:-1] / sums[-1]
+    return AdamState(adam, *np.split(mean[:-1], 3), round(mean[-1]))
+
+
 def batch_gradient(training: DataFrame, net: Network) -> tuple[np.ndarray, float, float]:
     """Mean-loss gradient of ``net`` over the training rows, the mean loss and row count."""
     examples = weighted_examples(training)
@@ -274,9 +318,10 @@ class TrainSettings:
     """Optimisation settings.
 
     ``batch_size`` None trains on the full batch every step (one Spark job
-    per step); a number follows the sharded mini-batch schedule (``shards``
-    replicas, ``batch_size`` rows each per step), which costs one Spark job
-    per mini-batch and suits small tables only.
+    per step); a number follows the sharded mini-batch schedule: the rows are
+    dealt to ``shards`` replicas, each takes a step per ``batch_size`` of its
+    own rows, and the replicas average their parameters after every epoch
+    (one Spark job). Take as many shards as tasks run at once on large tables.
     """
 
     learning_rate: float = 0.05
@@ -301,22 +346,16 @@ def train(training: DataFrame, settings: TrainSettings, start: Network | None =
     shapes = layer_shapes(len(features), classes)
     centre, scale = _scaling(training, settings, features)
     theta = _initial(settings, start, centre, scale, shapes)
-    batched = assign_batches(shard_rows(training, settings.shards, settings.seed), settings.shards,
-                             settings.batch_size)
     xs = [col(c).cast("float").cast("double").alias(f"x{i}") for i, c in enumerate(features)]
-    rows = _scaled(batched.select(*xs, col(target).cast("int").alias("y"), F.lit(1.0).alias("w"),
-                                  "batch"), centre, scale)
-    rows = cut_lineage(rows, keep_in_memory=True)
+    dealt = shard_rows(training.select(*xs, col(target).cast("int").alias("y")), settings.shards, settings.seed)
+    replicas = dealt.repartitionById(settings.shards, F.col("shard")).sortWithinPartitions("pos")
+    replicas = cut_lineage(_scaled(replicas, centre, scale), keep_in_memory=True)
     try:
-        n_batches = rows.agg(F.max("batch")).collect()[0][0]
-        n_batches = 0 if n_batches is None else n_batches + 1
         state = Adam(lr=settings.learning_rate).start(theta)
         for _ in range(settings.epochs):
-            for b in range(n_batches):
-                g, _, n = gradient_job(rows.where(F.col("batch") == b), state.theta, shapes)
-                state.step(g / max(n, 1.0))
+            state = replica_epoch(replicas, state, shapes, settings.batch_size)
     finally:
-        rows.unpersist()
+        replicas.unpersist()
     return Network.from_matrices(model, version, unstandardise(unflatten(state.theta, shapes), centre, scale))
 
 

@@ -183,6 +183,19 @@ def train_classifier(spark: SparkSession, root: str, model: str = "candidate", v
     return models.network_rows(spark, net)
 
 
+def train_on_replicas(spark: SparkSession, root: str, model: str = "candidate", version: int = 1, epochs: int = 5,
+                      settings: tr.TrainSettings | None = None) -> DataFrame:
+    """Fit the classifier by mini-batches of 64 rows on as many replicas as tasks run at once; returns its parameter rows.
+
+    Unlike a full-batch step, which reads every row for one update, an epoch
+    here makes thousands of updates in one Spark job, so a few epochs do on
+    large tables. Small ones need more (100 for a few hundred rows).
+    """
+    settings = settings or tr.TrainSettings(learning_rate=0.001, batch_size=64, epochs=epochs,
+                                            shards=spark.sparkContext.defaultParallelism)
+    return train_classifier(spark, root, model, version, settings)
+
+
 def warm_start(spark: SparkSession, root: str, model: str = DEFAULT_MODEL, start_version: int = 4,
                version: int | None = None, settings: tr.TrainSettings | None = None) -> DataFrame:
     """Continue training from a stored loadable version; optimiser state starts fresh."""
@@ -407,12 +420,12 @@ def incremental_processing_job(spark: SparkSession, staging: DataFrame, lake: st
     New rows are the multiset difference between all processed staging rows
     and the lake (NULL equals NULL, NaN equals NaN), so late rows of a known
     run are found, a rerun adds nothing, and a run stopped at any point is
-    completed by the next. Equal rows are counted before they are shuffled.
+    completed by the next. Rows are shuffled only where checksums differ.
     Returns the appended rows.
     """
     new = prepare.clean_staging(staging).select(*DATA_COLUMNS)
     if path_exists(spark, lake):
-        new = prepare.detect_new_rows(new, parquet.scan_parquet_dir(spark, lake))
+        new = prepare.detect_few_new_rows(new, parquet.scan_parquet_dir(spark, lake))
     new = cut_lineage(new)
     new.write.mode("append").parquet(lake)
     return new
@@ -482,7 +495,7 @@ def retrain(spark: SparkSession, features: DataFrame, targets: DataFrame, stagin
 
     def stage() -> int:
         source = prepare.attach_labels(features, targets).select(*DATA_COLUMNS)
-        new = cut_lineage(prepare.detect_new_rows(source, staged.where(F.col("run") < run)))
+        new = cut_lineage(prepare.detect_few_new_rows(cut_lineage(source), staged.where(F.col("run") < run)))
         _replace_parts(_of_run(prepare.stamp_ingest_time(new).select(*columns), run), place("staging"), "run")
         return new.count()
 
