@@ -8,6 +8,7 @@ touch the inputs.
 
 from __future__ import annotations
 
+import math
 import os
 from datetime import datetime, timezone
 
@@ -183,17 +184,20 @@ def train_classifier(spark: SparkSession, root: str, model: str = "candidate", v
     return models.network_rows(spark, net)
 
 
-def train_on_replicas(spark: SparkSession, root: str, model: str = "candidate", version: int = 1, epochs: int = 5,
-                      settings: tr.TrainSettings | None = None) -> DataFrame:
-    """Fit the classifier by mini-batches of 64 rows on as many replicas as tasks run at once; returns its parameter rows.
+def train_on_replicas(spark: SparkSession, root: str, model: str = "candidate", version: int = 1, steps: int = 400,
+                      learning_rate: float = 0.005, batch_size: int = 64) -> DataFrame:
+    """Fit the classifier by mini-batches on as many replicas as tasks run at once; returns its parameter rows.
 
     Unlike a full-batch step, which reads every row for one update, an epoch
-    here makes thousands of updates in one Spark job, so a few epochs do on
-    large tables. Small ones need more (100 for a few hundred rows).
+    here makes many updates in one Spark job. The replicas pass over their
+    rows until each has taken about ``steps`` steps, at least twice and at
+    most 100 times, so large tables need few epochs.
     """
-    settings = settings or tr.TrainSettings(learning_rate=0.001, batch_size=64, epochs=epochs,
-                                            shards=spark.sparkContext.defaultParallelism)
-    return train_classifier(spark, root, model, version, settings)
+    fit, _ = split_heldout(prepare.training_rows(processed_rows(spark, root)))
+    replicas, rows = spark.sparkContext.defaultParallelism, fit.count()
+    epochs = min(100, max(2, math.ceil(steps * batch_size * replicas / rows))) if rows else 0
+    settings = tr.TrainSettings(learning_rate=learning_rate, batch_size=batch_size, epochs=epochs, shards=replicas)
+    return models.network_rows(spark, tr.train(fit, settings, model=model, version=version))
 
 
 def warm_start(spark: SparkSession, root: str, model: str = DEFAULT_MODEL, start_version: int = 4,

@@ -3,7 +3,10 @@
 import numpy as np
 import pyarrow as pa
 
+from bloomline.operators import models, prepare
 from bloomline.operators import training as tr
+from bloomline.plans import jobs
+from bloomline.plans.common import processed_rows
 from bloomline.schema import LAYER_SHAPES
 
 
@@ -44,3 +47,9 @@ def test_an_epoch_averages_what_the_replicas_reach(spark):
         assert np.allclose(getattr(got, name), want, atol=1e-12)
     assert got.t == round((60 * 4 + 30 * 2) / 90)
     assert tr.replica_epoch(df.where("false"), state, LAYER_SHAPES, 16) is state
+
+
+def test_replicas_learn_to_name_unseen_rows(spark, sf001):
+    net = models.fetch_network(jobs.train_on_replicas(spark, sf001), "candidate", 1)
+    _, held = jobs.split_heldout(prepare.training_rows(processed_rows(spark, sf001)))
+    assert jobs.heldout_accuracy(held, net) >= 0.90
