@@ -60,35 +60,34 @@ def unflatten(theta: np.ndarray, shapes=LAYER_SHAPES):
 
 
 def forward(layers, x: np.ndarray) -> tuple[np.ndarray, list]:
-    """Logits and the cached pre-activations of every layer."""
-    a, cache = x, []
+    """Logits (one row per class) and the inputs of every layer; ``x`` has one row per feature."""
+    a, inputs = x, []
     for k, (w, b) in enumerate(layers):
-        z = a @ w.T + b
-        cache.append((a, z))
-        a = z if k == len(layers) - 1 else np.maximum(z, 0.0)
-    return a, cache
+        inputs.append(a)
+        z = w @ a + b[:, None]
+        a = z if k == len(layers) - 1 else np.maximum(z, 0.0, out=z)
+    return a, inputs
 
 
 def loss_and_gradient(layers, x: np.ndarray, y: np.ndarray, weight: np.ndarray):
-    """Weighted sum of cross-entropy losses and of its parameter gradients."""
-    logits, cache = forward(layers, x)
-    m = logits.max(axis=1, keepdims=True)
-    e = np.exp(logits - m)
-    s = e.sum(axis=1, keepdims=True)
-    lse = (m + np.log(s))[:, 0]
+    """Weighted sum of cross-entropy losses and of its parameter gradients.
+
+    Values of one feature or unit lie side by side inside, since networks are
+    narrow and batches long: NumPy then runs along the examples.
+    """
+    logits, inputs = forward(layers, x.T)
     rows = np.arange(len(y))
-    loss = float(np.sum(weight * (lse - logits[rows, y])))
-    delta = e / s
-    delta[rows, y] -= 1.0
-    delta *= weight[:, None]
+    m = logits.max(axis=0)
+    e = np.exp(logits - m)
+    s = e.sum(axis=0)
+    loss = float(np.sum(weight * (m + np.log(s) - logits[y, rows])))
+    delta = e * (weight / s)
+    delta[y, rows] -= weight
     grads = [None] * len(layers)
     for k in range(len(layers) - 1, -1, -1):
-        a_prev, z = cache[k]
-        if k < len(layers) - 1:
-            delta = delta * (z > 0)
-        grads[k] = (delta.T @ a_prev, delta.sum(axis=0))
+        grads[k] = (delta @ inputs[k].T, delta.sum(axis=1))
         if k > 0:
-            delta = delta @ layers[k][0]
+            delta = (layers[k][0].T @ delta) * (inputs[k] > 0)
     return loss, flatten(grads)
 
 
@@ -175,7 +174,37 @@ def _summed(values: DataFrame, examples: DataFrame) -> list:
     return values.repartition(reducers, "idx").groupBy("idx").agg(F.sum("value").alias("value")).collect()
 
 
-def gradient_jobs(examples: DataFrame, thetas: Sequence[np.ndarray], shapes: Sequence | None = None,
+@dataclass
+class Blocks:
+    """Examples as matrices: each row of ``frame`` holds the bytes of one, with a matrix row for each of ``columns``.
+
+    Every training step reads all examples, and Python takes a matrix over
+    far sooner than as many rows.
+    """
+
+    frame: DataFrame
+    columns: list[str]
+
+    @staticmethod
+    def of(examples: DataFrame) -> "Blocks":
+        def pack(batches: Iterator) -> Iterator:
+            import pyarrow as pa
+
+            for batch in batches:
+                values = np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+                yield pa.RecordBatch.from_arrays([pa.array([values.tobytes()], pa.binary())], ["block"])
+
+        return Blocks(examples.mapInArrow(pack, "block binary"), examples.columns)
+
+    def kept(self) -> "Blocks":
+        """The same blocks, computed once and held in memory."""
+        return Blocks(cut_lineage(self.frame, keep_in_memory=True), self.columns)
+
+    def unpersist(self) -> None:
+        self.frame.unpersist()
+
+
+def gradient_jobs(examples: DataFrame | Blocks, thetas: Sequence[np.ndarray], shapes: Sequence | None = None,
                   inputs: Sequence[Sequence[int]] | None = None,
                   counts: Sequence[str] | None = None) -> list[tuple[np.ndarray, float, float]]:
     """Summed gradient, loss and weight for several parameter vectors in one Spark job.
@@ -190,9 +219,10 @@ def gradient_jobs(examples: DataFrame, thetas: Sequence[np.ndarray], shapes: Seq
     params = [t.copy() for t in thetas]
     shapes = shapes or [LAYER_SHAPES] * len(params)
     inputs = inputs or [range(s[0][1]) for s in shapes]
-    names = [f"x{i}" for i in range(1 + max(max(own) for own in inputs))]
-    columns = [list(own) for own in inputs]
-    counts = list(counts or ["w"] * len(params))
+    blocks = examples if isinstance(examples, Blocks) else Blocks.of(examples)
+    place = {name: k for k, name in enumerate(blocks.columns)}
+    columns = [[place[f"x{i}"] for i in own] for own in inputs]
+    counts = [place[c] for c in counts or ["w"] * len(params)]
     ends = np.cumsum([len(p) + 2 for p in params])
 
     def partition_gradients(batches: Iterator) -> Iterator:
@@ -200,26 +230,23 @@ def gradient_jobs(examples: DataFrame, thetas: Sequence[np.ndarray], shapes: Seq
 
         nets = [unflatten(p, own) for p, own in zip(params, shapes)]
         total = np.zeros(ends[-1])
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = np.column_stack([batch.column(n).to_numpy(zero_copy_only=False) for n in names])
-            y = batch.column("y").to_numpy(zero_copy_only=False).astype(np.int64)
+        for block in (b for batch in batches for b in batch.column("block")):
+            values = np.frombuffer(block.as_buffer()).reshape(len(place), -1)
+            y = values[place["y"]].astype(np.int64)
             for layers, own, count, end in zip(nets, columns, counts, ends):
-                w = batch.column(count).to_numpy(zero_copy_only=False)
-                loss, g = loss_and_gradient(layers, x[:, own], y, w)
-                total[end - 2 - len(g):end] += np.concatenate([g, [loss, w.sum()]])
+                loss, g = loss_and_gradient(layers, values[own].T, y, values[count])
+                total[end - 2 - len(g):end] += np.concatenate([g, [loss, values[count].sum()]])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["idx", "value"])
 
-    rows = _summed(examples.select(*names, "y", *sorted(set(counts))).mapInArrow(partition_gradients, _GRAD_SCHEMA), examples)
+    rows = _summed(blocks.frame.mapInArrow(partition_gradients, _GRAD_SCHEMA), blocks.frame)
     sums = np.zeros(ends[-1])
     for r in rows:
         sums[r.idx] = r.value
     return [(own[:-2], own[-2], own[-1]) for own in np.split(sums, ends[:-1])]
 
 
-def gradient_job(examples: DataFrame, theta: np.ndarray, shapes=LAYER_SHAPES) -> tuple[np.ndarray, float, float]:
+def gradient_job(examples: DataFrame | Blocks, theta: np.ndarray, shapes=LAYER_SHAPES) -> tuple[np.ndarray, float, float]:
     """Summed gradient, summed loss and total weight over the examples (one Spark job)."""
     return gradient_jobs(examples, [theta], [shapes])[0]
 
@@ -374,7 +401,7 @@ def train_many(training: DataFrame, settings: Sequence[TrainSettings], start: Ne
     columns = [[features.index(c) for c in own] for own in inputs or [features] * len(settings)]
     shapes = [layer_shapes(len(own), classes) for own in columns]
     centre, scale = _scaling(training, settings[0], features)
-    examples = cut_lineage(_scaled(weighted_examples(training, features, target), centre, scale), keep_in_memory=True)
+    examples = Blocks.of(_scaled(weighted_examples(training, features, target), centre, scale)).kept()
     try:
         states = [Adam(lr=s.learning_rate).start(_initial(s, start, centre[own], scale[own], shape))
                   for s, own, shape in zip(settings, columns, shapes)]
@@ -403,7 +430,7 @@ def train_parts(training: DataFrame, parts: Sequence[Column], settings: TrainSet
     own = training.select(*[F.when(p, col(c)).alias(f"part{k}_{c}") for k, p in enumerate(parts) for c in MEASUREMENTS])
     centre, scale = _scaling(own, settings, names)
     examples = weighted_examples(training, parts=parts).withColumns({f"x{i}": F.col(f"x{i % d}") for i in range(d, len(names))})
-    examples = cut_lineage(_scaled(examples, centre, scale), keep_in_memory=True)
+    examples = Blocks.of(_scaled(examples, centre, scale)).kept()
     inputs = [range(k * d, (k + 1) * d) for k in range(len(parts))]
     try:
         start = flatten(init_layers(settings.seed))
@@ -445,7 +472,7 @@ def _scaled(examples: DataFrame, centre: np.ndarray, scale: np.ndarray) -> DataF
 def adam_from(training: DataFrame, start: Network, steps: int = 30, lr: float = 0.05,
               model: str = "adam-check", version: int = 1) -> Network:
     """Exactly ``steps`` full-batch Adam steps from ``start`` in raw input space."""
-    examples = cut_lineage(weighted_examples(training), keep_in_memory=True)
+    examples = Blocks.of(weighted_examples(training)).kept()
     try:
         def gradient(t):
             g, _, n = gradient_job(examples, t)
