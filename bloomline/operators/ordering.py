@@ -65,9 +65,14 @@ def arrival_positions(df: DataFrame, name: str = "pos") -> DataFrame:
 
 
 def exact_partitions(df: DataFrame, n: int) -> DataFrame:
-    """Spread rows over ``n`` partitions whose sizes differ by at most one."""
+    """Spread rows over ``n`` partitions whose sizes differ by at most one.
+
+    Rows travel with their partition's number, which compresses to almost
+    nothing, not with their position, which takes several bytes a row.
+    """
     numbered = arrival_positions(df, "__pos")
-    return numbered.repartitionById(n, F.pmod(F.col("__pos"), F.lit(n)).cast("int")).drop("__pos")
+    dealt = numbered.withColumn("__pos", F.pmod(F.col("__pos"), F.lit(n)).cast("int"))
+    return dealt.repartitionById(n, F.col("__pos")).drop("__pos")
 
 
 def running_total(df: DataFrame, order: Sequence[Column], weight: str, name: str = "running",

@@ -1,17 +1,28 @@
 """What keeps large tables cheap: compact shuffles, examples in blocks, compiled metrics."""
 
+import math
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bloomline.functions.network import cross_entropy
+from bloomline.operators import scoring
 from bloomline.operators import training as tr
+from bloomline.operators.ordering import exact_partitions
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_even_parts_shuffle_their_number_not_positions(spark):
+    parts = exact_partitions(spark.range(0, 103, 1, 5), 4)
+    assert sorted(r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()) == [25, 26, 26, 26]
+    dealt = [line for line in plan(parts).splitlines() if "Repartition" in line]
+    assert dealt and "pmod" not in dealt[0]
+
+
 def test_training_reads_blocks_not_rows(spark):
     rng = np.random.default_rng(3)
     rows = [(*map(float, rng.normal(size=4)), k % 3, float(k % 5)) for k in range(200)]
