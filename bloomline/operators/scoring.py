@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.network import (Network, all_finite, argmax, cross_entropy, decode,
@@ -142,10 +142,17 @@ def misclassified(scored: DataFrame, columns: Sequence[str] = DATA_COLUMNS,
 
 def version_metrics(scored: DataFrame, by: Sequence[str] = ("model", "version"), target: str = TARGET,
                     n_classes: int = 3) -> DataFrame:
-    """correct, total, accuracy and mean loss per group in one aggregation pass."""
-    usable = col(target).between(0, n_classes - 1) & all_finite(F.col("logits"))
+    """correct, total, accuracy and mean loss per group in one aggregation pass.
+
+    The loss is spelled out over the ``n_classes`` logits: plain arithmetic is
+    compiled, functions over arrays run once per element and row.
+    """
+    logits = [F.get("logits", F.lit(k)) for k in range(n_classes)]
+    top = F.greatest(*logits)
+    loss = top + F.log(reduce(Column.__add__, [F.exp(x - top) for x in logits])) - F.get("logits", col(target).cast("int"))
+    usable = reduce(Column.__and__, [F.abs(x) < float("inf") for x in logits], col(target).between(0, n_classes - 1))
     return scored.groupBy(*by).agg(
         F.count_if(F.col("class") == col(target)).cast("bigint").alias("correct"),
         F.count(F.lit(1)).cast("bigint").alias("total"),
-        F.avg(F.when(usable, cross_entropy(F.col("logits"), col(target)))).alias("loss"),
+        F.avg(F.when(usable, loss)).alias("loss"),
     ).withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("total")))

@@ -35,3 +35,15 @@ def test_training_reads_blocks_not_rows(spark):
     for source in (blocks, examples):
         g, own, n = tr.gradient_job(source, tr.flatten(layers))
         assert g == pytest.approx(gradient) and own == pytest.approx(loss) and n == values[:, 5].sum()
+
+
+def test_metrics_are_compiled_and_exact(spark):
+    rows = [(0, [1.0, 2.0, 0.5], 1), (2, [1.0, 1.0, 3.0], 2), (5, [0.0, 1.0, 2.0], 2), (None, [0.0, 1.0, 2.0], 2),
+            (1, [math.nan, 0.0, 1.0], 0), (1, [0.0, math.inf, 1.0], 1), (1, None, None)]
+    scored = spark.createDataFrame(rows, "target bigint, logits array<double>, class bigint").withColumn("version", F.lit(1))
+    metrics = scoring.version_metrics(scored, ["version"])
+    assert "lambda" not in plan(metrics)
+    losses = scored.where("target IN (0, 2)").select(cross_entropy(F.col("logits"), F.col("target"))).collect()
+    row = metrics.first()
+    assert (row.correct, row.total) == (2, 7)
+    assert row.loss == pytest.approx(sum(r[0] for r in losses) / 2)
