@@ -164,5 +164,5 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     out = exchange(docs.select(F.col(doc_id).cast("long"), F.col(text)), [["u8", "u4"]] * order,
                    [["u8"], *[["u2", "u2"]] * (order - 1)], ask, answer, finish,
                    "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
-                   totals=4)
+                   totals=4, compact=True)
     return out.withColumnRenamed("id", doc_id)
