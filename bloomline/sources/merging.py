@@ -76,7 +76,9 @@ def merge_files(spark: SparkSession, lake: str, n: int = 4, combine: Callable[[D
     number = int(os.path.basename(merge).split("-")[0]) + 1 if merge else 1
     target = os.path.join(lake, MERGES, f"{number:09d}-{uuid.uuid4().hex[:12]}")
     rows = read_files(spark, merge, files, **options)
-    repartition_even(combine(rows) if combine else rows, n).write.parquet(os.path.join(target, "rows"))
+    # Without ``combine``, each task reads its share straight from the files, which are far smaller than shuffled rows.
+    parts = repartition_even(combine(rows) if combine else rows, n, combine is not None)
+    parts.write.parquet(os.path.join(target, "rows"))
     listed = spark.createDataFrame([(f,) for f in sorted(covered.union(files))], "path string")
     listed.coalesce(1).write.parquet(os.path.join(target, "covered"))
     return True

@@ -39,6 +39,21 @@ def test_rows_files_and_appends(spark, tmp_path):
     assert len(again.inputFiles()) <= 2 and again.count() == 80
 
 
+def test_a_merge_without_combining_shuffles_nothing(spark, tmp_path):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    lake = str(tmp_path / "lake")
+    add(spark, lake, 0, 30, 6)
+    before = shuffled()
+    assert merging.merge_files(spark, lake, 2) and shuffled() <= before
+    merged = merging.read_lake(spark, lake)
+    assert ids(merged) == list(range(30)) and len(merged.inputFiles()) <= 2
+
+
 @pytest.mark.parametrize("after", ["rows", "covered"])
 def test_a_stopped_merge_changes_nothing(spark, tmp_path, monkeypatch, after):
     lake = str(tmp_path / "lake")
