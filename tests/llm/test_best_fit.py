@@ -3,11 +3,13 @@
 import os
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from bloomline.llm.best_fit import pack_best_fit, packing_plan, token_pieces
+from bloomline.llm.tokens import _joined_ids
 
 
 def one_by_one(sizes, capacity):
@@ -70,3 +72,20 @@ def test_pieces_join_to_the_ids_of_the_text(spark):
             assert (piece, start, length) == (k, len(joined), len(ids)) and (length == 64 or k == 0)
             joined += ids
         assert joined == [*coder.encode(t or "", add_special_tokens=False).ids, 2], repr(t)[:80]
+
+
+def test_many_pieces_share_a_call_of_the_tokeniser():
+    calls = []
+
+    class Letters:
+        """Each byte is an id of its own."""
+
+        def encode(self, text, add_special_tokens):
+            calls.append(text)
+            return SimpleNamespace(ids=list(text.encode()))
+
+    texts = ["lead", *[f" word{i}" for i in range(1000)], " é", "tail ", " after"]
+    ids, sizes = _joined_ids(Letters(), np.ones(256, np.int64), texts)
+    assert bytes(ids.tolist()).decode() == "".join(texts) and sizes.tolist() == [len(t.encode()) for t in texts]
+    assert len(calls) < 20 and calls[-1] == " after"
+    assert _joined_ids(Letters(), np.full(256, 3), texts) is None
