@@ -177,12 +177,16 @@ def is_heldout(measurements: Sequence[str] = MEASUREMENTS) -> Column:
     """Held-out rule: round(100 x sum of measurements) mod 5 = 0 (equal rows agree).
 
     The remainder is taken in double precision, which holds sums beyond the
-    range of bigint too.
+    range of bigint too. ``rint`` takes halves to the even number, so those it
+    takes down go up one; Spark's ``round`` goes through decimal text, which
+    takes longer than reading the row.
     """
     total = None
     for m in measurements:
         total = col(m) if total is None else total + col(m)
-    return F.pmod(F.round(total * F.lit(100.0)), F.lit(5.0)) == 0
+    size = F.abs(total * F.lit(100.0))
+    down = (size - F.rint(size) == 0.5).cast("double")
+    return (F.rint(size) + down) % F.lit(5.0) == 0
 
 
 def features_float32(df: DataFrame, measurements: Sequence[str] = MEASUREMENTS) -> list[Column]:

@@ -10,6 +10,8 @@ from bloomline.functions.network import cross_entropy
 from bloomline.operators import scoring
 from bloomline.operators import training as tr
 from bloomline.operators.ordering import exact_partitions
+from bloomline.operators.prepare import is_heldout
+from bloomline.schema import MEASUREMENTS
 
 
 def plan(df) -> str:
@@ -47,3 +49,11 @@ def test_metrics_are_compiled_and_exact(spark):
     row = metrics.first()
     assert (row.correct, row.total) == (2, 7)
     assert row.loss == pytest.approx(sum(r[0] for r in losses) / 2)
+
+
+def test_heldout_rule_rounds_halves_up_without_decimal_text(spark):
+    values = [i / 200 for i in range(-1000, 1000)] + [0.145, 1e300, -1e300, 45035996273704.975, float("nan"), float("inf"), None]
+    rows = spark.createDataFrame([(v, 0.0, 0.0, 0.0) for v in values], ", ".join(f"{m} double" for m in MEASUREMENTS))
+    rounded = F.pmod(F.round(sum((F.col(m) for m in MEASUREMENTS[1:]), F.col(MEASUREMENTS[0])) * 100.0), F.lit(5.0)) == 0
+    assert rows.where(~rounded.eqNullSafe(is_heldout())).count() == 0
+    assert "round(" not in plan(rows.where(is_heldout())).lower()
