@@ -59,36 +59,58 @@ def unflatten(theta: np.ndarray, shapes=LAYER_SHAPES):
     return layers
 
 
-def forward(layers, x: np.ndarray) -> tuple[np.ndarray, list]:
-    """Logits (one row per class) and the inputs of every layer; ``x`` has one row per feature."""
-    a, inputs = x, []
-    for k, (w, b) in enumerate(layers):
-        inputs.append(a)
-        z = w @ a + b[:, None]
-        a = z if k == len(layers) - 1 else np.maximum(z, 0.0, out=z)
-    return a, inputs
+class GradientSum:
+    """Weighted sum of cross-entropy losses and of their parameter gradients, added up part by part.
 
+    Values of one feature or unit lie side by side, since networks are narrow
+    and batches long: NumPy then runs along the examples. They are taken
+    ``PART`` at a time, in arrays made once, because asking for fresh memory
+    costs several times the arithmetic.
+    """
 
-def loss_and_gradient(layers, x: np.ndarray, y: np.ndarray, weight: np.ndarray):
-    """Weighted sum of cross-entropy losses and of its parameter gradients.
+    PART = 2048
+
+    def __init__(self, layers, most: int = PART):
+        self.part = min(most, self.PART)
+        self.layers = [(np.ascontiguousarray(w), b[:, None]) for w, b in layers]
+        self.values = [np.empty(len(w) * self.part) for w, _ in layers]
+        self.deltas = [np.empty(w.shape[1] * self.part) for w, _ in layers]
+        self.loss, self.sums = 0.0, [(np.zeros(w.shape), np.zeros(len(b))) for w, b in layers]
+
+    def add(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> None:
+        """Add examples; ``x`` has one row per feature."""
+        for i in range(0, len(y), self.part):
+            part = slice(i, i + self.part)
+            self._add(x[:, part], y[part], weight[part])
+
+    def _add(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> None:
+        n, inputs, last = len(y), [x], len(self.layers) - 1
+        for k, (w, b) in enumerate(self.layers):
+            z = np.matmul(w, inputs[-1], out=self.values[k][:len(w) * n].reshape(len(w), n))
+            z += b
+            inputs.append(np.maximum(z, 0.0, out=z) if k < last else z)
+        delta, own = inputs.pop(), (y, np.arange(n))
+        delta -= delta.max(axis=0)
+        self.loss -= float(weight @ delta[own])
+        np.exp(delta, out=delta)
+        s = delta.sum(axis=0)
+        self.loss += float(weight @ np.log(s))
+        delta *= weight / s
+        delta[own] -= weight
+        for k in range(last, -1, -1):
+            w, (to_w, to_b) = self.layers[k][0], self.sums[k]
+            to_w += delta @ inputs[k].T
+            to_b += delta.sum(axis=1)
+            if k > 0:
+                delta = np.matmul(w.T, delta, out=self.deltas[k][:w.shape[1] * n].reshape(-1, n))
+                delta *= inputs[k] > 0
 
-    Values of one feature or unit lie side by side inside, since networks are
-    narrow and batches long: NumPy then runs along the examples.
-    """
-    logits, inputs = forward(layers, x.T)
-    rows = np.arange(len(y))
-    m = logits.max(axis=0)
-    e = np.exp(logits - m)
-    s = e.sum(axis=0)
-    loss = float(np.sum(weight * (m + np.log(s) - logits[y, rows])))
-    delta = e * (weight / s)
-    delta[y, rows] -= weight
-    grads = [None] * len(layers)
-    for k in range(len(layers) - 1, -1, -1):
-        grads[k] = (delta @ inputs[k].T, delta.sum(axis=1))
-        if k > 0:
-            delta = (layers[k][0].T @ delta) * (inputs[k] > 0)
-    return loss, flatten(grads)
+
+def loss_and_gradient(layers, x: np.ndarray, y: np.ndarray, weight: np.ndarray):
+    """Weighted sum of cross-entropy losses and of its parameter gradients; ``x`` has one row per example."""
+    total = GradientSum(layers, max(len(y), 1))
+    total.add(x.T, y, weight)
+    return total.loss, flatten(total.sums)
 
 
 def init_layers(seed: int, shapes=LAYER_SHAPES):
@@ -228,14 +250,15 @@ def gradient_jobs(examples: DataFrame | Blocks, thetas: Sequence[np.ndarray], sh
     def partition_gradients(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        nets = [unflatten(p, own) for p, own in zip(params, shapes)]
-        total = np.zeros(ends[-1])
+        nets = [GradientSum(unflatten(p, own)) for p, own in zip(params, shapes)]
+        seen = [0.0] * len(nets)
         for block in (b for batch in batches for b in batch.column("block")):
             values = np.frombuffer(block.as_buffer()).reshape(len(place), -1)
             y = values[place["y"]].astype(np.int64)
-            for layers, own, count, end in zip(nets, columns, counts, ends):
-                loss, g = loss_and_gradient(layers, values[own].T, y, values[count])
-                total[end - 2 - len(g):end] += np.concatenate([g, [loss, values[count].sum()]])
+            for k, (net, own, count) in enumerate(zip(nets, columns, counts)):
+                net.add(values[own], y, values[count])
+                seen[k] += values[count].sum()
+        total = np.concatenate([[*flatten(net.sums), net.loss, n] for net, n in zip(nets, seen)])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["idx", "value"])
 

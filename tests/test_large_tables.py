@@ -1,6 +1,7 @@
 """What keeps large tables cheap: compact shuffles, examples in blocks, compiled metrics."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -51,6 +52,21 @@ def test_metrics_are_compiled_and_exact(spark):
     assert row.loss == pytest.approx(sum(r[0] for r in losses) / 2)
 
 
+def test_gradient_sums_need_no_more_memory_for_longer_blocks():
+    rng = np.random.default_rng(5)
+    x, y, weight = rng.normal(size=(4, 100_000)), rng.integers(0, 3, 100_000), rng.random(100_000)
+    layers = tr.init_layers(1)
+    whole = tr.GradientSum(layers)
+    tracemalloc.start()
+    whole.add(x, y, weight)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1 << 20  # one layer's values for all examples take 6 MB
+    parts = [tr.loss_and_gradient(layers, x[:, i:i + 999].T, y[i:i + 999], weight[i:i + 999]) for i in range(0, 100_000, 999)]
+    assert whole.loss == pytest.approx(sum(p[0] for p in parts))
+    assert tr.flatten(whole.sums) == pytest.approx(sum(p[1] for p in parts))
+
+
 def test_heldout_rule_rounds_halves_up_without_decimal_text(spark):
     values = [i / 200 for i in range(-1000, 1000)] + [0.145, 1e300, -1e300, 45035996273704.975, float("nan"), float("inf"), None]
     rows = spark.createDataFrame([(v, 0.0, 0.0, 0.0) for v in values], ", ".join(f"{m} double" for m in MEASUREMENTS))
