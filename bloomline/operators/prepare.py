@@ -93,22 +93,20 @@ def split_features_target(df: DataFrame, target: str = TARGET) -> DataFrame:
 def attach_labels(features: DataFrame, labels: DataFrame, key: str = "specimen_id") -> DataFrame:
     """Full outer join of feature and label rows on ``key``; unmatched rows kept.
 
-    Written as matched pairs (inner join) plus each side's unmatched rows
-    (anti-joins against the other side's distinct keys). Adaptive execution
-    can split a key holding a large share of the label rows across tasks
-    for the inner and anti joins, which it cannot do for a full outer join.
+    Written as every label row with its features (left join) plus the
+    features without a label (anti-join against the distinct label keys).
+    Adaptive execution can split a key holding a large share of the label
+    rows across tasks here, which it cannot do for a full outer join. It
+    sizes tasks by compressed bytes, so each join has the wide feature rows
+    on one side: a task of keys alone would hold many times as many rows.
     The result is the same multiset.
     """
     f_cols = [c for c in features.columns if c != key]
     l_cols = [c for c in labels.columns if c != key]
-    matched = features.join(labels, key, "inner")
-    f_only = features.join(labels.select(key).distinct(), key, "left_anti")
-    l_only = labels.join(features.select(key).distinct(), key, "left_anti")
     order = [key, *f_cols, *l_cols]
-    return (matched.select(*order)
-            .unionByName(f_only.select(key, *f_cols), allowMissingColumns=True)
-            .unionByName(l_only.select(key, *l_cols), allowMissingColumns=True)
-            .select(*order))
+    labelled = labels.join(features, key, "left")
+    unlabelled = features.join(labels.select(key).distinct(), key, "left_anti")
+    return labelled.select(*order).unionByName(unlabelled, allowMissingColumns=True).select(*order)
 
 
 def dataset_shape(df: DataFrame, target: str = TARGET) -> DataFrame:

@@ -11,7 +11,7 @@ from bloomline.functions.network import cross_entropy
 from bloomline.operators import scoring
 from bloomline.operators import training as tr
 from bloomline.operators.ordering import exact_partitions
-from bloomline.operators.prepare import is_heldout
+from bloomline.operators.prepare import attach_labels, is_heldout
 from bloomline.schema import MEASUREMENTS
 
 
@@ -73,3 +73,14 @@ def test_heldout_rule_rounds_halves_up_without_decimal_text(spark):
     rounded = F.pmod(F.round(sum((F.col(m) for m in MEASUREMENTS[1:]), F.col(MEASUREMENTS[0])) * 100.0), F.lit(5.0)) == 0
     assert rows.where(~rounded.eqNullSafe(is_heldout())).count() == 0
     assert "round(" not in plan(rows.where(is_heldout())).lower()
+
+
+def test_labels_are_attached_without_joins_of_bare_keys(spark):
+    features = spark.createDataFrame([(1, 0.1), (2, 0.2), (3, math.nan), (4, None)], "specimen_id bigint, width double")
+    labels = spark.createDataFrame([(2, 0), (2, 0), (2, 1), (3, None), (5, 2), (None, 1)], "specimen_id bigint, target bigint")
+    joined = attach_labels(features, labels)
+    whole = features.join(labels, "specimen_id", "full")
+    assert joined.columns == whole.columns and joined.count() == whole.count() == 8
+    assert joined.exceptAll(whole).count() == 0
+    joins = [line for line in plan(joined).splitlines() if "Join " in line]
+    assert len(joins) == 2
