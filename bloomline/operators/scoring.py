@@ -74,7 +74,8 @@ def score_versions(df: DataFrame, nets: Sequence[Network], inputs: Sequence[str]
     ])
     pairs = df.select(*[col(c) for c in carry], F.explode(versions).alias("__v"))
     pairs = pairs.select(*[col(c) for c in carry], "__v.k", "__v.model", "__v.version")
-    scored = with_logits(pairs, [col(c) for c in inputs], nets, "logits", index=F.col("k"))
+    # A single network's parameters go into the compiled code, which takes a tenth of the time of looking them up.
+    scored = with_logits(pairs, [col(c) for c in inputs], nets, "logits", index=F.col("k") if len(nets) > 1 else None)
     return scored.select(*[col(c) for c in keep], "model", "version", "logits").withColumn(
         "class", argmax(F.col("logits")))
 

@@ -1,18 +1,19 @@
 """What keeps large tables cheap: compact shuffles, examples in blocks, compiled metrics."""
 
 import math
+import re
 import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bloomline.functions.network import cross_entropy
+from bloomline.functions.network import Network, cross_entropy
 from bloomline.operators import scoring
 from bloomline.operators import training as tr
 from bloomline.operators.ordering import exact_partitions
-from bloomline.operators.prepare import attach_labels, is_heldout
-from bloomline.schema import MEASUREMENTS
+from bloomline.operators.prepare import attach_labels, is_heldout, training_rows
+from bloomline.schema import DATA_COLUMNS, MEASUREMENTS
 
 
 def plan(df) -> str:
@@ -84,3 +85,20 @@ def test_labels_are_attached_without_joins_of_bare_keys(spark):
     assert joined.exceptAll(whole).count() == 0
     joins = [line for line in plan(joined).splitlines() if "Join " in line]
     assert len(joins) == 2
+
+
+def test_scoring_compiles_to_methods_that_java_optimises(spark, tmp_path, capsys):
+    """Java only interprets methods of more than 8000 bytes."""
+    path = str(tmp_path / "rows")
+    spark.range(9).select(*[F.col("id").cast("bigint" if c == "target" else "double").alias(c) for c in DATA_COLUMNS]).write.parquet(path)
+    rows = training_rows(spark.read.parquet(path))
+    net = Network.from_matrices("m", 1, tr.init_layers(1))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else no code is made before the query runs
+    try:
+        scoring.accuracy(scoring.score(rows.where(is_heldout()), net)).explain("codegen")
+        scoring.accuracy(scoring.score_versions(rows, [net]), ["model", "version"]).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert len([n for n in sizes if n > 4000]) == 2 and max(sizes) < 8000
